@@ -1,0 +1,30 @@
+"""Keeping rows at hand between passes, and keeping all cores busy."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+
+from strayscan.functions.numeric import sql
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. Lineage is kept, so lost partitions are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Repartition a scan that has too few splits for the cluster, such as one gzipped file."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, *map(sql, scan.columns))
