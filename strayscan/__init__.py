@@ -1,4 +1,4 @@
-"""Outlier detection on Spark: cover the data with many small clusters and flag what lies far out."""
+"""Outlier detection on Spark: cover data with many small clusters and flag what lies far out."""
 
 import sys
 

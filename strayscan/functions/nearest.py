@@ -27,7 +27,8 @@ def nearest_center(centers: Centers, position: Sequence[Column]) -> Column:
     def nearest_center_id(*axes: pa.Array) -> pa.Array:
         return pa.array(ids[index.nearest(coordinates(axes))])
 
-    return nearest_center_id(*position)
+    # The id is never null. Saying so keeps a join on it from searching again just to check that.
+    return F.coalesce(nearest_center_id(*position), F.lit(-1))
 
 
 def nearest_center_distance(

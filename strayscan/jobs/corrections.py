@@ -10,8 +10,8 @@ from strayscan.functions.rule import DEFAULT_MULTIPLIER
 from strayscan.model import XY, Model
 from strayscan.operators.assignment import clusters_of, score
 from strayscan.operators.cleaning import distinct_points
+from strayscan.operators.layout import cached
 from strayscan.operators.outliers import flag_outliers
-from strayscan.operators.reuse import cached
 from strayscan.sources.snapshots import SnapshotTable
 
 _SCHEMA = (

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def coordinates(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -26,6 +27,25 @@ def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]
         yield pa.Table.from_batches(waiting)
 
 
+def whole_runs(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.Table, list[slice]]]:
+    """Tables of sorted batches that cut no run of equal keys, each with the rows of its runs.
+
+    This serves many small groups per call, where `applyInArrow` would pay a round trip for each.
+    """
+    rest = None
+    for table in gathered(batches, 1):
+        table = pa.concat_tables([rest, table]) if rest else table
+        ends = [pc.run_end_encode(table[key].combine_chunks()).run_ends for key in keys]
+        *cuts, _ = [0, *np.unique(np.concatenate(ends)).tolist()]
+        if cuts[-1]:
+            yield table.slice(0, cuts[-1]), [slice(*run) for run in zip(cuts, cuts[1:])]
+        rest = table.slice(cuts[-1])
+    if rest:
+        yield rest, [slice(0, rest.num_rows)]
+
+
 def rows_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct integer key with the positions at which it occurs."""
     order = np.argsort(keys, kind="stable")

@@ -6,7 +6,7 @@ as plain values and handed to the tasks that need it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,9 +47,10 @@ class Centers:
     positions: np.ndarray
 
     @classmethod
-    def numbered(cls, positions: np.ndarray) -> Centers:
-        """Centers whose ids count from 0 without gaps."""
-        return cls(np.arange(len(positions), dtype=np.int32), np.asarray(positions, dtype=float))
+    def numbered(cls, positions: np.ndarray, first: int = 0) -> Centers:
+        """Centers whose ids count from `first` without gaps."""
+        ids = np.arange(first, first + len(positions), dtype=np.int32)
+        return cls(ids, np.asarray(positions, dtype=float))
 
     def __len__(self) -> int:
         return len(self.ids)
@@ -65,3 +66,11 @@ class Model:
     @property
     def axes(self) -> tuple[str, ...]:
         return self.bounds.axes
+
+
+def shared_axes(models: Mapping[str, Model]) -> tuple[str, ...]:
+    """The axes of models that are used side by side."""
+    distinct = {model.axes for model in models.values()}
+    if len(distinct) != 1:
+        raise ValueError(f"expected models with one common set of axes, got {sorted(distinct)}")
+    return distinct.pop()

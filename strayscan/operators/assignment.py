@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 
 from strayscan.functions.nearest import nearest_center
 from strayscan.functions.numeric import euclidean, sql, squared_distance
-from strayscan.model import XY, Model, suffixed
+from strayscan.model import XY, Centers, Model, shared_axes, suffixed
 from strayscan.operators.grouping import Grouping
 from strayscan.operators.scaling import scale, scaled_position
-from strayscan.sources.models import centers_frame, named_centers_frame
+from strayscan.sources.models import catalog_frame, centers_frame
 
 
 def clusters_of(model: Model) -> Grouping:
     """The clusters of one model."""
-    return Grouping(("cluster_id",), len(model.centers))
+    return Grouping(("cluster_id",), len(model.centers), nullable=False)
 
 
 def clusters_of_each(models: Mapping[str, Model]) -> Grouping:
-    """The clusters of several models."""
+    """The clusters of several models, numbered as in their catalog."""
     n_centers = sum(len(model.centers) for model in models.values())
-    return Grouping(("model_name", "cluster_id"), n_centers)
+    return Grouping(("center_no",), n_centers, nullable=False)
 
 
 def cluster_under(model: Model) -> Column:
@@ -59,23 +59,29 @@ def score(points: DataFrame, model: Model) -> DataFrame:
 
 def score_under_each(points: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Score points under several models of the same axes in one scan: a row per `model_name`."""
-    placements = [
-        F.struct(
-            F.lit(name).alias("model_name"),
-            cluster_under(model).alias("cluster_id"),
-            *scaled_position(model.bounds),
-        )
-        for name, model in models.items()
-    ]
+    placements, first = [], 0
+    for model in models.values():
+        position = scaled_position(model.bounds)
+        center_no = nearest_center(Centers.numbered(model.centers.positions, first), position)
+        placements.append(F.struct(center_no.alias("center_no"), *position))
+        first += len(model.centers)
     assigned = points.select("*", F.inline(F.array(*placements)))
-    centers = named_centers_frame(points.sparkSession, models)
-    (axes,) = {model.axes for model in models.values()}
-    return with_distance(clusters_of_each(models).attach(assigned, centers), axes)
-
-
-def score_against_means(points: DataFrame, clusters: Grouping, axes: Sequence[str]) -> DataFrame:
-    """Add the `distance` to the mean of a point's cluster, for clusters that are already given."""
-    centers = suffixed(axes, "center")
-    means = [F.expr(f"avg({sql(axis)}) AS {sql(name)}") for axis, name in zip(axes, centers)]
-    summary = points.groupBy(*clusters.keys).agg(F.expr("count(*) AS n_points"), *means)
-    return with_distance(clusters.attach(points, summary), axes).drop("n_points")
+    catalog = catalog_frame(points.sparkSession, models)
+    return with_distance(clusters_of_each(models).attach(assigned, catalog), shared_axes(models))
+
+
+def score_against_means(
+    vectors: DataFrame, clusters: Grouping, vector: str, length: int
+) -> DataFrame:
+    """Replace an array column by its `distance` to the mean of its cluster, which is given."""
+    means = (
+        vectors.select(*clusters.keys, F.posexplode(sql(vector)).alias("_axis", "_value"))
+        .groupBy(*clusters.keys, "_axis")
+        .agg(F.expr("count(*) AS _size"), F.expr("avg(_value) AS _mean"))
+        .groupBy(*clusters.keys, "_size")
+        .agg(F.expr("sort_array(collect_list(struct(_axis, _mean)))._mean AS _means"))
+    )
+    squares = f"zip_with({sql(vector)}, _means, (value, mean) -> (value - mean) * (value - mean))"
+    distance = F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
+    with_means = clusters.attach(vectors, means, size="_size", per_group=length)
+    return with_means.withColumn("distance", distance).drop(vector, "_size", "_means")

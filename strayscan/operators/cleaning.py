@@ -29,11 +29,16 @@ def distinct_points(rows: DataFrame, point_id: str = "point_id") -> DataFrame:
     return valid_points(rows).select(point_id, *XY).dropDuplicates([point_id])
 
 
-def unpack_vectors(rows: DataFrame, vector: str, length: int) -> tuple[DataFrame, list[str]]:
-    """The rows whose array holds `length` finite values, with a column per value, and its names."""
+def valid_vectors(rows: DataFrame, vector: str, length: int) -> DataFrame:
+    """The rows whose array holds exactly `length` finite numbers."""
+    return rows.where(is_finite_vector(vector, length))
+
+
+def unpack_vectors(vectors: DataFrame, vector: str, length: int) -> tuple[DataFrame, list[str]]:
+    """Valid vectors with one more column per value, and the names of these axes."""
     axes = [f"{vector}_{index}" for index in range(length)]
-    values = [f"double({sql(vector)}[{index}]) AS {sql(axis)}" for index, axis in enumerate(axes)]
-    return rows.where(is_finite_vector(vector, length)).selectExpr("*", *values).drop(vector), axes
+    values = [f"get({sql(vector)}, {index}) AS {sql(axis)}" for index, axis in enumerate(axes)]
+    return vectors.selectExpr("*", *values), axes
 
 
 def parse_points(lines: DataFrame, line: str = "raw_line") -> DataFrame:

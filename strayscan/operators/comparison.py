@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType
 from strayscan.functions.rule import DEFAULT_MULTIPLIER
 from strayscan.kernels.batches import coordinates
 from strayscan.kernels.nearest import CenterIndex, chunks, squared_gaps
-from strayscan.model import Model
+from strayscan.model import Model, shared_axes, suffixed
 from strayscan.operators.assignment import (
     cluster_under,
     clusters_of_each,
@@ -34,10 +34,9 @@ def vote_on_outliers(
 ) -> DataFrame:
     """Each point that any model flags, with its `votes` and whether they are a majority."""
     flagged = flag_outliers(score_under_each(points, models), clusters_of_each(models), multiplier)
-    (axes,) = {model.axes for model in models.values()}
     return (
         select_outliers(flagged)
-        .groupBy(point_id, *axes)
+        .groupBy(point_id, *shared_axes(models))
         .agg(F.expr("size(collect_set(model_name)) AS votes"))
         .withColumn("is_consensus", F.expr(f"2 * votes > {len(models)}"))
     )
@@ -107,13 +106,14 @@ def cost_and_silhouette(points: DataFrame, models: Mapping[str, Model]) -> DataF
     With squared distances, a point's mean distance to a cluster's points is its distance to their
     mean plus their variance. So the silhouette (Rousseeuw, 1987) is exact without any pairs.
     """
-    (position,) = {tuple(model.bounds.scaled_axes) for model in models.values()}
+    axes = shared_axes(models)
+    position = suffixed(axes, "scaled")
     clusters = (
         score_under_each(points, models)
         .groupBy("model_name", "cluster_id")
         .agg(
             F.expr("count(*) AS n_points"),
-            F.sum(squared_error(next(iter(models.values())).axes)).alias("cost"),
+            F.sum(squared_error(axes)).alias("cost"),
             sum(F.var_pop(name) for name in position).alias("variance"),
             *(F.avg(name).alias(name) for name in position),
         )

@@ -1,68 +1,48 @@
-"""Clusterings that were made elsewhere: scaled points that already name a model and a cluster.
-
-The model tables are joined as tables, so there may be any number of models. Spark broadcasts them
-while their files are small, and otherwise shuffles and splits the hot clusters adaptively.
-"""
+"""Clusterings that were made elsewhere: scaled points that already name a model and a cluster."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayscan.functions.nearest import nearest_center_distance
-from strayscan.functions.numeric import all_finite, unscaled
-from strayscan.model import XY, Model, suffixed
+from strayscan.functions.numeric import all_finite
+from strayscan.model import Model, shared_axes, suffixed
 from strayscan.operators.assignment import squared_error, with_distance
 from strayscan.operators.cleaning import valid_points
-from strayscan.operators.grouping import Grouping
-from strayscan.sources.models import named_centers_frame
+from strayscan.operators.scaling import unscale_by_own_bounds
+from strayscan.sources.models import catalog_frame
 
 CLUSTER_KEYS = ("model_name", "cluster_id")
 # Another center must be nearer by more than this, in scaled space, to count as a mistake.
 MISASSIGNMENT_TOLERANCE = 1e-9
 
-_SCALED = suffixed(XY, "scaled")
-
-
-def delivered_clusters(centers: DataFrame) -> Grouping:
-    """The clusters that deliveries can name: at most one per stored center."""
-    return Grouping(CLUSTER_KEYS, centers.count())
-
 
-def centers_in_original_units(bounds: DataFrame, centers: DataFrame) -> DataFrame:
-    """Every stored center as `x_center` and `y_center`, beside the bounds of its model."""
-    return centers.join(bounds, "model_name").withColumns(_unscaled_as("{}_center")).drop(*_SCALED)
-
-
-def score_delivered(deliveries: DataFrame, bounds: DataFrame, centers: DataFrame) -> DataFrame:
+def score_delivered(deliveries: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add the point and its center in original units, and the `distance` between them.
 
     The claimed cluster stands even if another center is nearer. Rows with a bad coordinate or an
     unknown cluster are left out; `audit_deliveries` counts them.
     """
-    known = centers_in_original_units(bounds, centers)
-    members = valid_points(deliveries, _SCALED).join(known, list(CLUSTER_KEYS))
-    return with_distance(members.withColumns(_unscaled_as("{}")))
-
-
-def _unscaled_as(name: str) -> dict[str, Column]:
-    return {
-        name.format(axis): unscaled(f"{axis}_scaled", f"{axis}_min", f"{axis}_max") for axis in XY
-    }
+    axes, catalog = shared_axes(models), catalog_frame(deliveries.sparkSession, models)
+    valid = valid_points(deliveries, suffixed(axes, "scaled"))
+    members = valid.join(F.broadcast(catalog), list(CLUSTER_KEYS))
+    return with_distance(unscale_by_own_bounds(members, axes), axes)
 
 
 def audit_deliveries(deliveries: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Per claimed model name, count the rows that are invalid, orphaned, misassigned or fine."""
-    centers = F.broadcast(named_centers_frame(deliveries.sparkSession, models))
-    is_valid = F.coalesce(all_finite(_SCALED), F.lit(False))
+    axes, catalog = shared_axes(models), catalog_frame(deliveries.sparkSession, models)
+    position = suffixed(axes, "scaled")
+    is_valid = F.coalesce(all_finite(position), F.lit(False))
     shortest = nearest_center_distance(
         {name: model.centers for name, model in models.items()},
         F.when(is_valid, F.col("model_name")),
-        _SCALED,
+        position,
     )
-    claimed = F.sqrt(squared_error())
+    claimed = F.sqrt(squared_error(axes))
     verdict = (
         F.when(~is_valid, "invalid")
         .when(claimed.isNull(), "orphan")
@@ -75,7 +55,7 @@ def audit_deliveries(deliveries: DataFrame, models: Mapping[str, Model]) -> Data
     ]
     return (
         deliveries.withColumn("shortest", shortest)
-        .join(centers, list(CLUSTER_KEYS), "left")
+        .join(F.broadcast(catalog), list(CLUSTER_KEYS), "left")
         .withColumn("verdict", verdict)
         .groupBy("model_name")
         .agg(F.expr("count(*) AS n_rows"), *counts)

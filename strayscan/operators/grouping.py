@@ -6,8 +6,7 @@ or source holds that many. Aggregating first and joining back never does.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +25,13 @@ MAX_SALTED_GROUPS = 500_000
 class Grouping:
     """The columns that name a group, and a proven limit on the number of groups if there is one.
 
-    Null is a key like any other.
+    Null is a key like any other. Keys that are never null should say so, because Spark has a much
+    faster join for a single integer key that need not match nulls.
     """
 
     keys: tuple[str, ...]
     max_groups: int | None = None
+    nullable: bool = True
 
     def attach(
         self, rows: DataFrame, summary: DataFrame, *, size: str = "n_points", per_group: int = 1
@@ -45,28 +46,27 @@ class Grouping:
         if self.max_groups is None or self.max_groups * per_group > max_rows:
             summary = checkpoint(summary)
             if summary.count() * per_group > max_rows:
-                return _salted_join(rows, summary, self.keys, size)
-        return _join(rows, F.broadcast(summary), self.keys)
-
-
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    twins = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    same_group = F.expr(" AND ".join(f"{sql(key)} <=> {twin}" for key, twin in twins.items()))
-    return rows.join(table.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
-
-
-def _salted_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    large = F.broadcast(
-        summary.where(F.col(size) > ROWS_PER_SALT)
-        .groupBy(*keys)
-        .agg(F.ceil(F.max(size) / ROWS_PER_SALT).alias("_salts"))
-        .orderBy(F.desc("_salts"), *keys)
-        .limit(MAX_SALTED_GROUPS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    # The partition number separates even identical rows, and a retried task gets the same one.
-    salt = F.pmod(F.spark_partition_id(), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted = _join(rows, large, keys, "left").withColumn("_salt", salt).drop("_salts")
-    copies = _join(summary, large, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return _join(salted, copies, [*keys, "_salt"]).drop("_salt")
+                return self._salted_join(rows, summary, size)
+        return self._join(rows, F.broadcast(summary))
+
+    def _join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        equals = " <=> " if self.nullable else " = "
+        twins = {key: f"_key_{index}" for index, key in enumerate(self.keys)}
+        same_group = F.expr(" AND ".join(sql(key) + equals + twin for key, twin in twins.items()))
+        return rows.join(table.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
+
+    def _salted_join(self, rows: DataFrame, summary: DataFrame, size: str) -> DataFrame:
+        large = F.broadcast(
+            summary.where(F.col(size) > ROWS_PER_SALT)
+            .groupBy(*self.keys)
+            .agg(F.ceil(F.max(size) / ROWS_PER_SALT).alias("_salts"))
+            .orderBy(F.desc("_salts"), *self.keys)
+            .limit(MAX_SALTED_GROUPS)
+        )
+        salts = F.coalesce("_salts", F.lit(1))
+        # The partition number separates even identical rows, and a retried task gets the same one.
+        salt = F.pmod(F.spark_partition_id(), salts)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        salted = self._join(rows, large, "left").withColumn("_salt", salt).drop("_salts")
+        copies = self._join(summary, large, "left").withColumn("_salt", every_salt).drop("_salts")
+        return replace(self, keys=(*self.keys, "_salt"))._join(salted, copies).drop("_salt")

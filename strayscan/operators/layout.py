@@ -1,4 +1,4 @@
-"""Keeping rows at hand between passes, and keeping all cores busy."""
+"""Where rows lie: cached between passes, spread over all cores, or together with their group."""
 
 from __future__ import annotations
 
@@ -28,3 +28,12 @@ def spread(scan: DataFrame) -> DataFrame:
     if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, *map(sql, scan.columns))
+
+
+def in_sorted_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows of each group, which must be of bounded size, next to each other.
+
+    This is for work that is slow per byte, so partitions are not coalesced for being small.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from strayscan.functions import rule
 from strayscan.functions.rule import DEFAULT_MULTIPLIER, NOISE_FLOOR
 from strayscan.operators.grouping import Grouping
+from strayscan.operators.layout import cached
 from strayscan.operators.outliers import flag_outliers
 from strayscan.operators.ranks import exact_medians
-from strayscan.operators.reuse import cached
 from strayscan.sources.scratch import checkpoint
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strayscan.functions.numeric import euclidean, sql
 from strayscan.model import XY
 from strayscan.operators.grouping import Grouping
-from strayscan.operators.reuse import cached
+from strayscan.operators.layout import cached
 from strayscan.sources.scratch import checkpoint
 
 TRIES_PER_PASS = 32

@@ -66,7 +66,8 @@ def outliers_against_recent_days(
     served = F.expr(f"explode(sequence(date_add({date}, 1), date_add({date}, {n_days})))")
     baselines = merge_moments(distance_moments(scored, keys).withColumn(date, served), keys)
     baselines = baselines.where(F.col("n_points") >= rule.smallest_flaggable_size(multiplier))
-    flagged = flag_outliers(scored, Grouping(keys), multiplier, with_threshold(baselines))
+    cluster_days = Grouping(keys, nullable=False)
+    flagged = flag_outliers(scored, cluster_days, multiplier, with_threshold(baselines))
     return select_outliers(flagged)
 
 

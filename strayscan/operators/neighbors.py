@@ -23,7 +23,7 @@ CUTS_PER_AXIS = 16
 MAX_LEAF_POINTS = 512
 
 _PROBE = ["probe_x", "probe_y"]
-_CELLS = Grouping(("cell",))
+_CELLS = Grouping(("cell",), nullable=False)
 
 
 def with_nearest_gap(probes: DataFrame, targets: DataFrame) -> DataFrame:

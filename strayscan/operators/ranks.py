@@ -21,27 +21,38 @@ _SKETCH_ACCURACY = 4 * _STEPS
 
 
 def values_at_ranks(
-    rows: DataFrame, groups: Grouping, value: str, targets: DataFrame, largest_group: int
+    rows: DataFrame,
+    groups: Grouping,
+    value: str,
+    targets: DataFrame,
+    ranks_per_group: int,
+    largest_group: int,
 ) -> DataFrame:
     """Find the `value` at each wanted rank, and `n_smaller`, the number of values below it.
 
-    `targets` holds the group keys, the group's `n_points` and a `rank` from 1 in ascending order,
-    for at most two ranks per group. `largest_group` is an upper limit on `n_points`.
+    `targets` holds the group keys, the group's `n_points` and a `rank` from 1 in ascending order.
+    The last two arguments are upper limits on the targets of one group and on `n_points`.
     """
     target = [*groups.keys, "n_points", "rank"]
     values = rows.select(*groups.keys, F.col(value).alias("value"))
     inside = "IF(value > low AND value < high, value, NULL)"
 
     def look_inside(brackets: DataFrame, digest: str) -> DataFrame:
+        """Count and digest the values of each bracket, once for all the ranks that share it."""
+        bracket = [*groups.keys, "n_points", "low", "high"]
+        shared = brackets.groupBy(*bracket).agg(F.collect_set("rank").alias("ranks"))
         return (
-            groups.attach(values, brackets, per_group=2)
-            .groupBy(*target, "low", "high")
+            groups.attach(values, shared, per_group=ranks_per_group)
+            .where("value <= high")
+            .groupBy(*bracket)
             .agg(
+                F.expr("first(ranks) AS ranks"),
                 F.expr("count_if(value < low) AS n_below"),
                 F.expr("count_if(value <= low) AS n_before"),
                 F.expr(f"count({inside}) AS n_inside"),
                 F.expr(f"{digest} AS digest"),
             )
+            .withColumn("rank", F.explode("ranks"))
             .withColumn("place", F.expr("rank - n_before"))
         )
 
@@ -82,5 +93,5 @@ def exact_medians(
 ) -> DataFrame:
     """Each group's `median`, given its `n_points` in `sizes`; the mean of two middle values."""
     middle = F.expr("explode(sequence((n_points + 1) DIV 2, n_points DIV 2 + 1))")
-    found = values_at_ranks(rows, groups, value, sizes.withColumn("rank", middle), largest_group)
+    found = values_at_ranks(rows, groups, value, sizes.withColumn("rank", middle), 2, largest_group)
     return found.groupBy(*groups.keys, "n_points").agg(F.avg("value").alias("median"))

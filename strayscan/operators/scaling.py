@@ -44,12 +44,14 @@ def find_bounds(points: DataFrame, axes: Sequence[str] = XY) -> Bounds:
 
 def scaled_position(bounds: Bounds) -> list[Column]:
     """A point's coordinates in scaled space, named `<axis>_scaled`."""
-    return [scaled(axis, low, high).alias(f"{axis}_scaled") for axis, low, high in bounds.per_axis()]
+    return [scaled(*axis).alias(name) for axis, name in zip(bounds.per_axis(), bounds.scaled_axes)]
 
 
 def scale(points: DataFrame, bounds: Bounds) -> DataFrame:
     """Add `<axis>_scaled`. Points outside the bounds fall below 0 or above 1."""
-    return points.withColumns(dict(zip(bounds.scaled_axes, scaled_position(bounds))))
+    return points.withColumns(
+        {f"{axis}_scaled": scaled(axis, low, high) for axis, low, high in bounds.per_axis()}
+    )
 
 
 def unscale(points: DataFrame, bounds: Bounds) -> DataFrame:
@@ -66,6 +68,16 @@ def scale_by_own_bounds(points: DataFrame, axes: Sequence[str] = XY) -> DataFram
     )
 
 
+def unscale_by_own_bounds(rows: DataFrame, axes: Sequence[str] = XY, suffix: str = "") -> DataFrame:
+    """Restore `<axis><suffix>` from `<axis><suffix>_scaled`, for rows that carry their bounds."""
+    return rows.withColumns(
+        {
+            f"{axis}{suffix}": unscaled(f"{axis}{suffix}_scaled", f"{axis}_min", f"{axis}_max")
+            for axis in axes
+        }
+    )
+
+
 def scale_each_group(points: DataFrame, groups: Grouping, axes: Sequence[str] = XY) -> DataFrame:
     """Scale many data sets at once, each by its own bounds, which are added as columns."""
     return scale_by_own_bounds(groups.attach(points, axis_bounds(points, axes, groups.keys)), axes)

@@ -7,6 +7,8 @@ with a radius that follows the data set's own density.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strayscan.functions.numeric import scaled
+from strayscan.kernels.batches import whole_runs
 from strayscan.kernels.linking import cells_within, components
 from strayscan.model import XY
 from strayscan.operators.grouping import Grouping
+from strayscan.operators.layout import in_sorted_groups
 from strayscan.operators.regions import grid_cell
 from strayscan.sources.scratch import checkpoint
 
@@ -53,16 +57,18 @@ def assess_data_sets(points: DataFrame, key: str) -> DataFrame:
         .count()
     )
 
-    def inspect(cells: pa.Table) -> pa.Table:
-        findings = _find_clusters(cells["cell"].to_numpy(), cells["count"].to_numpy())
-        row = cells.select([key, "n_points"]).slice(0, 1)
-        for field, value in zip(_FINDINGS, findings):
-            row = row.append_column(field, pa.array([value], field.type))
-        return row
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, data_sets in whole_runs(batches, [key]):
+            cells, counts = table["cell"].to_numpy(), table["count"].to_numpy()
+            findings = [_find_clusters(cells[own], counts[own]) for own in data_sets]
+            rows = table.select([key, "n_points"]).take([own.start for own in data_sets])
+            for field, values in zip(_FINDINGS, zip(*findings)):
+                rows = rows.append_column(field, pa.array(values, field.type))
+            yield from rows.to_batches()
 
     schema = StructType([raster.schema[key], raster.schema["n_points"]])
     schema.add("n_clusters", "integer").add("density_ratio", "double").add("n_clustered", "long")
-    inspected = raster.groupBy(key).applyInArrow(inspect, schema)
+    inspected = in_sorted_groups(raster, key).mapInArrow(inspect, schema)
     too_small = frames.where(f"n_points < {MIN_POINTS}").select(key, "n_points")
     verdict = f"""
         CASE WHEN n_clusters IS NULL THEN 'too_few_points'

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strayscan.functions import rule
 from strayscan.functions.rule import DEFAULT_MULTIPLIER
-from strayscan.model import Model, suffixed
+from strayscan.model import Model, shared_axes, suffixed
 from strayscan.operators.assignment import clusters_of_each, score_under_each, squared_error
 from strayscan.operators.grouping import Grouping
 from strayscan.operators.outliers import cluster_statistics, flag_outliers
@@ -56,7 +56,8 @@ def multipliers_for_budgets(
     That is the exact z-score just after the last one that the budget has room for, or null if it
     has room for all of them.
     """
-    statistics = checkpoint(cluster_statistics(scored, clusters.keys))
+    # All z-scores are ranked together, as the one group of the key `pool`.
+    statistics = checkpoint(cluster_statistics(scored, clusters.keys).withColumn("pool", F.lit(0)))
     ((n_points, n_scores),) = statistics.selectExpr(
         "coalesce(sum(n_points), 0)", "coalesce(sum(n_points) FILTER (WHERE std_distance > 0), 0)"
     ).collect()
@@ -64,18 +65,17 @@ def multipliers_for_budgets(
         "per_mille": pa.array(per_milles, pa.int32()),
         "n_allowed": [n_points * per_mille // 1000 for per_mille in per_milles],
     }
-    budgets = scored.sparkSession.createDataFrame(pa.table(allowances))
-    targets = budgets.where(f"n_allowed < {n_scores}").selectExpr(
-        "per_mille", f"{n_scores} AS n_points", "n_allowed + 1 AS rank"
+    budgets = scored.sparkSession.createDataFrame(pa.table(allowances)).selectExpr(
+        "*", "0 AS pool", f"{n_scores} AS n_points", "n_allowed + 1 AS rank"
     )
     descending = (
         flag_outliers(scored, clusters, statistics=statistics)
         .where("std_distance > 0")
-        .select(F.explode(F.lit(list(per_milles))).alias("per_mille"), F.expr("-z_score AS value"))
+        .selectExpr("pool", "-z_score AS value")
     )
-    each_budget = Grouping(("per_mille",), len(per_milles))
-    found = values_at_ranks(descending, each_budget, "value", targets, n_scores)
-    return budgets.join(found, "per_mille", "left").selectExpr(
+    pool, targets = Grouping(("pool",), 1, nullable=False), budgets.where("rank <= n_points")
+    found = values_at_ranks(descending, pool, "value", targets, len(per_milles), n_scores)
+    return budgets.join(found, "rank", "left").selectExpr(
         "per_mille",
         "n_allowed",
         "-value AS multiplier",
@@ -87,7 +87,7 @@ def cluster_outcomes(
     points: DataFrame, models: Mapping[str, Model], multiplier: float = DEFAULT_MULTIPLIER
 ) -> DataFrame:
     """Per model and cluster with points: its scaled center, size, squared error and outliers."""
-    (axes,) = {model.axes for model in models.values()}
+    axes = shared_axes(models)
     center = suffixed(axes, "center_scaled")
     return (
         flag_outliers(score_under_each(points, models), clusters_of_each(models), multiplier)

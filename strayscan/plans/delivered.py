@@ -5,12 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strayscan.operators import masking, outliers
-from strayscan.operators.delivered import (
-    CLUSTER_KEYS,
-    audit_deliveries,
-    delivered_clusters,
-    score_delivered,
-)
+from strayscan.operators.assignment import clusters_of_each
+from strayscan.operators.delivered import CLUSTER_KEYS, audit_deliveries, score_delivered
 from strayscan.operators.grouping import Grouping
 from strayscan.plans.shared_sql import DELIVERED, FLAGGED, THRESHOLD_COLUMNS
 from strayscan.sources import exports
@@ -21,14 +17,11 @@ from strayscan.sources.tables import read_table, write_table
 _MEMBER = ("member_id", *CLUSTER_KEYS)
 
 
-def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = ("clustered_points", "model_bounds", "model_centers")
-    return score_delivered(*(read_table(spark, data_dir, name) for name in tables))
-
-
-def _members_and_clusters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Grouping]:
-    centers = read_table(spark, data_dir, "model_centers")
-    return _members(spark, data_dir), delivered_clusters(centers)
+def _members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Grouping]:
+    """The delivered rows that belong to a stored cluster, scored, and those clusters."""
+    deliveries = read_table(spark, data_dir, "clustered_points")
+    models = load_models(spark, data_dir)
+    return score_delivered(deliveries, models), clusters_of_each(models)
 
 
 def audit_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +59,8 @@ def scored_points(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Export the members with their center and distance as CSV, and read the export back."""
     columns = ["member_id", "model_name", *exports.SCORED_COLUMNS]
     folder = f"{output_dir or scratch_folder(spark)}/predictions"
-    return exports.write_predictions(_members(spark, data_dir), columns, folder)
+    members, _ = _members(spark, data_dir)
+    return exports.write_predictions(members, columns, folder)
 
 
 SCORED_POINTS_SQL = f"""
@@ -78,7 +72,8 @@ FROM scored
 
 def outlier_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's size, mean distance, deviation and threshold, in order of model and id."""
-    thresholds = outliers.cluster_thresholds(_members(spark, data_dir), CLUSTER_KEYS)
+    members, _ = _members(spark, data_dir)
+    thresholds = outliers.cluster_thresholds(members, CLUSTER_KEYS)
     return thresholds.withColumnRenamed("n_points", "n_members").orderBy(*CLUSTER_KEYS)
 
 
@@ -91,7 +86,7 @@ FROM scored GROUP BY model_name, cluster_id ORDER BY model_name, cluster_id
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member with its cluster's statistics, its z-score and the outlier flag."""
-    flagged = outliers.flag_outliers(*_members_and_clusters(spark, data_dir))
+    flagged = outliers.flag_outliers(*_members(spark, data_dir))
     return flagged.select(
         *_MEMBER, "distance", "mean_distance", "std_distance", "z_score", "is_outlier"
     )
@@ -106,7 +101,7 @@ FROM flagged
 
 def outlier_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the outliers as a text report, and give each one's line in it."""
-    flagged = outliers.flag_outliers(*_members_and_clusters(spark, data_dir))
+    flagged = outliers.flag_outliers(*_members(spark, data_dir))
     found = materialize(outliers.select_outliers(flagged).select(*_MEMBER, "x", "y"))
     exports.write_report(found, f"{output_dir or scratch_folder(spark)}/outliers")
     return found.select("member_id", "model_name", exports.report_line())
@@ -123,7 +118,7 @@ FROM flagged WHERE is_outlier
 
 def remove_outliers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the members that are no outliers. The statistics are not taken again afterwards."""
-    flagged = outliers.flag_outliers(*_members_and_clusters(spark, data_dir))
+    flagged = outliers.flag_outliers(*_members(spark, data_dir))
     kept = outliers.drop_outliers(flagged).select(*_MEMBER, "x", "y", "distance")
     return write_table(kept, f"{output_dir or scratch_folder(spark)}/points")
 
@@ -136,7 +131,7 @@ SELECT member_id, model_name, cluster_id, x, y, distance FROM flagged WHERE NOT
 
 def small_cluster_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that can never be flagged, such as a far point with a center of its own."""
-    unflaggable = masking.unflaggable_points(*_members_and_clusters(spark, data_dir))
+    unflaggable = masking.unflaggable_points(*_members(spark, data_dir))
     return unflaggable.selectExpr(*_MEMBER, "x", "y", "distance", "n_points AS n_members")
 
 
@@ -149,7 +144,7 @@ FROM flagged WHERE n_points < 14
 
 def leave_one_out_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outliers by the other members' statistics, including those that masked themselves."""
-    found = masking.leave_one_out(*_members_and_clusters(spark, data_dir))
+    found = masking.leave_one_out(*_members(spark, data_dir))
     return found.select(*_MEMBER, "distance", "others_mean", "was_masked")
 
 
@@ -168,7 +163,7 @@ QUALIFY distance > others_mean + 3.5 * stddev_pop(distance) OVER rest
 
 def median_rule_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outliers by median and median absolute deviation instead of mean and deviation."""
-    found = masking.median_rule(*_members_and_clusters(spark, data_dir))
+    found = masking.median_rule(*_members(spark, data_dir))
     return found.select(*_MEMBER, "distance", "median_distance", "mad", "threshold")
 
 
@@ -187,7 +182,7 @@ WHERE mad > 1e-9 * median_distance AND distance > threshold
 
 def clip_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that repeated removal takes, with the pass and threshold that took each."""
-    removed = masking.clip_repeatedly(*_members_and_clusters(spark, data_dir))
+    removed = masking.clip_repeatedly(*_members(spark, data_dir))
     return removed.select(*_MEMBER, "distance", "round_no", "threshold")
 
 

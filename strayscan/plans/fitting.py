@@ -10,10 +10,9 @@ from strayscan.jobs.stored_models import refit_model
 from strayscan.model import XY, Centers, Model
 from strayscan.operators import fitting
 from strayscan.operators.assignment import assign
-from strayscan.operators.delivered import centers_in_original_units
+from strayscan.operators.layout import cached
 from strayscan.operators.lloyd import UNTIL_STILL
-from strayscan.operators.reuse import cached
-from strayscan.operators.scaling import find_bounds
+from strayscan.operators.scaling import find_bounds, unscale_by_own_bounds
 from strayscan.plans.inputs import current_model, line_points, typed_points
 from strayscan.plans.shared_sql import CENTERS, SCORED_TYPED_POINTS
 from strayscan.sources import exports
@@ -24,7 +23,8 @@ from strayscan.sources.tables import read_table
 
 def _sized_centers(points: DataFrame, model: Model) -> DataFrame:
     """Each center, scaled and in original units, with the number of points nearest to it."""
-    centers = centers_frame(points.sparkSession, model, n_points=fitting.cluster_sizes(points, model))
+    sizes = fitting.cluster_sizes(points, model)
+    centers = centers_frame(points.sparkSession, model, n_points=sizes)
     return centers.withColumnsRenamed({f"{axis}_center_scaled": f"{axis}_scaled" for axis in XY})
 
 
@@ -86,9 +86,9 @@ def sink_centers_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export each stored model's centers as one CSV file, and give the lines as read back."""
-    centers = centers_in_original_units(
-        read_table(spark, data_dir, "model_bounds"), read_table(spark, data_dir, "model_centers")
-    )
+    bounds = read_table(spark, data_dir, "model_bounds")
+    stored = read_table(spark, data_dir, "model_centers").join(bounds, "model_name")
+    centers = unscale_by_own_bounds(stored).withColumnsRenamed({"x": "x_center", "y": "y_center"})
     folder = f"{output_dir or scratch_folder(spark)}/centers"
     exports.write_centers_by_model(centers, folder)
     return exports.read_center_lines(spark, folder)

@@ -8,6 +8,7 @@ from strayscan.model import Model
 from strayscan.operators.assignment import clusters_of, score
 from strayscan.operators.cleaning import parse_points, valid_points
 from strayscan.operators.grouping import Grouping
+from strayscan.operators.layout import spread
 from strayscan.sources.models import load_model
 from strayscan.sources.tables import read_table
 
@@ -23,7 +24,8 @@ def typed_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_points(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The points of the raw lines, with the chosen other `columns`."""
-    return parse_points(read_table(spark, data_dir, "point_lines").select(*columns, "raw_line"))
+    lines = read_table(spark, data_dir, "point_lines").select(*columns, "raw_line")
+    return parse_points(spread(lines))
 
 
 def current_model(spark: SparkSession, data_dir: str) -> Model:

@@ -10,8 +10,8 @@ from strayscan.operators import outliers, sampling, shapes
 from strayscan.operators.assignment import assign, clusters_of, score
 from strayscan.operators.cleaning import distinct_points
 from strayscan.operators.comparison import vote_on_outliers
+from strayscan.operators.layout import cached
 from strayscan.operators.neighbors import with_nearest_gap
-from strayscan.operators.reuse import cached
 from strayscan.plans.inputs import FINE_MODELS, current_model, scored_typed_points, typed_points
 from strayscan.plans.shared_sql import (
     FLAGGED,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strayscan.model import XY
 from strayscan.operators import scaling
-from strayscan.operators.cleaning import unpack_vectors, valid_points
+from strayscan.operators.cleaning import unpack_vectors, valid_points, valid_vectors
 from strayscan.operators.grouping import Grouping
 from strayscan.plans.inputs import typed_points
 from strayscan.plans.shared_sql import TYPED_POINTS, scaled_within
@@ -87,9 +87,9 @@ WHERE isfinite(l_quantity) AND isfinite(l_extendedprice)
 
 def scale_wide_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale each axis of the well-formed feature lists; one row per vector and axis."""
-    vectors = read_table(spark, data_dir, "wide_points")
+    vectors = valid_vectors(read_table(spark, data_dir, "wide_points"), "features", WIDE_POINT_AXES)
     points, axes = unpack_vectors(vectors, "features", WIDE_POINT_AXES)
-    return scaling.one_row_per_axis(points, scaling.find_bounds(points, axes))
+    return scaling.one_row_per_axis(points.drop("features"), scaling.find_bounds(points, axes))
 
 
 SCALE_WIDE_POINTS_SQL = f"""

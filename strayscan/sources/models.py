@@ -23,6 +23,14 @@ CENTERS_TABLE = "model_centers.parquet"
 MAX_MODEL_ROWS = 1_000_000
 
 
+def _bounds_values(bounds: Bounds) -> dict[str, float]:
+    return {
+        f"{axis}_{end}": float(value)
+        for axis, low, high in bounds.per_axis()
+        for end, value in (("min", low), ("max", high))
+    }
+
+
 def _center_columns(model: Model) -> dict[str, np.ndarray]:
     positions = model.centers.positions
     return {
@@ -37,28 +45,31 @@ def centers_frame(spark: SparkSession, model: Model, **extra: np.ndarray) -> Dat
     return spark.createDataFrame(pa.table({**_center_columns(model), **extra}))
 
 
-def named_centers_frame(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
-    """The same rows for several models, told apart by `model_name`."""
-    tables = [
-        pa.table({"model_name": [name] * len(model.centers), **_center_columns(model)})
-        for name, model in models.items()
-    ]
-    return spark.createDataFrame(pa.concat_tables(tables, promote_options="permissive"))
+def catalog_frame(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
+    """The same rows for several models, with `model_name` and the model's bounds.
+
+    `center_no` counts through all of them in order, as one integer key for a model's cluster.
+    """
+    tables = []
+    for name, model in models.items():
+        shared = {"model_name": name, **_bounds_values(model.bounds)}
+        repeated = {column: [value] * len(model.centers) for column, value in shared.items()}
+        tables.append(pa.table({**repeated, **_center_columns(model)}))
+    catalog = pa.concat_tables(tables, promote_options="permissive")
+    return spark.createDataFrame(catalog.append_column("center_no", [range(catalog.num_rows)]))
 
 
 def save_model(spark: SparkSession, model: Model, folder: str, name: str) -> None:
     """Make `folder` hold this one model, in the form that `load_model` reads."""
-    bounds = {"model_name": [name]}
-    for axis, low, high in model.bounds.per_axis():
-        bounds |= {f"{axis}_min": [float(low)], f"{axis}_max": [float(high)]}
+    bounds = pa.Table.from_pylist([{"model_name": name, **_bounds_values(model.bounds)}])
     centers = {
-        "model_name": [name] * len(model.centers),
+        "model_name": pa.array([name] * len(model.centers), pa.string()),
         "cluster_id": model.centers.ids.astype(np.int64),
         **dict(zip(model.bounds.scaled_axes, model.centers.positions.T)),
     }
     with files.replacing_output(spark, folder):
-        for table, columns in ((BOUNDS_TABLE, bounds), (CENTERS_TABLE, centers)):
-            write_table(spark.createDataFrame(pa.table(columns)).coalesce(1), f"{folder}/{table}")
+        for table, rows in ((BOUNDS_TABLE, bounds), (CENTERS_TABLE, pa.table(centers))):
+            write_table(spark.createDataFrame(rows).coalesce(1), f"{folder}/{table}")
 
 
 def load_model(spark: SparkSession, folder: str, name: str, axes: Sequence[str] = XY) -> Model:

@@ -8,7 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from strayscan.sources.files import locate
-from strayscan.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,7 +36,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a large table once, as Parquet, so that later passes read only what they need."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    # Coordinates hardly repeat, and trying a dictionary on them costs a third of the write.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from strayscan.model import Model
 from strayscan.operators.assignment import score
 from strayscan.operators.cleaning import valid_points
 from strayscan.operators.grouping import Grouping
+from strayscan.operators.layout import cached
 from strayscan.operators.moments import (
     MOMENTS_SCHEMA,
     distance_moments,
@@ -25,14 +26,15 @@ from strayscan.operators.moments import (
     merge_moments,
     with_threshold,
 )
-from strayscan.operators.reuse import cached
 from strayscan.sources import files
 from strayscan.sources.scratch import checkpoint
 from strayscan.streaming.sinks import StreamJob, fold_into
 
-_TICKS = Grouping(("cluster_id", "arrived_at"))
+_TICKS = Grouping(("cluster_id", "arrived_at"), nullable=False)
 _HISTORY = f"cluster_id bigint, arrived_at timestamp_ntz, {MOMENTS_SCHEMA}"
-_OUTLIERS = "point_id bigint, cluster_id bigint, distance double, n_history bigint, threshold double"
+_OUTLIERS = (
+    "point_id bigint, cluster_id bigint, distance double, n_history bigint, threshold double"
+)
 
 
 def flag_against_history(

@@ -164,7 +164,7 @@ def awkward_rows():
     rng = np.random.default_rng(7)
     models, typed = _models(rng), _typed_points(rng)
     events = [(at // 2, at % 30, "view", float(rng.exponential(20))) for at in range(900)]
-    items = [(at // 3, 1, float(at % 7), float(at % 5) * 1e3, 0.0, float(at % 2)) for at in range(70)]
+    items = [(at // 3, 1, float(at % 7), at % 5 * 1e3, 0.0, float(at % 2)) for at in range(70)]
     return {
         **models,
         "point_lines": _point_lines(rng),

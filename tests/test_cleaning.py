@@ -67,8 +67,8 @@ FILES = [
 
 def test_each_line_gives_its_point_or_its_reason(spark):
     lines = spark.createDataFrame([(text,) for text in LINES], "raw_line string")
-    outcomes = {row.raw_line: row.reason or (row.x, row.y) for row in classify_lines(lines).collect()}
-    assert outcomes == LINES
+    classified = classify_lines(lines).collect()
+    assert {row.raw_line: row.reason or (row.x, row.y) for row in classified} == LINES
     points = [outcome for outcome in LINES.values() if isinstance(outcome, tuple)]
     assert rows_of(parse_points(lines), "x", "y") == sorted(points)
 

@@ -67,7 +67,8 @@ def test_medoids_of_shapes_whose_middle_misleads(spark, tolerance):
         np.vstack([rng.normal(0, 1, (799, 2)), [[1e4, 0]]]),
         np.full((800, 2), 5.0),
     ]
-    points = _frame(spark, np.vstack(shapes), point_id=range(3200), cluster_id=np.arange(3200) // 800)
+    ids = np.arange(3200)
+    points = _frame(spark, np.vstack(shapes), point_id=ids, cluster_id=ids // 800)
     result = cluster_medoids(points, Grouping(("cluster_id",), 4), "point_id", tolerance)
     _assert_nearly_most_central(result.toPandas(), points.toPandas(), tolerance)
 
@@ -77,7 +78,8 @@ def test_nearest_gaps_are_exact_through_many_levels(spark, monkeypatch):
     rng = np.random.default_rng(4)
     jitter = rng.normal(tables.STUCK, 1e-4, (500, 2))
     targets = np.vstack([tables.cloud(rng, 3000), jitter, [[1e5, 0]]])
-    probes = np.vstack([rng.normal(500, 900, (200, 2)), jitter[:20] + 1e-5, targets[:3], [[0, 1e9]]])
+    anywhere = rng.normal(500, 900, (200, 2))
+    probes = np.vstack([anywhere, jitter[:20] + 1e-5, targets[:3], [[0, 1e9]]])
     result = neighbors.with_nearest_gap(_frame(spark, probes), _frame(spark, targets)).toPandas()
     assert len(result) == len(probes)
     assert (result.gap == np.sqrt(plain.squares(plain.xy(result), targets).min(axis=1))).all()
@@ -123,7 +125,8 @@ def test_dense_regions_equal_a_flood_fill(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     scaled = plain.scale(plain.xy(plain.line_points(data_dir)))
     cells = pd.Series(map(tuple, np.minimum(127, scaled * 128).astype(int).tolist()))
-    unvisited = {cell for cell, n in cells.value_counts().items() if n >= max(2, len(cells) / 16384)}
+    dense = max(2, len(cells) / 16384)
+    unvisited = {cell for cell, count in cells.value_counts().items() if count >= dense}
     groups = {}
     while unvisited:
         first = min(unvisited)

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from strayscan.operators import grouping, lloyd, ranks
+from strayscan.operators.cleaning import parse_points
 from strayscan.operators.grouping import Grouping
 from strayscan.operators.outliers import flag_outliers, select_outliers
 from strayscan.plans import delivered, scaling, tuning
-from strayscan.plans.inputs import current_model, line_points, scored_typed_points, typed_points
+from strayscan.plans.inputs import current_model, scored_typed_points, typed_points
+from strayscan.sources.tables import read_table
 from tests.support.compare import assert_matches_sql
 
 
@@ -69,6 +71,7 @@ def test_ranks_are_exact_after_narrowing(spark, monkeypatch):
         Grouping(("lot",), 10),
         "value",
         spark.createDataFrame(wanted, "lot bigint, n_points bigint, rank bigint"),
+        ranks_per_group=2,
         largest_group=60_000,
     ).collect()
     assert sorted(row[:3] for row in found) == sorted(wanted)
@@ -102,6 +105,7 @@ def test_flagging_shuffles_only_statistics_and_prunes_its_scans(spark, awkward_d
 
 
 def test_lines_are_parsed_once_and_in_the_jvm(spark, awkward_dir, capsys):
-    plan = _plan(line_points(spark, awkward_dir).where("x > y"), capsys)
+    points = parse_points(read_table(spark, awkward_dir, "point_lines"))
+    plan = _plan(points.where("x > y"), capsys)
     assert plan.count("try_cast") == 2
     assert "Python" not in plan and "Exchange" not in plan

@@ -17,7 +17,8 @@ def points(awkward_dir):
 def test_a_draw_is_uniform_and_does_not_depend_on_partitioning(spark):
     rows, groups = spark.range(200_000).selectExpr("id", "id % 100 AS lot"), Grouping(("lot",), 100)
     drawn = rows_of(sample_each_group(rows, groups, 50, "id"), "id", "weight")
-    assert drawn == rows_of(sample_each_group(rows.repartition(3), groups, 50, "id"), "id", "weight")
+    again = sample_each_group(rows.repartition(3), groups, 50, "id")
+    assert rows_of(again, "id", "weight") == drawn
     ids, weights = np.array(drawn, dtype=int).T
     assert set(np.bincount(ids % 100)) == {50} and set(weights) == {40}
     assert np.abs(np.bincount(ids // 20_000) - 500).max() < 100

@@ -82,7 +82,10 @@ def test_source_bounds(feed):
 
 
 def test_thresholds_ignore_repeats_from_later_batches(feed, model):
-    result = feed.run("typed_points", lambda rows, out: summaries.track_thresholds(rows, model, out))
+    def start(rows, output):
+        return summaries.track_thresholds(rows, model, output)
+
+    result = feed.run("typed_points", start)
     assert_matches_sql(result, feed.data_dir, streams.STREAM_CLUSTER_THRESHOLDS_SQL)
 
 
@@ -147,10 +150,8 @@ def test_points_are_judged_by_strictly_earlier_ones_wherever_batches_are_cut(fee
         return flag_against_history(rows, model, output, multiplier=0.5)
 
     result = feed.run("typed_points", start, order="arrived_at").toPandas()
-    expected = []
-    for _, members in plain.scored(plain.typed_points(feed.data_dir), feed.data_dir).groupby(
-        "cluster_id"
-    ):
+    points, expected = plain.scored(plain.typed_points(feed.data_dir), feed.data_dir), []
+    for _, members in points.groupby("cluster_id"):
         distances, times = members.distance.to_numpy(), members.arrived_at.to_numpy()
         for point, time in zip(members.itertuples(), times):
             history = distances[times < time]
@@ -167,7 +168,7 @@ def test_centers_move_once_per_date_although_batches_cut_through_dates(spark, fe
     def start(rows, output):
         return follow_with_centers(rows, medium, output)
 
-    result = feed.run("typed_points", start, order="arrived_at").toPandas().sort_values("cluster_id")
+    result = feed.run("typed_points", start, order="arrived_at").orderBy("cluster_id").toPandas()
     low, high, centers = plain.stored_model(feed.data_dir, "medium")
     points, members = plain.typed_points(feed.data_dir), [[] for _ in centers]
     for _, day in points.groupby(points.arrived_at.dt.date):

@@ -101,6 +101,7 @@ def test_each_way_to_be_unsuitable_is_recognized(spark):
     rng = np.random.default_rng(6)
     nine = [(x, y) for x in (0, 500, 1000) for y in (0, 50, 100)]
     five, noise = tables.disc_points(rng, 5000), rng.uniform((-300, -30), (1300, 130), (900, 2))
+    crowd = tables.disc_points(rng, 5000, tables.DISCS[:1])
     data_sets = {
         "five": (five, 5, "suitable"),
         "three and sparse": (tables.disc_points(rng, 400, tables.DISCS[:3]), 3, "suitable"),
@@ -109,7 +110,7 @@ def test_each_way_to_be_unsuitable_is_recognized(spark):
         "two": (tables.disc_points(rng, 2000, tables.DISCS[1:3]), 2, "too_few_clusters"),
         "one location": (np.ones((500, 2)), 1, "too_few_clusters"),
         "nine": (tables.disc_points(rng, 5000, nine), 9, "too_many_clusters"),
-        "lopsided": (np.vstack([five, tables.disc_points(rng, 5000, [(0, 0)])]), 5, "uneven_density"),
+        "lopsided": (np.vstack([five, crowd]), 5, "uneven_density"),
         "noisy": (np.vstack([five, noise]), 5, "too_many_outliers"),
         None: (five[:20], None, "too_few_points"),
     }
