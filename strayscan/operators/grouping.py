@@ -33,6 +33,10 @@ class Grouping:
     max_groups: int | None = None
     nullable: bool = True
 
+    def counted_in(self, summary: DataFrame) -> Grouping:
+        """The same groups, limited to as many as a stored `summary` of them has rows."""
+        return replace(self, max_groups=summary.count())
+
     def attach(
         self, rows: DataFrame, summary: DataFrame, *, size: str = "n_points", per_group: int = 1
     ) -> DataFrame:

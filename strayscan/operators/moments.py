@@ -19,12 +19,13 @@ MOMENTS = ("n_points", "mean_distance", "scatter")
 MOMENTS_SCHEMA = "n_points bigint, mean_distance double, scatter double"
 
 
-def distance_moments(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The moments of each group of scored points."""
+def distance_moments(scored: DataFrame, keys: Sequence[str], *also: Column) -> DataFrame:
+    """The moments of each group of scored points. `also` are further aggregates to take."""
     return scored.groupBy(*keys).agg(
         F.expr("count(*) AS n_points"),
         F.expr("avg(distance) AS mean_distance"),
         F.expr("var_pop(distance) * count(*) AS scatter"),
+        *also,
     )
 
 
@@ -52,53 +53,27 @@ def with_threshold(moments: DataFrame, multiplier: float = DEFAULT_MULTIPLIER) -
 
 
 def earlier_moments(parts: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """For each group and time in `parts`, the merged moments of all its strictly earlier parts.
+    """Replace each part's moments by the merged ones of its group's strictly earlier parts.
 
-    The running totals are taken within each day and across whole days, so no task sees more of
-    a group than one day's distinct times. A group's first time has no history and gives no row.
-    The part's own size is kept as `n_own`.
+    Parts that have no earlier one are dropped. One task sorts a group's parts, so they must be
+    few. The sums are taken as offsets from the group's first mean, which keeps them precise.
     """
-    parts, day = parts.withColumn("day", F.to_date(time)), [*keys, "day"]
-    moments = F.struct(*MOMENTS)
-    same_day = _running(parts, day, time).select(*day, time, "n_own", moments.alias("recent"))
-    whole_days = _running(merge_moments(parts, day), keys, "day")
-    both = same_day.join(whole_days.select(*day, moments.alias("past")), day)
-    count = "(past.n_points + recent.n_points)"
-    share = f"try_divide(recent.n_points, {count})"
-    shift = "(recent.mean_distance - past.mean_distance)"
-    return both.where(f"{count} > 0").selectExpr(
-        *keys,
-        time,
-        "n_own",
-        f"{count} AS n_points",
-        f"past.mean_distance + {share} * {shift} AS mean_distance",
-        f"past.scatter + recent.scatter + past.n_points * {share} * pow({shift}, 2) AS scatter",
-    )
-
-
-def _running(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The moments of the preceding parts, summed as offsets from the first part's mean."""
-    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
-
-    def preceding(addend: str) -> str:
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"coalesce(sum({addend}) OVER ({in_order} {frame}), 0)"
-
-    anchored = parts.selectExpr("*", f"first(mean_distance) OVER ({in_order}) AS anchor")
-    summed = anchored.selectExpr(
-        *keys,
-        order,
-        "anchor",
-        "n_points AS n_own",
-        f"{preceding('n_points')} AS count",
-        f"{preceding('n_points * (mean_distance - anchor)')} AS offsets",
-        f"{preceding('scatter + n_points * pow(mean_distance - anchor, 2)')} AS squares",
-    )
-    return summed.selectExpr(
-        *keys,
-        order,
-        "n_own",
-        "count AS n_points",
-        "anchor + offsets / greatest(count, 1) AS mean_distance",
-        "greatest(squares - offsets * offsets / greatest(count, 1), 0) AS scatter",
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY {time}"
+    earlier = f"({in_order} RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"
+    offset = "(mean_distance - anchor)"
+    return (
+        parts.selectExpr("*", f"first(mean_distance) OVER ({in_order}) AS anchor")
+        .selectExpr(
+            "*",
+            f"sum(n_points) OVER {earlier} AS count",
+            f"sum(n_points * {offset}) OVER {earlier} AS offsets",
+            f"sum(scatter + n_points * {offset} * {offset}) OVER {earlier} AS squares",
+        )
+        .where("count > 0")
+        .selectExpr(
+            *(name for name in parts.columns if name not in MOMENTS),
+            "count AS n_points",
+            "anchor + offsets / count AS mean_distance",
+            "greatest(squares - offsets * offsets / count, 0) AS scatter",
+        )
     )

@@ -13,10 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strayscan.functions.numeric import scaled, squared_distance
+from strayscan.functions.numeric import squared_distance
 from strayscan.model import XY
 from strayscan.operators.grouping import Grouping
-from strayscan.operators.scaling import axis_bounds
+from strayscan.operators.regions import grid_cell
+from strayscan.operators.scaling import axis_bounds, find_bounds, scale, scale_by_own_bounds
 from strayscan.sources.scratch import checkpoint, materialize
 
 CUTS_PER_AXIS = 16
@@ -31,21 +32,19 @@ def with_nearest_gap(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
     Both sides have the columns `x` and `y`, and are read more than once.
     """
-    targets = targets.select(*XY, F.lit(0).cast("bigint").alias("cell"))
-    boxes = checkpoint(axis_bounds(targets, by=["cell"]))
-    targets = _CELLS.attach(targets, boxes)
+    targets = _cut(scale(targets.selectExpr(*XY, "0L AS cell"), find_bounds(targets)))
     trails = probes.selectExpr("x AS probe_x", "y AS probe_y").distinct()
     trails = checkpoint(trails.selectExpr("*", "0L AS cell", "double('inf') AS reach"))
 
     is_leaf = F.expr(f"n_points <= {MAX_LEAF_POINTS} OR (x_min = x_max AND y_min = y_max)")
     meetings = []
     while True:
-        targets = _cut(targets)
         boxes = checkpoint(axis_bounds(targets, by=["parent", "cell"]).withColumn("leaf", is_leaf))
         trails = checkpoint(_descend(trails, boxes))
         followed = boxes.drop("parent").join(trails.select("cell").distinct(), "cell")
-        targets = materialize(_CELLS.attach(targets.drop("parent"), followed))
-        in_leaves = targets.where("leaf").select("cell", *XY).distinct()
+        inside = _CELLS.attach(targets.select(*XY, "cell"), followed)
+        targets = materialize(_cut(scale_by_own_bounds(inside), "leaf"))
+        in_leaves = targets.where("leaf").selectExpr("parent AS cell", *XY).distinct()
         meetings.append(trails.where("leaf").join(in_leaves, "cell"))
         trails, targets = trails.where("NOT leaf"), targets.where("NOT leaf")
         if trails.isEmpty():
@@ -56,16 +55,11 @@ def with_nearest_gap(probes: DataFrame, targets: DataFrame) -> DataFrame:
     return probes.join(gaps.toDF(*XY, "gap"), list(XY), "left")
 
 
-def _cut(targets: DataFrame) -> DataFrame:
-    """Move each target to a part of its cell's box. A box is tight, so it always falls apart."""
-    strips = [
-        F.least(
-            F.floor(scaled(axis, f"{axis}_min", f"{axis}_max") * CUTS_PER_AXIS),
-            F.lit(CUTS_PER_AXIS - 1),
-        )
-        for axis in XY
-    ]
-    return targets.select(*XY, F.expr("cell AS parent"), F.xxhash64("cell", *strips).alias("cell"))
+def _cut(targets: DataFrame, *kept: str) -> DataFrame:
+    """Move targets, scaled by their cell's box, to its parts. A tight box always falls apart."""
+    part = grid_cell([F.col("x_scaled"), F.col("y_scaled")], CUTS_PER_AXIS)
+    cell = F.xxhash64("cell", part).alias("cell")
+    return targets.select(*XY, *kept, F.expr("cell AS parent"), cell)
 
 
 def _descend(trails: DataFrame, boxes: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def assess_data_sets(points: DataFrame, key: str) -> DataFrame:
     findings and `is_suitable` are null.
     """
     frames = checkpoint(_frames(points, key))
-    framed = Grouping((key,)).attach(points, frames.where(f"n_points >= {MIN_POINTS}"))
+    large_enough = frames.where(f"n_points >= {MIN_POINTS}")
+    framed = Grouping((key,)).counted_in(large_enough).attach(points, large_enough)
     cell = grid_cell([scaled(axis, f"{axis}_min", f"{axis}_max") for axis in XY], RASTER_SIDE)
     raster = (
         framed.where("x BETWEEN x_min AND x_max AND y BETWEEN y_min AND y_max")

@@ -2,7 +2,7 @@
 
 State keyed by cluster would send all of a hot cluster's points through one task. Instead, a batch
 is reduced to moments per cluster and arrival time, these are accumulated in order, and the points
-look up the result.
+look up the result. No task sees more of a cluster than the distinct times of one day.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from strayscan.operators.cleaning import valid_points
 from strayscan.operators.grouping import Grouping
 from strayscan.operators.layout import cached
 from strayscan.operators.moments import (
+    MOMENTS,
     MOMENTS_SCHEMA,
     distance_moments,
     earlier_moments,
@@ -57,15 +58,20 @@ def flag_against_history(
     def judge(history: DataFrame, batch: DataFrame, number: int) -> DataFrame:
         in_order = batch.withColumn("arrived_at", F.greatest("arrived_at", _latest(history)))
         with cached(in_order) as points:
-            arrivals = distance_moments(points, _TICKS.keys)
-            ticks = checkpoint(merge_moments(history.unionByName(arrivals), _TICKS.keys))
+            # The latest time is kept apart, because the next batch may bring more points that tie.
+            newest = F.coalesce(_latest(points), _latest(history))
+            labels = {
+                "day": F.expr("cast(date(arrived_at) AS timestamp_ntz)"),
+                "is_latest": F.col("arrived_at") == newest,
+            }
+            points, history = points.withColumns(labels), history.withColumns(labels)
+            last_time = F.expr("max(arrived_at) AS arrived_at")
+            days = distance_moments(points, ["cluster_id", *labels], last_time)
+            days = checkpoint(history.unionByName(days))
             # A replayed batch finds the same history, and rewrites its own folder identically.
-            found = _outliers(points, ticks, multiplier)
+            found = _outliers(points, history, days, multiplier)
             found.write.mode("overwrite").parquet(f"{outliers_dir}/batch={number}")
-        # The latest time is kept apart, because the next batch may bring more points that tie.
-        marked = ticks.withColumn("is_latest", F.col("arrived_at") == _latest(ticks))
-        last_time = F.expr("max(arrived_at) AS arrived_at")
-        return merge_moments(marked, ["cluster_id", "is_latest"], last_time).drop("is_latest")
+        return merge_moments(days, ["cluster_id", "is_latest"], last_time).drop("is_latest")
 
     def read() -> DataFrame:
         if not files.exists(spark, outliers_dir):
@@ -75,14 +81,26 @@ def flag_against_history(
     return replace(fold_into(scored, judge, _HISTORY, output_dir, "history", interval), read=read)
 
 
-def _latest(ticks: DataFrame) -> Column:
-    return ticks.agg(F.max("arrived_at")).scalar()
-
-
-def _outliers(points: DataFrame, ticks: DataFrame, multiplier: float) -> DataFrame:
-    histories = with_threshold(earlier_moments(ticks, ["cluster_id"], "arrived_at"), multiplier)
-    limits = histories.where(
-        f"n_points >= {rule.smallest_flaggable_size(multiplier)} AND std_distance > 0"
-    ).selectExpr(*_TICKS.keys, "n_own", "n_points AS n_history", "threshold")
+def _latest(rows: DataFrame) -> Column:
+    return rows.agg(F.max("arrived_at")).scalar()
+
+
+def _outliers(
+    points: DataFrame, history: DataFrame, days: DataFrame, multiplier: float
+) -> DataFrame:
+    """Accumulate across whole days, then through each day, starting from what came before it."""
+    day = ["cluster_id", "day"]
+    # A carried part has no time, which sorts before every time of its day.
+    carried = earlier_moments(days, ["cluster_id"], "day").select(*day, *MOMENTS).distinct()
+    own = F.expr("count(*) AS n_own"), F.expr("max(distance) AS farthest")
+    parts = distance_moments(points, [*day, "arrived_at"], *own)
+    for earlier in (history, carried):
+        parts = parts.unionByName(earlier, allowMissingColumns=True)
+    limits = (
+        with_threshold(earlier_moments(parts, day, "arrived_at"), multiplier)
+        .where(f"n_points >= {rule.smallest_flaggable_size(multiplier)}")
+        .where("std_distance > 0 AND farthest > threshold")
+        .selectExpr(*_TICKS.keys, "n_own", "n_points AS n_history", "threshold")
+    )
     judged = _TICKS.attach(points, limits, size="n_own").where("distance > threshold")
     return judged.select("point_id", "cluster_id", "distance", "n_history", "threshold")

@@ -19,7 +19,7 @@ LINES = {
     "0x1.8p1,0XAP0": (3, 10),
     "5,6,7": (5, 6),
     "5,6, ": (5, 6),
-    "5,6,," + "✓" * 20_000: (5, 6),
+    "5,6,," + "\u2713" * 20_000: (5, 6),
     "0." + "3" * 400 + ",1e-999": (1 / 3, 0),
     None: "empty",
     "": "empty",
@@ -31,7 +31,7 @@ LINES = {
     " ": "one_field",
     "1;2": "one_field",
     "x,y": "bad_number",
-    "﻿1,2": "bad_number",
+    "\ufeff1,2": "bad_number",
     "1,,2": "bad_number",
     "4, ": "bad_number",
     " ,4": "bad_number",
@@ -45,10 +45,10 @@ LINES = {
     "1,-": "bad_number",
     "0x10,1": "bad_number",
     "1_000,1": "bad_number",
-    "１,2": "bad_number",
-    "1,−2": "bad_number",
+    "\uff11,2": "bad_number",
+    "1,\u22122": "bad_number",
     "1,\xa02": "bad_number",
-    "1,2 ": "bad_number",
+    "1,2\u2028": "bad_number",
 }
 
 FILE_SCHEMA = "line_id bigint, file_name string, line_no int, raw_line string"
