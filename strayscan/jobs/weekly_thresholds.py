@@ -38,8 +38,14 @@ class WeeklyThresholds:
         version = self._table.version()
         return date.fromordinal(version) if version > 0 else None
 
-    def catch_up(self, points: DataFrame) -> None:
-        """Merge every later week of the valid `points`, by `arrived_at`, after a single scan."""
+    def catch_up(self, points: DataFrame, today: date | None = None) -> None:
+        """Merge every later week of the valid `points`, by `arrived_at`, after a single scan.
+
+        On a live feed, give `today`, so that the running week waits until it is whole.
+        """
+        if today:
+            monday = today - timedelta(days=today.weekday())
+            points = points.where(f"arrived_at < TIMESTAMP_NTZ '{monday}'")
         if merged := self.last_week():
             points = points.where(f"arrived_at >= TIMESTAMP_NTZ '{merged + timedelta(weeks=1)}'")
         scored = score(points, self._model).selectExpr(

@@ -27,6 +27,11 @@ class Bounds:
     low: tuple[float, ...]
     high: tuple[float, ...]
 
+    @classmethod
+    def unit(cls, axes: Sequence[str]) -> Bounds:
+        """Bounds of 0 and 1, which leave every value as it is."""
+        return cls(tuple(axes), (0.0,) * len(axes), (1.0,) * len(axes))
+
     @property
     def scaled_axes(self) -> list[str]:
         return suffixed(self.axes, "scaled")
@@ -63,6 +68,11 @@ class Model:
     bounds: Bounds
     centers: Centers
 
+    @classmethod
+    def without_centers(cls, axes: Sequence[str] = XY) -> Model:
+        """The model of no points, for reports that are then empty rather than an error."""
+        return cls(Bounds.unit(axes), Centers.numbered(np.empty((0, len(axes)))))
+
     @property
     def axes(self) -> tuple[str, ...]:
         return self.bounds.axes

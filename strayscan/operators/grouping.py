@@ -21,6 +21,12 @@ ROWS_PER_SALT = 500_000
 MAX_SALTED_GROUPS = 500_000
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcasting, unless a count shows that it is too large for that."""
+    is_small = table.count() * len(table.columns) <= MAX_BROADCAST_VALUES
+    return F.broadcast(table) if is_small else table
+
+
 @dataclass(frozen=True)
 class Grouping:
     """The columns that name a group, and a proven limit on the number of groups if there is one.

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 
 from strayscan.functions.numeric import sql
 
+# The most partial results that one task is asked to merge.
+MAX_PARTIAL_RESULTS = 10_000
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -30,6 +33,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, *map(sql, scan.columns))
 
 
+def few_partitions(rows: DataFrame) -> DataFrame:
+    """Limit the tasks of a scan whose bulky per-task results, such as sketches, meet in one."""
+    return rows.coalesce(MAX_PARTIAL_RESULTS)
+
+
 def in_sorted_groups(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring the rows of each group, which must be of bounded size, next to each other.
 

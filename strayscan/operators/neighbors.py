@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strayscan.functions.numeric import squared_distance
 from strayscan.model import XY
-from strayscan.operators.grouping import Grouping
+from strayscan.operators.grouping import Grouping, broadcast_if_small
 from strayscan.operators.regions import grid_cell
 from strayscan.operators.scaling import axis_bounds, find_bounds, scale, scale_by_own_bounds
 from strayscan.sources.scratch import checkpoint, materialize
@@ -28,19 +28,19 @@ _CELLS = Grouping(("cell",), nullable=False)
 
 
 def with_nearest_gap(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add to each probe the `gap` to the nearest target; null if there are no targets.
+    """Add to each probe the `gap` to the nearest target, of which there must be one.
 
     Both sides have the columns `x` and `y`, and are read more than once.
     """
     targets = _cut(scale(targets.selectExpr(*XY, "0L AS cell"), find_bounds(targets)))
-    trails = probes.selectExpr("x AS probe_x", "y AS probe_y").distinct()
-    trails = checkpoint(trails.selectExpr("*", "0L AS cell", "double('inf') AS reach"))
+    places = probes.groupBy(*XY).count().toDF(*_PROBE, "n_probes")
+    trails = places = checkpoint(places.selectExpr("*", "0L AS cell", "double('inf') AS reach"))
 
     is_leaf = F.expr(f"n_points <= {MAX_LEAF_POINTS} OR (x_min = x_max AND y_min = y_max)")
     meetings = []
     while True:
         boxes = checkpoint(axis_bounds(targets, by=["parent", "cell"]).withColumn("leaf", is_leaf))
-        trails = checkpoint(_descend(trails, boxes))
+        trails = checkpoint(_descend(trails, broadcast_if_small(boxes)))
         followed = boxes.drop("parent").join(trails.select("cell").distinct(), "cell")
         inside = _CELLS.attach(targets.select(*XY, "cell"), followed)
         targets = materialize(_cut(scale_by_own_bounds(inside), "leaf"))
@@ -52,7 +52,8 @@ def with_nearest_gap(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
     gap = F.sqrt(F.min(squared_distance(_PROBE, XY))).alias("gap")
     gaps = reduce(DataFrame.unionByName, meetings).groupBy(*_PROBE).agg(gap)
-    return probes.join(gaps.toDF(*XY, "gap"), list(XY), "left")
+    gaps = gaps.join(places.select(*_PROBE, "n_probes"), _PROBE).toDF(*XY, "gap", "n_probes")
+    return Grouping(XY, nullable=False).attach(probes, gaps, size="n_probes").drop("n_probes")
 
 
 def _cut(targets: DataFrame, *kept: str) -> DataFrame:

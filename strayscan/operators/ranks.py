@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayscan.operators.grouping import Grouping
+from strayscan.operators.layout import few_partitions
 from strayscan.sources.scratch import checkpoint
 
 MAX_SORTED_VALUES = 50_000
@@ -34,7 +35,7 @@ def values_at_ranks(
     The last two arguments are upper limits on the targets of one group and on `n_points`.
     """
     target = [*groups.keys, "n_points", "rank"]
-    values = rows.select(*groups.keys, F.col(value).alias("value"))
+    values = few_partitions(rows.select(*groups.keys, F.col(value).alias("value")))
     inside = "IF(value > low AND value < high, value, NULL)"
 
     def look_inside(brackets: DataFrame, digest: str) -> DataFrame:

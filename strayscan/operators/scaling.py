@@ -37,9 +37,7 @@ def bounds_in(row: Row, axes: Sequence[str]) -> Bounds:
 def find_bounds(points: DataFrame, axes: Sequence[str] = XY) -> Bounds:
     """The bounds of all points, in one pass. Without points they are 0 and 1, and scale nothing."""
     rows = axis_bounds(points, axes).collect()
-    if not rows:
-        return Bounds(tuple(axes), (0.0,) * len(axes), (1.0,) * len(axes))
-    return bounds_in(rows[0], axes)
+    return bounds_in(rows[0], axes) if rows else Bounds.unit(axes)
 
 
 def scaled_position(bounds: Bounds) -> list[Column]:

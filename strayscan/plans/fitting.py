@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from strayscan.errors import NoPointsError
 from strayscan.jobs.stored_models import refit_model
-from strayscan.model import XY, Centers, Model
+from strayscan.model import XY, Model
 from strayscan.operators import fitting
 from strayscan.operators.assignment import assign
-from strayscan.operators.layout import cached
+from strayscan.operators.layout import cached, spread
 from strayscan.operators.lloyd import UNTIL_STILL
-from strayscan.operators.scaling import find_bounds, unscale_by_own_bounds
+from strayscan.operators.scaling import unscale_by_own_bounds
 from strayscan.plans.inputs import current_model, line_points, typed_points
 from strayscan.plans.shared_sql import CENTERS, SCORED_TYPED_POINTS
 from strayscan.sources import exports
@@ -39,7 +38,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centers that MLlib's own K-means finds, as a yardstick for the other fits."""
     points = typed_points(spark, data_dir)
-    return _sized_centers(points, fitting.fit_with_mllib(points))
+    return _sized_centers(points, fitting.fit_with_mllib(spread(points.select(*XY))))
 
 
 def approx_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def approx_kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         try:
             model = fitting.fit_on_coreset(points)
         except NoPointsError:
-            model = Model(find_bounds(points), Centers.numbered(np.empty((0, len(XY)))))
+            model = Model.without_centers()
         return _sized_centers(points, model).drop("x_scaled", "y_scaled")
 
 

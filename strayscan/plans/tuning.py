@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strayscan.errors import NoPointsError
 from strayscan.functions.rule import multiplier_steps
 from strayscan.model import XY, Model
 from strayscan.operators import tuning
@@ -90,7 +91,11 @@ def _with_k(rows: DataFrame) -> DataFrame:
 def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit from 5 up to 200 clusters, to compare their cost and their outliers."""
     points = typed_points(spark, data_dir).select(*XY)
-    return _with_k(tuning.cluster_outcomes(points, _models_named_by_k(points, SWEPT_KS)))
+    try:
+        models = _models_named_by_k(points, SWEPT_KS)
+    except NoPointsError:
+        models = {"0": Model.without_centers()}
+    return _with_k(tuning.cluster_outcomes(points, models))
 
 
 def tune_without_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +114,7 @@ def tune_on_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each stored model and multiplier by its agreement with people's reviews."""
     points = typed_points(spark, data_dir).select("point_id", *XY)
     labels = tuning.latest_labels(read_table(spark, data_dir, "point_reviews"))
-    labelled = points.join(labels, "point_id").distinct()
+    labelled = distinct_points(points).join(labels, "point_id")
     models = load_models(spark, data_dir)
     return tuning.rate_against_labels(points, labelled, models, multiplier_steps(0.5))
 

@@ -9,6 +9,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 STATUS_FILE = "_STATUS"
+_WRITING, _COMPLETE = "writing\n", "complete\n"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -59,6 +60,12 @@ def replacing_output(spark: SparkSession, output_dir: str) -> Iterator[None]:
     A job replaces its outputs one after another. The mark tells readers whether they belong to
     the same run.
     """
-    write_text(spark, f"{output_dir}/{STATUS_FILE}", "writing\n")
+    write_text(spark, f"{output_dir}/{STATUS_FILE}", _WRITING)
     yield
-    write_text(spark, f"{output_dir}/{STATUS_FILE}", "complete\n")
+    write_text(spark, f"{output_dir}/{STATUS_FILE}", _COMPLETE)
+
+
+def is_unfinished(spark: SparkSession, folder: str) -> bool:
+    """Whether a job has begun to replace a folder's content and has not ended."""
+    status = f"{folder}/{STATUS_FILE}"
+    return exists(spark, status) and read_text(spark, status) != _COMPLETE

@@ -53,10 +53,10 @@ def catalog_frame(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame
     tables = []
     for name, model in models.items():
         shared = {"model_name": name, **_bounds_values(model.bounds)}
-        repeated = {column: [value] * len(model.centers) for column, value in shared.items()}
+        repeated = {key: pa.repeat(value, len(model.centers)) for key, value in shared.items()}
         tables.append(pa.table({**repeated, **_center_columns(model)}))
     catalog = pa.concat_tables(tables, promote_options="permissive")
-    return spark.createDataFrame(catalog.append_column("center_no", [range(catalog.num_rows)]))
+    return spark.createDataFrame(catalog.append_column("center_no", [np.arange(catalog.num_rows)]))
 
 
 def save_model(spark: SparkSession, model: Model, folder: str, name: str) -> None:
@@ -81,6 +81,8 @@ def load_models(
     spark: SparkSession, folder: str, names: Sequence[str] | None = None, axes: Sequence[str] = XY
 ) -> dict[str, Model]:
     """Load the named models, or all of them in order of their names, with a single job."""
+    if files.is_unfinished(spark, folder):
+        raise ModelNotFoundError(f"the models in {folder} have not been written completely")
     lows, highs, position = (suffixed(axes, suffix) for suffix in ("min", "max", "scaled"))
 
     def read(table: str, keys: str, doubles: list[str]) -> DataFrame:

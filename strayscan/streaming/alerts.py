@@ -15,7 +15,7 @@ from strayscan.operators.assignment import score
 from strayscan.operators.cleaning import distinct_points, valid_points
 from strayscan.operators.outliers import cluster_thresholds
 from strayscan.sources.snapshots import SnapshotTable
-from strayscan.streaming.sinks import StreamJob, append_to, fold_into
+from strayscan.streaming.sinks import StreamJob, append_to, fold_into, state_on_disk
 
 _EPISODES = (
     "source_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
@@ -56,7 +56,8 @@ def raise_alerts(
         .dropDuplicates(["point_id"])
         .withColumn("reason", F.expr("IF(threshold IS NULL, 'no_baseline', 'too_far')"))
     )
-    return append_to(alerts, output_dir, "alerts", interval)
+    with state_on_disk(rows.sparkSession):
+        return append_to(alerts, output_dir, "alerts", interval)
 
 
 def track_episodes(
@@ -90,7 +91,8 @@ def track_episodes(
         )
         return _join_close_episodes(episodes.unionByName(pieces.drop("window")), max_gap)
 
-    return fold_into(outliers, extend, _EPISODES, output_dir, "episodes", interval)
+    with state_on_disk(rows.sparkSession):
+        return fold_into(outliers, extend, _EPISODES, output_dir, "episodes", interval)
 
 
 def _join_close_episodes(pieces: DataFrame, max_gap: str) -> DataFrame:

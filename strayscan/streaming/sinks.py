@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,6 +16,13 @@ from strayscan.sources.snapshots import SnapshotTable
 # Makes the next version of a table from its present rows, a batch and the batch's number.
 FoldStep = Callable[[DataFrame, DataFrame, int], DataFrame]
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -41,6 +49,22 @@ class StreamJob:
         return StreamJob(self.queries + other.queries, self.read)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Make the queries started in a block keep their state in RocksDB, where it can outgrow memory.
+
+    Settings that the session already has are left alone.
+    """
+    missing = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def append_to(stream: DataFrame, output_dir: str, name: str, interval: str | None) -> StreamJob:
     """Append rows to the Parquet table `name`."""
     spark, schema, path = stream.sparkSession, stream.schema, f"{output_dir}/{name}"

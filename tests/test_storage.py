@@ -40,6 +40,22 @@ def test_a_model_needs_both_its_bounds_and_its_centers(spark, tmp_path):
             load_model(spark, folder, name)
 
 
+def test_a_half_replaced_model_is_not_loaded(spark, awkward_dir, tmp_path, monkeypatch):
+    write_table = models.write_table
+
+    def stop_before_the_centers(rows, path):
+        if "centers" in path:
+            raise InterruptedError
+        write_table(rows, path)
+
+    models.save_model(spark, load_model(spark, awkward_dir, "coarse"), str(tmp_path), "mine")
+    monkeypatch.setattr(models, "write_table", stop_before_the_centers)
+    with pytest.raises(InterruptedError):
+        models.save_model(spark, current_model(spark, awkward_dir), str(tmp_path), "mine")
+    with pytest.raises(ModelNotFoundError, match="not been written completely"):
+        load_model(spark, str(tmp_path), "mine")
+
+
 def test_oversized_models_are_refused_and_never_cut_short(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(models, "MAX_MODEL_ROWS", 10)
     assert len(load_model(spark, awkward_dir, "coarse").centers) == 5
@@ -92,7 +108,7 @@ def test_the_report_holds_the_returned_lines_under_its_title(spark, awkward_dir,
 def test_weeks_are_merged_once_and_without_the_earlier_points(spark, awkward_dir, tmp_path):
     points, model = typed_points(spark, awkward_dir), current_model(spark, awkward_dir)
     early = "date(arrived_at) < '2024-03-11'"
-    WeeklyThresholds(spark, str(tmp_path), model).catch_up(points.where(early))
+    WeeklyThresholds(spark, str(tmp_path), model).catch_up(points, today=date(2024, 3, 17))
     restarted = WeeklyThresholds(spark, str(tmp_path), model)
     assert restarted.last_week() == date(2024, 3, 4)
     for batch in (points.where(early), points.where(f"NOT {early}"), points):
