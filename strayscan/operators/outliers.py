@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayscan.functions import rule
-from strayscan.functions.numeric import Term
+from strayscan.functions.numeric import Term, sql
 from strayscan.functions.rule import DEFAULT_MULTIPLIER
 from strayscan.operators.grouping import Grouping
 
@@ -61,6 +61,21 @@ def drop_outliers(flagged: DataFrame) -> DataFrame:
     return flagged.where("NOT is_outlier")
 
 
+def with_main_axis(scored: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Add the position of the `axis` on which a point is farthest from its center.
+
+    With it come the signed `offset` along it and that axis's `share` of the squared distance.
+    """
+    gaps = [f"({sql(axis)} - {sql(f'{axis}_center')})" for axis in axes]
+    entries = [
+        f"struct(-abs({gap}) AS nearness, {position} AS axis, {gap} AS offset)"
+        for position, gap in enumerate(gaps)
+    ]
+    main = scored.selectExpr("*", f"array_min(array({', '.join(entries)})) AS _main")
+    share = "pow(try_divide(_main.offset, distance), 2) AS share"
+    return main.selectExpr("*", "_main.axis", "_main.offset", share).drop("_main")
+
+
 def rank_outliers(flagged: DataFrame, point_id: str, limit: int) -> DataFrame:
     """The outliers with the highest z-scores, each id once, with their `place` from 1."""
     order = [F.desc("z_score"), point_id]

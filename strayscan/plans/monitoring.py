@@ -9,6 +9,8 @@ from strayscan.jobs.corrections import ScoredPointTable
 from strayscan.jobs.weekly_thresholds import WeeklyThresholds
 from strayscan.operators import monitoring
 from strayscan.operators.assignment import score
+from strayscan.operators.regions import new_dense_regions
+from strayscan.operators.scaling import find_bounds
 from strayscan.plans.inputs import current_model, typed_points
 from strayscan.plans.shared_sql import FLAGGED, SCORED_TYPED_POINTS, THRESHOLD_COLUMNS, scored_under
 from strayscan.sources.scratch import scratch_folder
@@ -46,6 +48,14 @@ FROM dates CROSS JOIN usual LEFT JOIN daily USING (observed_date, cluster_id) GR
 """
 
 
+def emerging_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New dense groups among the last week's points, which call for a refit, not for alerts."""
+    # A sender's clock may be missing or ahead, but nothing is measured after it has arrived.
+    points = typed_points(spark, data_dir).withColumn("time", F.least("observed_at", "arrived_at"))
+    week_ago = points.selectExpr("max(time) - INTERVAL 7 DAYS").scalar()
+    return new_dense_regions(points, find_bounds(points), F.col("time") > week_ago)
+
+
 def rolling_baseline_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each day by the seven before it, so that new trouble cannot raise its own threshold."""
     scored = score(_dated_points(spark, data_dir), current_model(spark, data_dir))

@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,7 @@ from strayscan.operators.grouping import Grouping
 from strayscan.operators.medoids import cluster_medoids
 from strayscan.plans import geometry
 from strayscan.plans.detection import actual_clusters_job
+from strayscan.plans.monitoring import emerging_regions
 from tests.support import plain, tables
 from tests.support.compare import assert_follows_the_method, rows_of
 
@@ -140,6 +143,21 @@ def test_dense_regions_equal_a_flood_fill(spark, request, folder):
     assert [row[1:] for row in result] == [(128 * x + y, groups.get((x, y))) for x, y in cells]
 
 
+def test_only_a_new_dense_group_emerges(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    newcomer = tables.disc_points(rng, 300, [(500, 110)], radii=(60, 6))
+    days = {0: tables.cloud(rng, 20_000), 9: tables.cloud(rng, 5000), 10: newcomer}
+    dated = [(day, *point) for day, points in days.items() for point in points.tolist()]
+    rows = [
+        (at, 1, None, tables.START + timedelta(days=day), x, y)
+        for at, (day, x, y) in enumerate([*dated, (99, None, 1.0)])
+    ]
+    data_dir = tables.write_folder(tmp_path, {"typed_points": rows})
+    (found,) = emerging_regions(spark, data_dir).collect()
+    assert found.n_points == pytest.approx(300, abs=15)
+    assert found[2:] == pytest.approx((440, 560, 104, 116), rel=0.05)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -147,6 +165,7 @@ def test_dense_regions_equal_a_flood_fill(spark, request, folder):
         geometry.approx_cluster_medoids,
         geometry.merge_subclusters,
         geometry.dense_region_clusters,
+        emerging_regions,
     ],
 )
 def test_no_points_give_no_rows(spark, pointless_dir, query):

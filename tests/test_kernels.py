@@ -1,11 +1,13 @@
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from strayscan.kernels.batches import whole_runs
 from strayscan.kernels.hull import convex_hull
 from strayscan.kernels.kmeans import Totals, block_totals, fit_block
 from strayscan.kernels.linking import cells_within, components, single_linkage
@@ -88,6 +90,16 @@ def test_single_linkage_joins_the_closest_pairs_in_order(centers, n_groups):
     assert single_linkage(centers, n_groups).tolist() == list(expected.values())
 
 
+@examples
+@given(lattice, st.integers(1, 9))
+def test_runs_of_equal_keys_are_never_cut_by_batches(keys, batch_size):
+    rows = [{"a": a or None, "b": b % 2} for a, b in sorted(keys, key=lambda k: (k[0], k[1] % 2))]
+    schema = pa.schema({"a": pa.int64(), "b": pa.int64()})
+    batches = pa.Table.from_pylist(rows, schema).to_batches(batch_size)
+    found = [table[run].to_pylist() for table, runs in whole_runs(batches, "ab") for run in runs]
+    assert found == [list(run) for _, run in groupby(rows)]
+
+
 def test_components_follow_a_long_shuffled_chain():
     chain = np.random.default_rng(2).permutation(5000) + 1
     assert components(5001, chain[:-1], chain[1:]).tolist() == [0] + [1] * 5000
