@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -38,10 +38,10 @@ def few_partitions(rows: DataFrame) -> DataFrame:
     return rows.coalesce(MAX_PARTIAL_RESULTS)
 
 
-def in_sorted_groups(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring the rows of each group, which must be of bounded size, next to each other.
+def in_sorted_groups(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Bring the rows of each group, which must be of bounded size, together and in `order`.
 
     This is for work that is slow per byte, so partitions are not coalesced for being small.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
+    return rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys, *order)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from strayscan.model import Model
 from strayscan.operators.assignment import clusters_of_each, score_under_each
-from strayscan.operators.layout import cached
 from strayscan.operators.outliers import cluster_statistics, flag_outliers
 from strayscan.sources.scratch import checkpoint
 
@@ -54,10 +53,10 @@ def learn_probability(examples: DataFrame, features: Sequence[str]) -> Column:
     """
     regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, tol=1e-3)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    with cached(vectors.selectExpr("features", "double(label) AS label")) as training:
-        if training.select("label").distinct().count() < 2:
-            return F.lit(0.5)
-        fitted = regression.fit(training)
+    training = checkpoint(vectors.selectExpr("features", "double(label) AS label"))
+    if training.select("label").distinct().count() < 2:
+        return F.lit(0.5)
+    fitted = regression.fit(training)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, fitted.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(fitted.intercept))))
 

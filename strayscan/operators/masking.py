@@ -81,6 +81,7 @@ def clip_repeatedly(
     remains of a cluster is simply its points up to the last threshold, so no points are rewritten
     between passes, and a cluster that has lost nothing is not looked at again.
     """
+    # A cluster loses points exactly if its farthest one is an outlier.
     summary = [
         F.expr("count(*) AS n_points"),
         F.expr("max(distance) AS distance"),

@@ -69,7 +69,7 @@ def assess_data_sets(points: DataFrame, key: str) -> DataFrame:
 
     schema = StructType([raster.schema[key], raster.schema["n_points"]])
     schema.add("n_clusters", "integer").add("density_ratio", "double").add("n_clustered", "long")
-    inspected = in_sorted_groups(raster, key).mapInArrow(inspect, schema)
+    inspected = in_sorted_groups(raster, [key]).mapInArrow(inspect, schema)
     too_small = frames.where(f"n_points < {MIN_POINTS}").select(key, "n_points")
     verdict = f"""
         CASE WHEN n_clusters IS NULL THEN 'too_few_points'

@@ -15,7 +15,7 @@ from strayscan.operators.scaling import unscale_by_own_bounds
 from strayscan.plans.inputs import current_model, line_points, typed_points
 from strayscan.plans.shared_sql import CENTERS, SCORED_TYPED_POINTS
 from strayscan.sources import exports
-from strayscan.sources.models import centers_frame, save_model
+from strayscan.sources.models import centers_frame, load_model, save_model
 from strayscan.sources.scratch import scratch_folder
 from strayscan.sources.tables import read_table
 
@@ -28,11 +28,11 @@ def _sized_centers(points: DataFrame, model: Model) -> DataFrame:
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the over-clustering model until its centers rest, and store it as `fitted`."""
-    points = typed_points(spark, data_dir)
-    model = fitting.fit_model(points, schedule=UNTIL_STILL)
-    save_model(spark, model, f"{output_dir or scratch_folder(spark)}/model", "fitted")
-    return _sized_centers(points, model)
+    """Fit the over-clustering model until it rests, store it as `fitted` and give it as stored."""
+    points, folder = typed_points(spark, data_dir), f"{output_dir or scratch_folder(spark)}/model"
+    save_model(spark, fitting.fit_model(points, schedule=UNTIL_STILL), folder, "fitted")
+    stored = _sized_centers(points, load_model(spark, folder, "fitted"))
+    return stored.withColumn("cluster_id", stored.cluster_id.cast("int"))
 
 
 def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:

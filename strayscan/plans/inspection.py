@@ -10,7 +10,6 @@ from strayscan.operators import outliers, sampling, shapes
 from strayscan.operators.assignment import assign, clusters_of, score
 from strayscan.operators.cleaning import distinct_points
 from strayscan.operators.comparison import vote_on_outliers
-from strayscan.operators.layout import cached
 from strayscan.operators.neighbors import with_nearest_gap
 from strayscan.plans.inputs import FINE_MODELS, current_model, scored_typed_points, typed_points
 from strayscan.plans.shared_sql import (
@@ -21,7 +20,7 @@ from strayscan.plans.shared_sql import (
     scored_under,
 )
 from strayscan.sources.models import load_model, load_models
-from strayscan.sources.scratch import materialize
+from strayscan.sources.scratch import checkpoint, materialize
 from strayscan.sources.tables import read_table
 
 TOP_OUTLIERS = 100
@@ -122,8 +121,8 @@ def peer_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each point by its mean distance to 100 random points of its cluster."""
     model = current_model(spark, data_dir)
     points = distinct_points(read_table(spark, data_dir, "typed_points"))
-    with cached(assign(points, model).select("point_id", "cluster_id", *XY)) as assigned:
-        scored = materialize(sampling.score_against_peers(assigned, model, "point_id").drop(*XY))
+    assigned = materialize(assign(points, model).select("point_id", "cluster_id", *XY))
+    scored = materialize(sampling.score_against_peers(assigned, model, "point_id").drop(*XY))
     return outliers.flag_outliers(scored, clusters_of(model)).selectExpr(
         "point_id", "cluster_id", "is_peer", "distance AS peer_distance", "is_outlier"
     )
@@ -134,6 +133,7 @@ def plot_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     model = current_model(spark, data_dir)
     points = distinct_points(read_table(spark, data_dir, "typed_points"))
     columns, clusters = ("point_id", "cluster_id", *XY), clusters_of(model)
-    with cached(score(points, model).select(*columns, "distance")) as scored:
-        flagged = outliers.flag_outliers(scored, clusters).select(*columns, "is_outlier")
-        return sampling.thin_for_plotting(materialize(flagged), clusters, "point_id")
+    scored = materialize(score(points, model).select(*columns, "distance"))
+    statistics = checkpoint(outliers.cluster_statistics(scored, clusters.keys))
+    flagged = outliers.flag_outliers(scored, clusters, statistics=statistics)
+    return sampling.thin_for_plotting(flagged.select(*columns, "is_outlier"), clusters, "point_id")

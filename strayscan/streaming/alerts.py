@@ -6,6 +6,8 @@ state holds the ids of the few flagged points only.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from strayscan.model import Model
 from strayscan.operators.assignment import score
 from strayscan.operators.cleaning import distinct_points, valid_points
 from strayscan.operators.outliers import cluster_thresholds
-from strayscan.sources.snapshots import SnapshotTable
-from strayscan.streaming.sinks import StreamJob, append_to, fold_into, state_on_disk
+from strayscan.sources.scratch import checkpoint
+from strayscan.sources.snapshots import DatedSnapshotTable, SnapshotTable
+from strayscan.streaming.sinks import StreamJob, append_to, commit_each_batch, state_on_disk
 
 _EPISODES = (
     "source_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
@@ -73,6 +76,7 @@ def track_episodes(
 
     An episode never closes, so a late outlier can still extend one or join two. Outliers are
     first combined per slot of that length, which leaves even the noisiest source few rows to sort.
+    A batch rewrites only the episodes that end late enough for it to reach them.
     """
     timed = rows.where("source_id IS NOT NULL AND observed_at IS NOT NULL")
     outliers = (
@@ -81,18 +85,23 @@ def track_episodes(
         .select("point_id", "source_id", "observed_at", "distance")
         .dropDuplicates(["point_id"])
     )
+    table = DatedSnapshotTable(rows.sparkSession, f"{output_dir}/episodes", _EPISODES, "last_at")
 
-    def extend(episodes: DataFrame, batch: DataFrame, _number: int) -> DataFrame:
-        pieces = batch.groupBy("source_id", F.window("observed_at", max_gap)).agg(
+    def extend(batch: DataFrame, number: int) -> None:
+        slots = batch.groupBy("source_id", F.window("observed_at", max_gap)).agg(
             F.expr("min(observed_at) AS first_at"),
             F.expr("max(observed_at) AS last_at"),
             F.expr("count(*) AS n_outliers"),
             F.expr("max(distance) AS max_distance"),
         )
-        return _join_close_episodes(episodes.unionByName(pieces.drop("window")), max_gap)
+        pieces = checkpoint(slots.drop("window"))
+        ((reached,),) = pieces.selectExpr(f"date(min(first_at) - INTERVAL {max_gap})").collect()
+        since = reached or date.max
+        episodes = _join_close_episodes(table.read(since).unionByName(pieces), max_gap)
+        table.commit(checkpoint(episodes), number, since)
 
     with state_on_disk(rows.sparkSession):
-        return fold_into(outliers, extend, _EPISODES, output_dir, "episodes", interval)
+        return commit_each_batch(outliers, table, extend, output_dir, "episodes", interval)
 
 
 def _join_close_episodes(pieces: DataFrame, max_gap: str) -> DataFrame:

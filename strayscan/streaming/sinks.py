@@ -1,4 +1,4 @@
-"""The three exactly-once sinks that the streaming jobs are built from."""
+"""The exactly-once sinks that the streaming jobs are built from."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from strayscan.sources.snapshots import SnapshotTable
+from strayscan.sources.snapshots import DatedSnapshotTable, SnapshotTable
 
 # Makes the next version of a table from its present rows, a batch and the batch's number.
 FoldStep = Callable[[DataFrame, DataFrame, int], DataFrame]
@@ -34,8 +34,9 @@ class StreamJob:
     def wait(self) -> DataFrame:
         """Wait until all queries have ended and return the result. One failure stops them all."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            running = self.queries
+            while running:
+                running = tuple(query for query in running if not query.awaitTermination(1))
         finally:
             self.stop()
         return self.read()
@@ -73,34 +74,48 @@ def append_to(stream: DataFrame, output_dir: str, name: str, interval: str | Non
     return StreamJob((query,), lambda: spark.read.schema(schema).parquet(path))
 
 
-def fold_into(
+def commit_each_batch(
     stream: DataFrame,
-    step: FoldStep,
-    schema: StructType | str,
+    table: SnapshotTable | DatedSnapshotTable,
+    commit: Callable[[DataFrame, int], None],
     output_dir: str,
     name: str,
     interval: str | None,
 ) -> StreamJob:
-    """Publish a new version of the snapshot table `name` after every batch.
+    """Have `commit` turn each batch into the version of `table` that bears the batch's number.
 
-    The version is the batch's number, so a batch that is replayed after a restart counts once.
+    So a batch that is replayed after a restart is recognized, and counts once.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        table = SnapshotTable(batch.sparkSession, f"{output_dir}/{name}", schema)
-        if number > table.version():
-            table.commit(step(table.read(), batch, number), number)
-        elif number == table.version():
+        version = table.version()
+        if number > version:
+            commit(batch, number)
+        elif number == version:
             # The stream's own state is saved only when a batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
             raise RuntimeError(f"{output_dir}/{name} is ahead of its stream's checkpoint")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
-    query = _start(writer, output_dir, name, interval)
-    return StreamJob(
-        (query,), SnapshotTable(stream.sparkSession, f"{output_dir}/{name}", schema).read
-    )
+    return StreamJob((_start(writer, output_dir, name, interval),), table.read)
+
+
+def fold_into(
+    stream: DataFrame,
+    step: FoldStep,
+    schema: StructType | str,
+    output_dir: str,
+    name: str,
+    interval: str | None,
+) -> StreamJob:
+    """Replace the snapshot table `name` after every batch with what `step` makes of the two."""
+    table = SnapshotTable(stream.sparkSession, f"{output_dir}/{name}", schema)
+
+    def commit(batch: DataFrame, number: int) -> None:
+        table.commit(step(table.read(), batch, number), number)
+
+    return commit_each_batch(stream, table, commit, output_dir, name, interval)
 
 
 def upsert_into(

@@ -95,6 +95,23 @@ def test_totals_of_many_partitions_are_merged_on_the_cluster(spark, awkward_dir,
     assert (merged.counts == fetched.counts).all() and (merged.sums == fetched.sums).all()
 
 
+def test_a_fit_survives_losing_everything_that_it_has_cached(spark, awkward_dir, monkeypatch):
+    points, advance = typed_points(spark, awkward_dir), lloyd.advance
+    schedule, model = lloyd.Schedule(max_iterations=3), current_model(spark, awkward_dir)
+    losses = []
+
+    def lose_cached_partitions(*arguments):
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            losses.append(rdd.unpersist(True))
+        return advance(*arguments)
+
+    with lloyd.PointBlocks(points, model.bounds) as blocks:
+        (undisturbed,) = lloyd.refine(blocks, [model.centers], schedule)
+        monkeypatch.setattr(lloyd, "advance", lose_cached_partitions)
+        (disturbed,) = lloyd.refine(blocks, [model.centers], schedule)
+    assert losses and (disturbed.centers.positions == undisturbed.centers.positions).all()
+
+
 def test_flagging_shuffles_only_statistics_and_prunes_its_scans(spark, awkward_dir, capsys):
     found = select_outliers(flag_outliers(*scored_typed_points(spark, awkward_dir)))
     plan = _plan(found.select("x", "y"), capsys)

@@ -11,12 +11,16 @@ from strayscan.plans import monitoring
 from strayscan.plans.delivered import outlier_report
 from strayscan.plans.inputs import current_model, typed_points
 from strayscan.sources import exports, files, models, scratch
-from strayscan.sources.snapshots import SnapshotTable
+from strayscan.sources.snapshots import DatedSnapshotTable, SnapshotTable
 from strayscan.sources.tables import read_table
 from tests.support import tables
 from tests.support.compare import assert_matches_sql, rows_of
 
 
+def _stop(*_):
+    raise InterruptedError
+
+
 def test_a_snapshot_survives_a_failed_commit_and_uses_bounded_space(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), "id bigint")
     assert (table.version(), table.read().collect()) == (-1, [])
@@ -30,6 +34,24 @@ def test_a_snapshot_survives_a_failed_commit_and_uses_bounded_space(spark, tmp_p
     assert len(list(tmp_path.iterdir())) == 3
 
 
+def test_a_dated_snapshot_replaces_its_latest_dates_together(spark, tmp_path, monkeypatch):
+    def rows(*days):
+        return spark.createDataFrame([(date(2024, 3, day),) for day in days], "at date")
+
+    table = DatedSnapshotTable(spark, str(tmp_path), "at date", "at")
+    table.commit(rows(1, 2, 3), 0, since=date.min)
+    untouched = set(tmp_path.glob("rows/day=2024-03-01/*/*"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_text", _stop)
+        table.commit(rows(3, 3, 4), 1, since=date(2024, 3, 2))
+    assert rows_of(table.read(), "*") == rows_of(rows(1, 2, 3), "*")
+
+    table.commit(rows(3, 3, 4), 1, since=date(2024, 3, 2))
+    table.commit(rows(), 2, since=date.max)
+    assert rows_of(table.read(), "*") == rows_of(rows(1, 3, 3, 4), "*")
+    assert set(tmp_path.glob("rows/day=2024-03-01/*/*")) == untouched
+
+
 def test_a_model_needs_both_its_bounds_and_its_centers(spark, tmp_path):
     with pytest.raises(ModelNotFoundError, match="holds no model_bounds"):
         load_model(spark, str(tmp_path), "any")
@@ -119,15 +141,12 @@ def test_weeks_are_merged_once_and_without_the_earlier_points(spark, awkward_dir
 def test_fixes_may_come_twice_out_of_order_and_after_a_stop(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
-    def stop(*_):
-        raise InterruptedError
-
     fixes = read_table(spark, awkward_dir, "point_fixes")
     table = ScoredPointTable(spark, str(tmp_path), current_model(spark, awkward_dir))
     table.load(read_table(spark, awkward_dir, "typed_points"))
     before = rows_of(table.read(), "*")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "write_text", stop)
+        patch.setattr(files, "write_text", _stop)
         table.apply(fixes)
     assert rows_of(table.read(), "*") == before
 
