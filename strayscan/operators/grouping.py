@@ -21,12 +21,6 @@ ROWS_PER_SALT = 500_000
 MAX_SALTED_GROUPS = 500_000
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcasting, unless a count shows that it is too large for that."""
-    is_small = table.count() * len(table.columns) <= MAX_BROADCAST_VALUES
-    return F.broadcast(table) if is_small else table
-
-
 @dataclass(frozen=True)
 class Grouping:
     """The columns that name a group, and a proven limit on the number of groups if there is one.
@@ -43,6 +37,12 @@ class Grouping:
         """The same groups, limited to as many as a stored `summary` of them has rows."""
         return replace(self, max_groups=summary.count())
 
+    def can_broadcast(self, summary: DataFrame, per_group: int = 1) -> bool:
+        """Whether the limit on the groups proves that a summary of them is small."""
+        if self.max_groups is None:
+            return False
+        return self.max_groups * per_group * len(summary.columns) <= MAX_BROADCAST_VALUES
+
     def attach(
         self, rows: DataFrame, summary: DataFrame, *, size: str = "n_points", per_group: int = 1
     ) -> DataFrame:
@@ -52,20 +52,36 @@ class Grouping:
         they are. Otherwise both sides are shuffled, and the groups that are large according to
         the summary's `size` column are salted.
         """
-        max_rows = MAX_BROADCAST_VALUES // len(summary.columns)
-        if self.max_groups is None or self.max_groups * per_group > max_rows:
+        aligned, rows, summary = self._align(rows, summary, size, per_group)
+        return aligned._join(rows, summary)
+
+    def exclude(
+        self, rows: DataFrame, summary: DataFrame, condition: str, *, per_group: int = 1
+    ) -> DataFrame:
+        """Drop the rows that meet `condition` with any of their group's entries, joined alike."""
+        aligned, rows, summary = self._align(rows, summary, "n_points", per_group)
+        return aligned._join(rows, summary, "left_anti", condition)
+
+    def _align(
+        self, rows: DataFrame, summary: DataFrame, size: str, per_group: int
+    ) -> tuple[Grouping, DataFrame, DataFrame]:
+        """The keys and the two sides for a join in which no task gets a whole large group."""
+        if not self.can_broadcast(summary, per_group):
             summary = checkpoint(summary)
-            if summary.count() * per_group > max_rows:
-                return self._salted_join(rows, summary, size)
-        return self._join(rows, F.broadcast(summary))
+            if not self.counted_in(summary).can_broadcast(summary, per_group):
+                return replace(self, keys=(*self.keys, "_salt")), *self._salt(rows, summary, size)
+        return self, rows, F.broadcast(summary)
 
-    def _join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    def _join(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", condition: str = "true"
+    ) -> DataFrame:
         equals = " <=> " if self.nullable else " = "
         twins = {key: f"_key_{index}" for index, key in enumerate(self.keys)}
-        same_group = F.expr(" AND ".join(sql(key) + equals + twin for key, twin in twins.items()))
-        return rows.join(table.withColumnsRenamed(twins), same_group, how).drop(*twins.values())
+        same_group = " AND ".join(sql(key) + equals + twin for key, twin in twins.items())
+        match = F.expr(f"{same_group} AND ({condition})")
+        return rows.join(table.withColumnsRenamed(twins), match, how).drop(*twins.values())
 
-    def _salted_join(self, rows: DataFrame, summary: DataFrame, size: str) -> DataFrame:
+    def _salt(self, rows: DataFrame, summary: DataFrame, size: str) -> tuple[DataFrame, DataFrame]:
         large = F.broadcast(
             summary.where(F.col(size) > ROWS_PER_SALT)
             .groupBy(*self.keys)
@@ -79,4 +95,4 @@ class Grouping:
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         salted = self._join(rows, large, "left").withColumn("_salt", salt).drop("_salts")
         copies = self._join(summary, large, "left").withColumn("_salt", every_salt).drop("_salts")
-        return replace(self, keys=(*self.keys, "_salt"))._join(salted, copies).drop("_salt")
+        return salted, copies

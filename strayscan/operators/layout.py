@@ -7,8 +7,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from strayscan.functions.numeric import sql
-
 # The most partial results that one task is asked to merge.
 MAX_PARTIAL_RESULTS = 10_000
 
@@ -30,7 +28,7 @@ def spread(scan: DataFrame) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
-    return scan.repartition(cores, *map(sql, scan.columns))
+    return scan.repartition(cores)
 
 
 def few_partitions(rows: DataFrame) -> DataFrame:

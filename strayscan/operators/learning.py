@@ -9,9 +9,16 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strayscan.model import Model
-from strayscan.operators.assignment import clusters_of_each, score_under_each
-from strayscan.operators.outliers import cluster_statistics, flag_outliers
+from strayscan.functions.numeric import sql
+from strayscan.functions.rule import z_score
+from strayscan.model import Model, shared_axes, suffixed
+from strayscan.operators.assignment import (
+    cluster_under,
+    clusters_of,
+    score_under_each,
+    with_distance,
+)
+from strayscan.operators.outliers import cluster_statistics
 from strayscan.sources.scratch import checkpoint
 
 # What is known about a point under each model. The logarithms keep wild points from dominating.
@@ -28,22 +35,24 @@ class PlacementFeatures:
     """Describes points by their place in each model's clusters, relative to a population."""
 
     def __init__(self, population: DataFrame, models: Mapping[str, Model]):
-        self._models, self._clusters = models, clusters_of_each(models)
+        cluster = ["model_name", "cluster_id", *suffixed(shared_axes(models), "center")]
         scored = score_under_each(population, models)
-        self._statistics = checkpoint(cluster_statistics(scored, self._clusters.keys))
-        self._features = {
-            f"{name}_{index}": F.max(F.when(F.col("model_name") == model, F.expr(formula)))
-            for index, model in enumerate(models)
-            for name, formula in PREDICTORS.items()
-        }
-        self.names = list(self._features)
+        self._models, self._statistics = models, checkpoint(cluster_statistics(scored, cluster))
+        self.names = [f"{name}_{index}" for index in range(len(models)) for name in PREDICTORS]
 
     def describe(self, points: DataFrame) -> DataFrame:
-        """Add the features to distinct rows. They depend on nothing but the coordinates."""
-        scored = score_under_each(points, self._models)
-        placed = flag_outliers(scored, self._clusters, statistics=self._statistics)
-        features = [feature.alias(name) for name, feature in self._features.items()]
-        return placed.groupBy(*points.columns).agg(*features)
+        """Add the features, which depend on nothing but the coordinates, without a shuffle."""
+        models = list(enumerate(self._models.items()))
+        ids = {f"cluster_{index}": cluster_under(model) for index, (_, model) in models}
+        described = points.withColumns(ids)
+        for index, (model_name, model) in models:
+            own = self._statistics.where(F.col("model_name") == model_name)
+            assigned = described.withColumnRenamed(f"cluster_{index}", "cluster_id")
+            placed = with_distance(clusters_of(model).attach(assigned, own), model.axes)
+            features = [f"{formula} AS {name}_{index}" for name, formula in PREDICTORS.items()]
+            kept = [sql(name) for name in assigned.columns if name != "cluster_id"]
+            described = placed.withColumn("z_score", z_score()).selectExpr(*kept, *features)
+        return described
 
 
 def learn_probability(examples: DataFrame, features: Sequence[str]) -> Column:
@@ -64,7 +73,7 @@ def learn_probability(examples: DataFrame, features: Sequence[str]) -> Column:
 def with_learned_score(
     points: DataFrame, examples: DataFrame, models: Mapping[str, Model]
 ) -> DataFrame:
-    """Add an `outlier_score` from 0 to 1 to distinct points, learned from labelled `examples`."""
+    """Add an `outlier_score` from 0 to 1 to valid points, learned from labelled `examples`."""
     features = PlacementFeatures(points, models)
     probability = learn_probability(features.describe(examples), features.names)
     return features.describe(points).select(*points.columns, probability.alias("outlier_score"))

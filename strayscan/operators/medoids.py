@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayscan.functions.numeric import euclidean, sql
@@ -86,13 +86,10 @@ def _not_ruled_out(
     points: DataFrame, tried: DataFrame, clusters: Grouping, tolerance: float, n_passes: int
 ) -> DataFrame:
     """The untried points that may still beat the best try by more than the tolerance."""
-    plane = ["pick_x", "pick_y", "mean_distance", "slope_x", "slope_y"]
-    planes = tried.groupBy(*clusters.keys, "n_points").agg(
-        F.expr(f"min(mean_distance) / {sql(1 + tolerance)} AS to_beat"),
-        F.collect_list(F.struct(*plane)).alias("planes"),
-    )
-    with_planes = clusters.attach(points, planes, per_group=n_passes * TRIES_PER_PASS)
-    return with_planes.where("""
-        forall(planes, p -> (x != p.pick_x OR y != p.pick_y)
-            AND p.mean_distance + p.slope_x * (x - p.pick_x) + p.slope_y * (y - p.pick_y) < to_beat)
-    """).select(*points.columns)
+    best = F.min("mean_distance").over(Window.partitionBy(*clusters.keys))
+    planes = tried.withColumn("to_beat", best / (1 + tolerance))
+    ruled_out = """
+        mean_distance + slope_x * (x - pick_x) + slope_y * (y - pick_y) >= to_beat
+        OR (x = pick_x AND y = pick_y)
+    """
+    return clusters.exclude(points, planes, ruled_out, per_group=n_passes * TRIES_PER_PASS)

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayscan.functions.numeric import squared_distance
 from strayscan.model import XY
-from strayscan.operators.grouping import Grouping, broadcast_if_small
+from strayscan.operators.grouping import Grouping
+from strayscan.operators.layout import in_sorted_groups
 from strayscan.operators.regions import grid_cell
 from strayscan.operators.scaling import axis_bounds, find_bounds, scale, scale_by_own_bounds
 from strayscan.sources.scratch import checkpoint, materialize
@@ -23,8 +24,8 @@ from strayscan.sources.scratch import checkpoint, materialize
 CUTS_PER_AXIS = 16
 MAX_LEAF_POINTS = 512
 
-_PROBE = ["probe_x", "probe_y"]
-_CELLS = Grouping(("cell",), nullable=False)
+_POSITION = ["probe_x", "probe_y"]
+_PROBE = ["probe", *_POSITION, "n_copies"]
 
 
 def with_nearest_gap(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -33,27 +34,30 @@ def with_nearest_gap(probes: DataFrame, targets: DataFrame) -> DataFrame:
     Both sides have the columns `x` and `y`, and are read more than once.
     """
     targets = _cut(scale(targets.selectExpr(*XY, "0L AS cell"), find_bounds(targets)))
-    places = probes.groupBy(*XY).count().toDF(*_PROBE, "n_probes")
-    trails = places = checkpoint(places.selectExpr("*", "0L AS cell", "double('inf') AS reach"))
+    places = probes.groupBy(*XY).count().select(F.monotonically_increasing_id(), "*").toDF(*_PROBE)
+    trails = checkpoint(places.selectExpr("*", "0L AS cell", "double('inf') AS reach"))
 
     is_leaf = F.expr(f"n_points <= {MAX_LEAF_POINTS} OR (x_min = x_max AND y_min = y_max)")
     meetings = []
     while True:
         boxes = checkpoint(axis_bounds(targets, by=["parent", "cell"]).withColumn("leaf", is_leaf))
-        trails = checkpoint(_descend(trails, broadcast_if_small(boxes)))
+        cells = Grouping(("cell",), nullable=False).counted_in(boxes)
+        parts = F.broadcast(boxes) if cells.can_broadcast(boxes) else boxes
+        trails = checkpoint(_descend(trails, parts))
         followed = boxes.drop("parent").join(trails.select("cell").distinct(), "cell")
-        inside = _CELLS.attach(targets.select(*XY, "cell"), followed)
+        inside = cells.attach(targets.select(*XY, "cell"), followed)
         targets = materialize(_cut(scale_by_own_bounds(inside), "leaf"))
         in_leaves = targets.where("leaf").selectExpr("parent AS cell", *XY).distinct()
-        meetings.append(trails.where("leaf").join(in_leaves, "cell"))
+        met = trails.where("leaf").join(in_leaves, "cell")
+        meetings.append(met.where(squared_distance(_POSITION, XY) <= F.col("reach")))
         trails, targets = trails.where("NOT leaf"), targets.where("NOT leaf")
         if trails.isEmpty():
             break
 
-    gap = F.sqrt(F.min(squared_distance(_PROBE, XY))).alias("gap")
+    gap = F.sqrt(F.min(squared_distance(_POSITION, XY))).alias("gap")
     gaps = reduce(DataFrame.unionByName, meetings).groupBy(*_PROBE).agg(gap)
-    gaps = gaps.join(places.select(*_PROBE, "n_probes"), _PROBE).toDF(*XY, "gap", "n_probes")
-    return Grouping(XY, nullable=False).attach(probes, gaps, size="n_probes").drop("n_probes")
+    gaps = gaps.drop("probe").toDF(*XY, "n_copies", "gap")
+    return Grouping(XY, nullable=False).attach(probes, gaps, size="n_copies").drop("n_copies")
 
 
 def _cut(targets: DataFrame, *kept: str) -> DataFrame:
@@ -78,17 +82,18 @@ def _descend(trails: DataFrame, boxes: DataFrame) -> DataFrame:
         gap = f"greatest({axis}_min - probe_{axis}, probe_{axis} - {axis}_max, 0)"
         return f"{gap} * {gap}"
 
-    certain = F.expr(f"""least(
+    at_most = f"""least(
         reach,
         {squared_to_sides("least", "x")} + {squared_to_sides("greatest", "y")},
         {squared_to_sides("greatest", "x")} + {squared_to_sides("least", "y")})
-    """)
-    trails = trails.selectExpr(*_PROBE, "cell AS parent", "reach")
-    reaches = trails.join(boxes, "parent").groupBy(*_PROBE).agg(F.min(certain).alias("reach"))
+    """
+    at_least = f"{squared_outside('x')} + {squared_outside('y')}"
     return (
-        trails.drop("reach")
-        .join(reaches, _PROBE)
+        in_sorted_groups(trails.selectExpr(*_PROBE, "cell AS parent", "reach"), ["probe"])
         .join(boxes, "parent")
-        .where(f"{squared_outside('x')} + {squared_outside('y')} <= reach")
-        .select(*_PROBE, "cell", "reach", "leaf")
+        .where(f"{at_least} <= reach")
+        .selectExpr(*_PROBE, "cell", "leaf", f"{at_least} AS at_least", f"{at_most} AS at_most")
+        .withColumn("reach", F.min("at_most").over(Window.partitionBy("probe")))
+        .where("at_least <= reach")
+        .drop("at_least", "at_most")
     )

@@ -19,6 +19,11 @@ from strayscan.sources.scratch import checkpoint
 MAX_SORTED_VALUES = 50_000
 _STEPS = 1000
 _SKETCH_ACCURACY = 4 * _STEPS
+# Exact counts confirm every bracket, so no result rests on the sketch having kept its error bound.
+_PLACE_INSIDE = """
+    IF(rank > n_below AND rank <= n_up_to_high, rank - n_before,
+       raise_error('a rank lies outside its bracket; did the input change between scans?'))
+"""
 
 
 def values_at_ranks(
@@ -48,13 +53,14 @@ def values_at_ranks(
             .groupBy(*bracket)
             .agg(
                 F.expr("first(ranks) AS ranks"),
+                F.expr("count(*) AS n_up_to_high"),
                 F.expr("count_if(value < low) AS n_below"),
                 F.expr("count_if(value <= low) AS n_before"),
                 F.expr(f"count({inside}) AS n_inside"),
                 F.expr(f"{digest} AS digest"),
             )
             .withColumn("rank", F.explode("ranks"))
-            .withColumn("place", F.expr("rank - n_before"))
+            .withColumn("place", F.expr(_PLACE_INSIDE))
         )
 
     brackets = targets.selectExpr(*target, "double('-inf') AS low", "double('inf') AS high")

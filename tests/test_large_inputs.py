@@ -39,6 +39,7 @@ def test_a_hot_group_of_identical_rows_is_spread_over_tasks(spark):
     result = joined.toPandas()
     assert result.n_points.value_counts().to_dict() == {30_000: 30_000, 1: 10_000}
     assert result.task.value_counts().max() < 12_000
+    assert Grouping(("lot",)).exclude(rows, sizes, "n_points > 1").count() == 10_000
 
 
 @pytest.mark.usefixtures("no_broadcast")
