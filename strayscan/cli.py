@@ -6,6 +6,8 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from strayscan.errors import MalformedInputError, NoPointsError
 from strayscan.jobs.text_files import JobSettings, run_file_job
 from strayscan.session import build_session
@@ -39,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     input_path, output_dir = options.pop("input_path"), options.pop("output_dir")
     try:
         run_file_job(build_session(), input_path, output_dir, JobSettings(**options))
-    except (NoPointsError, MalformedInputError) as error:
+    except (AnalysisException, MalformedInputError, NoPointsError) as error:
         print(f"strayscan: {error}", file=sys.stderr)
         return 1
     return 0

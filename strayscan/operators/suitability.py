@@ -29,7 +29,7 @@ CLUSTER_RANGE = (3, 6)
 MAX_DENSITY_RATIO = 3.0
 MAX_OUTLIER_SHARE = 0.05
 # With fewer points, the gaps between clusters cannot be told from the gaps within them.
-MIN_POINTS = 300
+MIN_POINTS = 150
 # A dense region counts as an actual cluster if it covers this share of the occupied cells.
 MIN_CLUSTER_SHARE = 0.03
 

@@ -110,6 +110,8 @@ def test_the_command_line_runs_the_job(spark, inbox, output, capsys, monkeypatch
     assert len(_predictions(output)) == 245
     assert main([inbox, str(output), "--strict"]) == 1
     assert "malformed line" in capsys.readouterr().err
+    assert main([f"{inbox}.missing", str(output)]) == 1
+    assert "does not exist" in capsys.readouterr().err
 
 
 def test_the_repeatable_job_equals_plain_lloyd(spark, sample_dir):
