@@ -71,12 +71,14 @@ def fit_on_coreset(
 def fit_with_mllib(
     points: DataFrame, k: int = DEFAULT_K, axes: Sequence[str] = XY, seed: int = DEFAULT_SEED
 ) -> Model:
-    """Fit with MLlib's K-means and its defaults: a k-means|| start and up to 20 iterations."""
+    """Fit with MLlib's K-means: a k-means|| start and up to 20 iterations."""
     if points.isEmpty():
         raise NoPointsError()
     bounds = find_bounds(points, axes)
     vectors = with_feature_vector(points, bounds, "_features")
-    fitted = KMeans(k=k, seed=seed, featuresCol="_features").fit(vectors.select("_features"))
+    # The default block solver can crash where there are fewer distinct points than k.
+    kmeans = KMeans(k=k, seed=seed, featuresCol="_features", solver="row")
+    fitted = kmeans.fit(vectors.select("_features"))
     return Model(bounds, Centers.numbered(np.array(fitted.clusterCenters())))
 
 
