@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from strayscan.plans import streams
 from strayscan.plans.inputs import current_model
@@ -17,6 +18,7 @@ from strayscan.streaming import alerts, summaries
 from strayscan.streaming.adaptive import flag_against_history
 from strayscan.streaming.centers import follow_with_centers
 from strayscan.streaming.files import assign_arriving_lines
+from strayscan.streaming.sinks import append_to
 from tests.support import plain, tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 
@@ -187,3 +189,39 @@ def test_a_table_that_is_a_growing_folder_is_read_from_where_it_was_left(spark,
         tables.write_rows(tmp_path / f"typed_points.parquet/{number}", "typed_points", [row])
         result = streams.stream_running_bounds(spark, str(tmp_path), str(tmp_path / "out"))
         assert rows_of(result, "*") == [(None, number, 1, number, 0, 0)]
+
+
+def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, feed, model, tmp_path):
+    lines = stream_lines(spark, str(feed.inbox))
+    job = assign_arriving_lines(lines, model, str(feed.output), interval="100 milliseconds")
+    try:
+        assert job.read().collect() == []
+        (tmp_path / "new.csv").write_text("1,2\n")
+        (tmp_path / "new.csv").rename(feed.inbox / "new.csv")
+        job.queries[0].processAllAvailable()
+        assert rows_of(job.read(), "x", "y") == [(1, 2)]
+        assert all(query.isActive for query in job.queries)
+    finally:
+        job.stop()
+    assert spark.streams.active == []
+
+
+def test_one_failing_query_stops_the_others_of_its_job(spark, feed):
+    (feed.inbox / "any.csv").write_text("1,2\n")
+    lines, output = stream_lines(spark, str(feed.inbox)), str(feed.output)
+    sound = append_to(lines, output, "sound", "100 milliseconds")
+    broken = append_to(lines.selectExpr("string(raise_error('boom')) AS a"), output, "broken", None)
+    with pytest.raises(StreamingQueryException, match="boom"):
+        sound.alongside(broken).wait()
+    assert spark.streams.active == []
+
+
+def test_a_point_out_of_order_is_judged_by_what_is_already_settled(spark, model, tmp_path):
+    arrivals = [(minute, -9e4 - minute % 2) for minute in range(40)] + [(-5, -9.1e4)]
+    rows = [
+        (at, 1, None, tables.START + timedelta(minutes=minute), x, 0.0)
+        for at, (minute, x) in enumerate(arrivals)
+    ]
+    feed = Feed(spark, tables.write_folder(tmp_path, {"typed_points": rows}), tmp_path)
+    result = feed.run("typed_points", lambda rows, out: flag_against_history(rows, model, out))
+    assert rows_of(result, "point_id", "n_history") == [(40, 27)]
