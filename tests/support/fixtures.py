@@ -13,9 +13,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Many tests run the same plans on other rows, and can share the compiled code.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
         # No result may depend on the zone. This one changes its clocks within the tested dates.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
