@@ -4,12 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strayscan.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARQUET_OPTIONS = {
+    # Coordinates and hashes hardly repeat, and trying a dictionary costs a third of the write.
+    "parquet.enable.dictionary": False,
+    # Small row groups, measured from the first row on, keep memory low even for very large rows.
+    "parquet.block.size": 16 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,6 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="strayscan-")
+        file_system, location = locate(spark, folder)
+        file_system.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -34,13 +46,57 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+class Scratch:
+    """Parquet tables that a job needs for a while. Leaving its `with` block removes them all."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute a table once and return it as stored, without its lineage or shuffle files."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark)
+        with _dropping_shuffles(spark):
+            rows.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/rows")
+        stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        self._folders[stored] = folder
+        return stored
+
+    def replace(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next version of a table, and then release the one before it."""
+        successor = self.store(rows)
+        self.release(stored)
+        return successor
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `store` returned. Any other table is left alone."""
+        for table in tables:
+            if folder := self._folders.pop(table, None):
+                file_system, location = locate(table.sparkSession, folder)
+                file_system.cancelDeleteOnExit(location)
+                file_system.delete(location, True)
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute a large table once, as Parquet, so that later passes read only what they need."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    # Coordinates hardly repeat, and trying a dictionary on them costs a third of the write.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Store a table that a returned result reads. It lasts as long as the application."""
+    return Scratch().store(rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
