@@ -7,7 +7,7 @@
 | `near_duplicates` | Group documents by the Jaccard similarity of their word n-grams  |
 | `repeats`         | Remove long strings that occurred before, with a suffix array    |
 | `decontamination` | Find passages of a benchmark                                     |
-| `secrets`         | Find credentials, with a random forest against false alarms      |
+| `secret_scan`     | Find credentials, with a random forest against false alarms      |
 | `mixing`          | Sample and repeat documents until sources have their weights     |
 | `chat`            | Render conversations, with a loss mask, so that they parse back  |
 | `token_files`     | Write flat token files, and count the tokens of their documents  |

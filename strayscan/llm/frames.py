@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayscan.functions.numeric import sql
-from strayscan.sources.scratch import materialize
+from strayscan.sources.scratch import Scratch, materialize
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -44,25 +44,42 @@ def broadcast_if_small(rows: DataFrame, weight: int = 1) -> DataFrame:
     return F.broadcast(rows) if rows.count() * weight <= MAX_BROADCAST_ROWS else rows
 
 
-def one_text_per_id(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text`, for operators that refer to documents by their ids.
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """`doc_id` and the boxed `row`. Of rows that share an id, the one with the greatest text stays.
 
-    Rows without an id are left out, a null text is empty, and of rows that share an id the
-    greatest text counts. Only the texts of such rows are aggregated.
+    Only the ids are counted, and only the rows of a shared id are aggregated. Null ids all stay.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    texts = texts.where("doc_id IS NOT NULL")
-    shared = materialize(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    rows = docs.select("doc_id", boxed(docs.columns))
+    counts = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+    shared = materialize(counts.where("count > 1").select("doc_id"))
     if shared.isEmpty():
-        return texts
+        return rows
     shared = broadcast_if_small(shared)
-    settled = texts.join(shared, "doc_id", "semi").groupBy("doc_id").agg(F.max("text").alias("text"))
-    return texts.join(shared, "doc_id", "anti").unionByName(settled)
+    greatest = F.max_by("row", F.struct(F.col("row.text"), F.to_json("row"))).alias("row")
+    settled = rows.join(shared, "doc_id", "semi").groupBy("doc_id").agg(greatest)
+    return rows.join(shared, "doc_id", "anti").unionByName(settled)
+
+
+def one_text_per_id(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text` of `one_row_per_id`, without null ids and with null texts as empty."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    return unboxed(one_row_per_id(texts.where("doc_id IS NOT NULL")))
+
 
+def with_first_copy(digests: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store each `doc_id` with the smallest id that has the same `digest`, as `first_id`.
 
-def with_first_copy(digests: DataFrame) -> DataFrame:
-    """Give each stored `doc_id` and `digest` the smallest id with that digest, as `first_id`."""
+    A null digest equals no other.
+    """
+    digests = scratch.store(digests)
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    copied = groups.where("n > 1").drop("n")
-    first = F.coalesce("first_id", "doc_id")
-    return digests.join(copied, "digest", "left").withColumn("first_id", first).drop("digest")
+    copied = scratch.store(groups.where("n > 1").drop("n"))
+    members = digests.join(broadcast_if_small(copied, weight=2), "digest", "left")
+    members = members.withColumn("first_id", F.coalesce("first_id", "doc_id")).drop("digest")
+    return scratch.replace(digests, members)
+
+
+def without_copies(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts that `with_first_copy` found to be the first of their kind."""
+    copies = members.where("doc_id != first_id").select("doc_id")
+    return texts.join(broadcast_if_small(copies), "doc_id", "anti")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from strayscan.llm.boilerplate import host_of, remove_boilerplate
 from strayscan.llm.decontamination import find_contamination
 from strayscan.llm.mixing import cyclic_weights, plan_mix
+from strayscan.llm.near_duplicates import near_duplicate_groups
 from strayscan.llm.quality import judge_quality
+from strayscan.llm.repeats import remove_repeats
 from strayscan.llm.tables import read_corpus
 from strayscan.operators.layout import spread
 from strayscan.sources.scratch import materialize
@@ -60,3 +62,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "source")
     plan = plan_mix(docs, cyclic_weights(docs))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "n_copies")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 100-byte strings that occurred before, and a digest of the rest."""
+    return remove_repeats(spread(read_corpus(spark, data_dir, "documents"))).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 75% Jaccard similarity on 5-word shingles."""
+    return near_duplicate_groups(spread(read_corpus(spark, data_dir, "documents")))
