@@ -10,10 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from strayscan.kernels.hashing import MULTIPLIER, mixed
+
 CHUNK_BYTES = 2**20
-# An odd multiplier from the golden ratio, and the two of the SplitMix64 finalizer.
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
 
 
@@ -48,15 +47,6 @@ def counting(counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scramble of unsigned 64-bit numbers."""
-    values = (values ^ (values >> np.uint64(30))) * _MIXERS[0]
-    values ^= values >> np.uint64(27)
-    values *= _MIXERS[1]
-    values ^= values >> np.uint64(31)
-    return values
-
-
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For each position, the eight bytes from there on as one number, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

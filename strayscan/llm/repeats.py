@@ -21,13 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strayscan.kernels.hashing import MULTIPLIER, mixed
 from strayscan.llm.frames import (
     MAX_BROADCAST_ROWS,
     one_text_per_id,
     with_first_copy,
     without_copies,
 )
-from strayscan.llm.hashing import MULTIPLIER, counting, mixed, run_starts, text_bytes, text_chunks
+from strayscan.llm.hashing import counting, run_starts, text_bytes, text_chunks
 from strayscan.llm.naming import blocks_in
 from strayscan.llm.parcels import pack
 from strayscan.llm.singletons import summarize_singletons

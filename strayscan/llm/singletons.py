@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strayscan.llm.hashing import mixed, run_starts
+from strayscan.kernels.hashing import mixed
+from strayscan.llm.hashing import run_starts
 from strayscan.llm.parcels import PARCELS, addressed, dealt, opened, stacked
 
 # About this many postings are handled at a time, by a sender and by a block of hashes alike.

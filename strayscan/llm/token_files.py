@@ -8,6 +8,7 @@ summary per block tells each block where its first document began and which numb
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,9 @@ from strayscan.sources.scratch import materialize
 BLOCK_TOKENS = 2**22
 # How byte-level BPE vocabularies split a text before they merge its bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The tokenizer fails on huge runs with or without white space, so it gets them in pieces.
+MAX_RUN_CHARS = 10_000
+_LONG_RUN = re.compile(rf"(?<!\s)\s{{{MAX_RUN_CHARS},}}|(?<!\S)\S{{{MAX_RUN_CHARS},}}")
 
 
 @dataclass(frozen=True)
@@ -128,7 +132,14 @@ def write_token_files(
         for chunk in text_chunks(batches):
             parts = []
             for text in chunk["text"].to_pylist():
-                parts += [encoding.encode_to_numpy(text, disallowed_special=()), separator]
+                parts += [encoding.encode_to_numpy(own, disallowed_special=()) for own in _cut(text)]
+                parts.append(separator)
             yield np.concatenate(parts).astype(layout.dtype).tobytes()
 
     write_parts(docs.select(text_or_empty().alias("text")), folder, ".bin", encode)
+
+
+def _cut(text: str) -> list[str]:
+    runs = _LONG_RUN.finditer(text) if len(text) > MAX_RUN_CHARS else ()
+    cuts = [cut for run in runs for cut in range(*run.span(), MAX_RUN_CHARS)[1:]]
+    return [text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)])]
