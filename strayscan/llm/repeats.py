@@ -1,16 +1,19 @@
 """Removing long strings that have occurred before, with a suffix array (Lee et al., 2022).
 
 In the suffix array, the occurrences of a string stand side by side, the earliest first. So a suffix
-whose first `min_bytes` bytes equal its predecessor's begins a repeat.
-
-The array is built over all text that can hold a repeat. Two exact steps leave out the rest. A later
-copy of a whole text is repeated throughout and adds no new string. And equal windows have the same
-smallest hash among their substrings, so a window whose smallest hash occurs once in the corpus has
-no twin.
+whose first `min_bytes` bytes equal its predecessor's begins a repeat, and any other a first
+occurrence. A window is the string of that length at some position.
+
+The array holds the first occurrence of every window that can have a twin. Two exact steps keep the
+rest of the corpus out of its many sorts. Equal windows have the same smallest hash among their
+substrings, so a window whose smallest hash occurs once in the corpus is unique. And copies, of a
+whole text or of a piece of one, are aggregated to the earliest, since only that can hold a first
+occurrence.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -28,7 +31,7 @@ from strayscan.llm.frames import (
     with_first_copy,
     without_copies,
 )
-from strayscan.llm.hashing import counting, run_starts, text_bytes, text_chunks
+from strayscan.llm.hashing import counting, eight_bytes_at, run_starts, text_bytes, text_chunks
 from strayscan.llm.naming import blocks_in
 from strayscan.llm.parcels import pack
 from strayscan.llm.singletons import summarize_singletons
@@ -37,6 +40,9 @@ from strayscan.sources.scratch import Scratch, materialize
 
 MIN_BYTES = 100
 BLOCK_BYTES = 2**20
+# Pieces are cut by their content, so that copies are cut alike, about once in so many windows.
+PIECE_WINDOWS = 32
+_MIN_PIECE_WINDOWS = 8
 # The hashes of a chunk of this size stay in the processor's cache through their many passes.
 _SCAN_BYTES = 2**15
 _BYTE_HASHES = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -63,10 +69,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
             "doc_id", "bigint(octet_length(text)) AS n_bytes", "unhex(sha2(text, 256)) AS digest"
         )
         members = with_first_copy(digests, scratch).where(F.col("n_bytes") >= min_bytes)
-        suspects = scratch.store(_suspect_starts(texts, members, min_bytes))
-        repeats = _repeated_ranges(texts, suspects, min_bytes, scratch)
-        copies = members.where("doc_id != first_id").selectExpr("doc_id", "0L", "n_bytes")
-        removed = materialize(_merged(repeats).union(copies))
+        originals = members.where("doc_id = first_id")
+        unique = scratch.store(_unique_windows(without_copies(texts, members), originals, min_bytes))
+        suspects = scratch.store(_all_windows_but(unique, originals, min_bytes))
+        distinct = scratch.replace(suspects, _earliest_pieces(texts, suspects, min_bytes))
+        firsts = _first_occurrences(texts, distinct, min_bytes, scratch)
+        repeats = _all_windows_but(unique.union(firsts), members, min_bytes)
+        removed = materialize(_merged(repeats.withColumn("end", repeats.end + min_bytes - 1)))
     rows = _with_ranges(texts, removed, "left")
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start bigint, end bigint>>"
     return rows.mapInArrow(_cut_out, f"{schema}, kept binary")
@@ -80,25 +89,20 @@ def _with_ranges(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
     return texts.join(per_text, "doc_id", how).withColumn("ranges", F.coalesce("ranges", F.array()))
 
 
-def _suspect_starts(texts: DataFrame, members: DataFrame, min_bytes: int) -> DataFrame:
-    """The ranges of positions at which a window starts that is not proven to be unique."""
-    originals = members.where("doc_id = first_id")
-    gram = 1 << (max(1, 2 * min_bytes // 3).bit_length() - 1)
-    n_bytes = originals.agg(F.sum("n_bytes")).first()[0] or 0
-    unique = summarize_singletons(
-        without_copies(texts, members),
-        partial(_minimizer_runs, gram, min_bytes),
-        2 * n_bytes // (min_bytes - gram + 2),
-        _joined_runs,
-        _RANGES,
-    )
+def _all_windows_but(ranges: DataFrame, members: DataFrame, min_bytes: int) -> DataFrame:
+    """The gaps that some ranges of window starts leave in each of the member documents."""
     n_windows = F.col("n_bytes") - min_bytes + 1
-    bounded = unique.union(originals.select("doc_id", n_windows, n_windows))
+    bounded = ranges.union(members.select("doc_id", n_windows, n_windows))
     previous_end = F.lag("end", 1, 0).over(Window.partitionBy("doc_id").orderBy("start"))
-    gaps = bounded.select("doc_id", previous_end.alias("first"), F.col("start").alias("limit"))
-    starts = F.explode(F.sequence("first", F.col("limit") - 1, F.lit(BLOCK_BYTES)))
-    cut = gaps.where("first < limit").withColumn("start", starts)
-    return cut.select("doc_id", "start", F.least(cut.start + BLOCK_BYTES, "limit").alias("end"))
+    return bounded.select("doc_id", previous_end, "start").toDF(*ranges.columns).where("start < end")
+
+
+def _unique_windows(texts: DataFrame, sizes: DataFrame, min_bytes: int) -> DataFrame:
+    """The ranges of positions at which a window starts that is proven to have no twin."""
+    gram = 1 << (max(1, 2 * min_bytes // 3).bit_length() - 1)
+    n_runs = 2 * (sizes.agg(F.sum("n_bytes")).first()[0] or 0) // (min_bytes - gram + 2)
+    runs = partial(_minimizer_runs, gram, min_bytes)
+    return summarize_singletons(texts, runs, n_runs, _joined_runs, _RANGES)
 
 
 def _minimizer_runs(
@@ -150,13 +154,44 @@ def _joined_runs(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa
     return pa.table({"doc_id": ids[begins], "start": starts[begins], "end": ends[np.roll(begins, -1)]})
 
 
-def _repeated_ranges(
+def _earliest_pieces(texts: DataFrame, suspects: DataFrame, min_bytes: int) -> DataFrame:
+    """The suspect ranges without the later copies of their pieces, and no longer than a block."""
+    pieces = _with_ranges(texts, suspects, "inner").mapInArrow(
+        partial(_piece_digests, min_bytes), f"{_RANGES}, digest binary"
+    )
+    earliest = pieces.groupBy("digest").agg(F.min(F.struct(*suspects.columns)).alias("piece"))
+    ranges = _merged(earliest.select("piece.*"))
+    starts = F.explode(F.sequence("start", F.col("end") - 1, F.lit(BLOCK_BYTES)))
+    cut = ranges.select("doc_id", starts.alias("start"), "end")
+    return cut.withColumn("end", F.least(cut.start + BLOCK_BYTES, "end"))
+
+
+def _piece_digests(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stretches in _stretches(min_bytes, batches):
+        data, offsets = text_bytes(stretches["text"])
+        marks = np.flatnonzero(eight_bytes_at(data) * MULTIPLIER < 2**64 // PIECE_WINDOWS)
+        cuts = np.union1d(marks[np.diff(marks, prepend=0) >= _MIN_PIECE_WINDOWS], offsets)
+        owners = offsets.searchsorted(cuts[:-1], side="right") - 1
+        ends = np.minimum(cuts[1:], offsets[owners + 1] - min_bytes + 1)
+        firsts, ends, owners = (values[cuts[:-1] < ends] for values in (cuts[:-1], ends, owners))
+        content, bounds = data.tobytes(), zip(firsts.tolist(), (ends + min_bytes - 1).tolist())
+        shift = (stretches["start"].to_numpy() - offsets[:-1])[owners]
+        fields = {
+            "doc_id": stretches["doc_id"].take(owners),
+            "start": firsts + shift,
+            "end": ends + shift,
+            "digest": [hashlib.sha256(content[first:end]).digest()[:16] for first, end in bounds],
+        }
+        yield pa.record_batch(fields)
+
+
+def _first_occurrences(
     texts: DataFrame, suspects: DataFrame, min_bytes: int, scratch: Scratch
 ) -> DataFrame:
-    """Sort the suspect suffixes, and return the byte ranges of the runs of repeated ones."""
+    """Sort the suspect suffixes, and return the ranges of those unlike their predecessor."""
     n_bytes = suspects.agg(F.sum(F.col("end") - F.col("start") + min_bytes - 1)).first()[0] or 0
     pieces = _with_ranges(texts, suspects, "inner").mapInArrow(
-        partial(_pieces, min_bytes), "doc_id bigint, start bigint, text binary"
+        partial(_stretches, min_bytes), "doc_id bigint, start bigint, text binary"
     )
     pieces = scratch.store(pieces)
     n_parts = max(1, math.ceil(n_bytes / (4 * BLOCK_BYTES)))
@@ -168,10 +203,10 @@ def _repeated_ranges(
     blocks = scratch.replace(pieces, blocks)
     flags = sort_suffixes(blocks, min_bytes, n_bytes, "repeated", scratch)
     located = blocks.drop("symbols", "wanted").join(flags.hint("merge"), "block")
-    return located.mapInArrow(partial(_flagged_runs, min_bytes), _RANGES)
+    return located.mapInArrow(_unrepeated_runs, _RANGES)
 
 
-def _pieces(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of all windows that start in each range."""
     schema = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "text": pa.binary()})
     for chunk in text_chunks(batches):
@@ -202,17 +237,17 @@ def _blocks(
         yield pa.record_batch({"block": [number]} | {name: [pack(arrays[name])] for name in arrays})
 
 
-def _flagged_runs(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes that each run of repeated suffixes covers in its document."""
+def _unrepeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of suffixes that are not flagged as repeated, by their place in their document."""
     for _, block in blocks_in(batches):
         offsets = np.cumsum(block["counts"]) - block["counts"]
-        flags = np.pad(block["repeated"], 1)
+        flags = np.pad(~block["repeated"], 1)
         joined = flags[:-1] & flags[1:]
         joined[offsets] = False
         firsts, ends = np.flatnonzero(flags[1:] ^ joined), np.flatnonzero(flags[:-1] ^ joined)
         pieces = offsets.searchsorted(firsts, side="right") - 1
         shift = (block["starts"] - offsets)[pieces]
-        bounds = {"start": firsts + shift, "end": ends + shift + min_bytes - 1}
+        bounds = {"start": firsts + shift, "end": ends + shift}
         yield pa.record_batch({"doc_id": block["ids"][pieces], **bounds})
 
 
