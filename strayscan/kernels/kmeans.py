@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from strayscan.kernels.hashing import location_hashes
 from strayscan.kernels.nearest import CenterIndex, scan, squared_distances, squared_gaps
 
 # Building an index pays off above this many point-to-center distances.
@@ -46,6 +47,23 @@ class Totals:
         return cls(totals[:, 0].astype(np.int64), totals[:, 1], coarse + fine)
 
 
+def lottery_tickets(points: np.ndarray, known: CenterIndex | None, seed: int) -> np.ndarray:
+    """Tickets whose lowest ones are a draw by squared distance from the `known` locations.
+
+    This is the weighted sampling of Efraimidis and Spirakis (2006). Equal points share a ticket,
+    and that of a known location is infinite.
+    """
+    uniform = ((location_hashes(points, seed) >> np.uint64(12)) + 0.5) / 2.0**52
+    weights = squared_gaps(points, known.centers, known.nearest(points)) if known else 1.0
+    with np.errstate(divide="ignore", over="ignore"):
+        return -np.log(uniform) / weights
+
+
+def lowest_tickets(entries: np.ndarray, size: int) -> np.ndarray:
+    """Of points whose first row is their ticket, the `size` distinct ones with the lowest."""
+    return entries[:, np.unique(entries[0], return_index=True)[1][:size]]
+
+
 def spread_out_picks(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Up to k distinct points, drawn by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
     picks, odds, gaps = [], weights, np.inf

@@ -13,17 +13,16 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strayscan.errors import NoPointsError
 from strayscan.functions.numeric import sql, unscaled
 from strayscan.functions.rule import DEFAULT_MULTIPLIER
 from strayscan.kernels.batches import coordinates
 from strayscan.model import XY, Centers, Model
 from strayscan.operators.assignment import cluster_under, clusters_of, score
-from strayscan.operators.lloyd import UNTIL_NO_GAIN, PointBlocks, Schedule, refine
+from strayscan.operators.lloyd import UNTIL_STILL, PointBlocks, Schedule, refine
 from strayscan.operators.outliers import drop_outliers, flag_outliers
-from strayscan.operators.scaling import find_bounds, with_feature_vector
-from strayscan.operators.seeding import draw_coreset
-from strayscan.sources.scratch import materialize
+from strayscan.operators.scaling import require_bounds, with_feature_vector
+from strayscan.operators.seeding import draw_coreset, parallel_starts
+from strayscan.sources.scratch import Scratch
 
 DEFAULT_K = 200
 DEFAULT_SEED = 22
@@ -34,19 +33,19 @@ def fit_models(
     ks: Sequence[int],
     axes: Sequence[str] = XY,
     seed: int = DEFAULT_SEED,
-    schedule: Schedule = UNTIL_NO_GAIN,
+    schedule: Schedule = UNTIL_STILL,
 ) -> dict[int, Model]:
     """Fit one model for each k on all points; the fits share every scan.
 
-    Cluster ids count from 0 without gaps. Raises `NoPointsError` if there are no points.
+    A fit is a k-means|| start and then up to 20 Lloyd iterations, at every size. Cluster ids count
+    from 0 without gaps. Raises `NoPointsError` if there are no points.
     """
     if min(ks) < 1:
         raise ValueError(f"k must be at least 1, not {min(ks)}")
-    coreset = draw_coreset(points, axes, max(ks), seed)
-    with PointBlocks(points, coreset.bounds) as blocks:
-        fits = refine(blocks, [coreset.centers(k, seed) for k in ks], schedule)
-    centers = [Centers.numbered(fit.centers.positions) for fit in fits]
-    return {k: Model(coreset.bounds, own) for k, own in zip(ks, centers)}
+    bounds = require_bounds(points, axes)
+    with PointBlocks(points, bounds) as blocks:
+        fits = refine(blocks, parallel_starts(blocks, ks, seed), schedule)
+    return {k: Model(bounds, Centers.numbered(fit.centers.positions)) for k, fit in zip(ks, fits)}
 
 
 def fit_model(
@@ -54,7 +53,7 @@ def fit_model(
     k: int = DEFAULT_K,
     axes: Sequence[str] = XY,
     seed: int = DEFAULT_SEED,
-    schedule: Schedule = UNTIL_NO_GAIN,
+    schedule: Schedule = UNTIL_STILL,
 ) -> Model:
     """Fit up to k centers on all points."""
     return fit_models(points, [k], axes, seed, schedule)[k]
@@ -72,9 +71,7 @@ def fit_with_mllib(
     points: DataFrame, k: int = DEFAULT_K, axes: Sequence[str] = XY, seed: int = DEFAULT_SEED
 ) -> Model:
     """Fit with MLlib's K-means: a k-means|| start and up to 20 iterations."""
-    if points.isEmpty():
-        raise NoPointsError()
-    bounds = find_bounds(points, axes)
+    bounds = require_bounds(points, axes)
     vectors = with_feature_vector(points, bounds, "_features")
     # The default block solver can crash where there are fewer distinct points than k.
     kmeans = KMeans(k=k, seed=seed, featuresCol="_features", solver="row")
@@ -105,21 +102,21 @@ def refit_without_outliers(
             for name in map(sql, bounds.scaled_axes)
         ),
     ]
-    for number in range(1, n_passes + 1):
-        flagged = flag_outliers(score(points, model), clusters_of(model), multiplier)
-        if number < n_passes:
-            flagged = materialize(
-                flagged.select(*bounds.axes, *bounds.scaled_axes, "cluster_id", "is_outlier")
+    with Scratch() as scratch:
+        flagged = points
+        for number in range(1, n_passes + 1):
+            judged = flag_outliers(score(points, model), clusters_of(model), multiplier)
+            judged = judged.select(*bounds.axes, *bounds.scaled_axes, "cluster_id", "is_outlier")
+            flagged = scratch.replace(flagged, judged) if number < n_passes else judged
+            moved = flagged.groupBy("cluster_id").agg(*outcome).toArrow().sort_by("cluster_id")
+            history.append(
+                points.sparkSession.createDataFrame(moved).withColumn("round_no", F.lit(number))
             )
-        moved = flagged.groupBy("cluster_id").agg(*outcome).toArrow().sort_by("cluster_id")
-        history.append(
-            points.sparkSession.createDataFrame(moved).withColumn("round_no", F.lit(number))
-        )
-        if not moved.num_rows:
-            break
-        positions = coordinates(moved.select(bounds.scaled_axes).columns).T
-        model = Model(bounds, Centers(moved["cluster_id"].to_numpy(), positions))
-        points = drop_outliers(flagged).select(*bounds.axes)
+            if not moved.num_rows:
+                break
+            positions = coordinates(moved.select(bounds.scaled_axes).columns).T
+            model = Model(bounds, Centers(moved["cluster_id"].to_numpy(), positions))
+            points = drop_outliers(flagged).select(*bounds.axes)
     centers = [
         unscaled(f"{axis}_scaled", low, high).alias(f"{axis}_center")
         for axis, low, high in bounds.per_axis()

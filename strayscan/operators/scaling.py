@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from strayscan.errors import NoPointsError
 from strayscan.functions.numeric import scaled, sql, unscaled
 from strayscan.model import XY, Bounds
 from strayscan.operators.grouping import Grouping
@@ -40,6 +41,14 @@ def find_bounds(points: DataFrame, axes: Sequence[str] = XY) -> Bounds:
     return bounds_in(rows[0], axes) if rows else Bounds.unit(axes)
 
 
+def require_bounds(points: DataFrame, axes: Sequence[str] = XY) -> Bounds:
+    """The bounds of the points that a model is to be fitted on, or else `NoPointsError`."""
+    rows = axis_bounds(points, axes).collect()
+    if not rows:
+        raise NoPointsError()
+    return bounds_in(rows[0], axes)
+
+
 def scaled_position(bounds: Bounds) -> list[Column]:
     """A point's coordinates in scaled space, named `<axis>_scaled`."""
     return [scaled(*axis).alias(name) for axis, name in zip(bounds.per_axis(), bounds.scaled_axes)]

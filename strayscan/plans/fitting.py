@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strayscan.errors import NoPointsError
+from strayscan.jobs.model_refresh import refresh_model
 from strayscan.jobs.stored_models import refit_model
 from strayscan.model import XY, Model
 from strayscan.operators import fitting
 from strayscan.operators.assignment import assign
 from strayscan.operators.layout import cached, spread
-from strayscan.operators.lloyd import UNTIL_STILL
 from strayscan.operators.scaling import unscale_by_own_bounds
-from strayscan.plans.inputs import current_model, line_points, typed_points
+from strayscan.plans.inputs import CURRENT_MODEL, current_model, line_points, typed_points
 from strayscan.plans.shared_sql import CENTERS, SCORED_TYPED_POINTS
 from strayscan.sources import exports
 from strayscan.sources.models import centers_frame, load_model, save_model
 from strayscan.sources.scratch import scratch_folder
 from strayscan.sources.tables import read_table
 
+REFRESH_CUTOFF = date(2024, 3, 29)
+
 
 def _sized_centers(points: DataFrame, model: Model) -> DataFrame:
     """Each center, scaled and in original units, with the number of points nearest to it."""
@@ -30,7 +34,7 @@ def _sized_centers(points: DataFrame, model: Model) -> DataFrame:
 def kmeans_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the over-clustering model until it rests, store it as `fitted` and give it as stored."""
     points, folder = typed_points(spark, data_dir), f"{output_dir or scratch_folder(spark)}/model"
-    save_model(spark, fitting.fit_model(points, schedule=UNTIL_STILL), folder, "fitted")
+    save_model(spark, fitting.fit_model(points), folder, "fitted")
     stored = _sized_centers(points, load_model(spark, folder, "fitted"))
     return stored.withColumn("cluster_id", stored.cluster_id.cast("int"))
 
@@ -63,6 +67,18 @@ def kmeans_warm_start(
     )
 
 
+def model_refresh_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = CURRENT_MODEL,
+    cutoff: date = REFRESH_CUTOFF,
+) -> DataFrame:
+    """Fit a new model, test it against the stored one on the newest arrivals, publish the better."""
+    rows = read_table(spark, data_dir, "typed_points")
+    return refresh_model(rows, data_dir, model_name, cutoff, output_dir or scratch_folder(spark))
+
+
 def remove_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three passes of removing outliers and moving the centers that they had pulled away."""
     points, model = typed_points(spark, data_dir), current_model(spark, data_dir)
