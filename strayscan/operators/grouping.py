@@ -90,8 +90,10 @@ class Grouping:
             .limit(MAX_SALTED_GROUPS)
         )
         salts = F.coalesce("_salts", F.lit(1))
-        # The partition number separates even identical rows, and a retried task gets the same one.
-        salt = F.pmod(F.spark_partition_id(), salts)
+        # The values separate the rows of one partition, and its number separates identical rows of
+        # several. A retried task gets the same of both.
+        values = [sql(name) for name, kind in rows.dtypes if "map<" not in kind]
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *values), salts)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         salted = self._join(rows, large, "left").withColumn("_salt", salt).drop("_salts")
         copies = self._join(summary, large, "left").withColumn("_salt", every_salt).drop("_salts")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,19 @@ from strayscan.operators.outliers import flag_outliers, select_outliers
 from strayscan.operators.settings import with_settings
 from strayscan.sources.scratch import checkpoint
 
+# The latest days are stragglers as long as they hold at most this share of all rows together.
+STRAGGLER_SHARE = 0.001
+
+
+def last_regular_day(rows: DataFrame, day: Column) -> datetime.date | None:
+    """The latest date that is more than a few stragglers, from one count per date."""
+    counts = sorted(rows.groupBy(day).count().collect(), reverse=True)
+    allowance = max(1, STRAGGLER_SHARE * sum(count for _, count in counts))
+    for own, count in counts:
+        if (allowance := allowance - count) < 0:
+            return own
+    return None
+
 
 def _is_outside(bounds: Bounds) -> Column:
     within = [F.col(axis).between(low, high) for axis, low, high in bounds.per_axis()]
@@ -74,25 +89,23 @@ def outliers_against_recent_days(
 def rates_by_source(rows: DataFrame, settings: DataFrame, model: Model) -> DataFrame:
     """Per source: its rows, its valid points, and its outliers under its own multiplier.
 
-    Statistics span all sources. Only the few points that the lowest allowed multiplier would flag
-    are joined to the settings.
+    Statistics span all sources. The settings meet one row per source, and only the few points that
+    the lowest allowed multiplier would flag look up their source's own.
     """
+    counted = rows.groupBy("source_id").agg(
+        F.expr("count(*) AS n_rows"), F.count_if(all_finite(model.axes)).alias("n_points")
+    )
+    sources = checkpoint(with_settings(counted, settings).select(*counted.columns, "multiplier"))
     scored = score(valid_points(rows, model.axes), model)
     suspects = select_outliers(flag_outliers(scored, clusters_of(model), min(MULTIPLIER_RANGE)))
-    outliers = with_settings(suspects, settings).where(rule.is_outlier("multiplier"))
-    tallies = rows.select("source_id", all_finite(model.axes).alias("is_point")).unionByName(
-        outliers.select("source_id", "is_outlier"), allowMissingColumns=True
-    )
-    counted = tallies.groupBy("source_id").agg(
-        F.expr("count_if(is_outlier IS NULL) AS n_rows"),
-        F.expr("count_if(is_point) AS n_points"),
-        F.expr("count(is_outlier) AS n_outliers"),
-    )
-    return with_settings(counted, settings).selectExpr(
+    suspects = suspects.select("source_id", "distance", "mean_distance", "std_distance")
+    judged = Grouping(("source_id",)).counted_in(sources).attach(suspects, sources)
+    outliers = judged.where(rule.is_outlier("multiplier")).groupBy(F.expr("source_id AS sender"))
+    return sources.join(outliers.count(), F.expr("source_id <=> sender"), "left").selectExpr(
         "source_id",
         "multiplier",
         "n_rows",
         "n_points",
-        "n_outliers",
-        "try_divide(n_outliers, n_points) AS outlier_share",
+        "coalesce(count, 0) AS n_outliers",
+        "try_divide(coalesce(count, 0), n_points) AS outlier_share",
     )

@@ -3,11 +3,13 @@
 The targets are cut into a grid of cells, and crowded cells are cut again. At each level a probe
 follows only the cells whose bounding box can still hold its nearest target (Roussopoulos, Kelley
 and Vincent, 1995). It meets actual targets only in small cells, and the targets of cells that no
-probe follows leave the search for good. Every join is on a cell id.
+probe follows leave the search for good. Every join is on a cell id, and a cell that
+many probes follow is broadcast or salted.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -19,13 +21,14 @@ from strayscan.operators.grouping import Grouping
 from strayscan.operators.layout import in_sorted_groups
 from strayscan.operators.regions import grid_cell
 from strayscan.operators.scaling import axis_bounds, find_bounds, scale, scale_by_own_bounds
-from strayscan.sources.scratch import checkpoint, materialize
+from strayscan.sources.scratch import Scratch, materialize
 
 CUTS_PER_AXIS = 16
 MAX_LEAF_POINTS = 512
 
 _POSITION = ["probe_x", "probe_y"]
 _PROBE = ["probe", *_POSITION, "n_copies"]
+_CELLS = Grouping(("cell",), nullable=False)
 
 
 def with_nearest_gap(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -35,29 +38,39 @@ def with_nearest_gap(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """
     targets = _cut(scale(targets.selectExpr(*XY, "0L AS cell"), find_bounds(targets)))
     places = probes.groupBy(*XY).count().select(F.monotonically_increasing_id(), "*").toDF(*_PROBE)
-    trails = checkpoint(places.selectExpr("*", "0L AS cell", "double('inf') AS reach"))
-
     is_leaf = F.expr(f"n_points <= {MAX_LEAF_POINTS} OR (x_min = x_max AND y_min = y_max)")
-    meetings = []
-    while True:
-        boxes = checkpoint(axis_bounds(targets, by=["parent", "cell"]).withColumn("leaf", is_leaf))
-        cells = Grouping(("cell",), nullable=False).counted_in(boxes)
-        parts = F.broadcast(boxes) if cells.can_broadcast(boxes) else boxes
-        trails = checkpoint(_descend(trails, parts))
-        followed = boxes.drop("parent").join(trails.select("cell").distinct(), "cell")
-        inside = cells.attach(targets.select(*XY, "cell"), followed)
-        targets = materialize(_cut(scale_by_own_bounds(inside), "leaf"))
-        in_leaves = targets.where("leaf").selectExpr("parent AS cell", *XY).distinct()
-        met = trails.where("leaf").join(in_leaves, "cell")
-        meetings.append(met.where(squared_distance(_POSITION, XY) <= F.col("reach")))
-        trails, targets = trails.where("NOT leaf"), targets.where("NOT leaf")
-        if trails.isEmpty():
-            break
-
-    gap = F.sqrt(F.min(squared_distance(_POSITION, XY))).alias("gap")
-    gaps = reduce(DataFrame.unionByName, meetings).groupBy(*_PROBE).agg(gap)
-    gaps = gaps.drop("probe").toDF(*XY, "n_copies", "gap")
-    return Grouping(XY, nullable=False).attach(probes, gaps, size="n_copies").drop("n_copies")
+    with Scratch() as scratch:
+        trails = scratch.store(places.selectExpr("*", "0L AS cell", "double('inf') AS reach"))
+        level, nearest = [trails], []
+        while not nearest or not trails.isEmpty():
+            boxes = axis_bounds(targets, by=["parent", "cell"]).withColumn("leaf", is_leaf)
+            boxes = scratch.store(boxes)
+            trails = scratch.store(_descend(trails, boxes))
+            followed = boxes.drop("parent").join(trails.select("cell").distinct(), "cell")
+            inside = _CELLS.counted_in(boxes).attach(targets.select(*XY, "cell"), followed)
+            targets = scratch.store(_cut(scale_by_own_bounds(inside), "leaf"))
+            nearest.append(scratch.store(_nearest_in_leaves(trails, targets)))
+            scratch.release(*level)
+            level = [boxes, trails, targets]
+            trails, targets = trails.where("NOT leaf"), targets.where("NOT leaf")
+        gaps = reduce(DataFrame.union, nearest).groupBy(*_PROBE).agg(F.sqrt(F.min("square")))
+        gaps = materialize(gaps.drop("probe").toDF(*XY, "n_copies", "gap"))
+    locations = Grouping(XY, nullable=False).counted_in(gaps)
+    return locations.attach(probes, gaps, size="n_copies").drop("n_copies")
+
+
+def meet_in_cells(trails: DataFrame, contents: DataFrame, n_contents: int) -> DataFrame:
+    """Pair each probe with the contents of its `cell`, of which there are `n_contents` at most."""
+    visits = trails.groupBy("cell").agg(F.expr("count(*) AS n_probes"))
+    cells = replace(_CELLS, max_groups=n_contents)
+    return cells.attach(trails, contents.join(visits, "cell"), size="n_probes")
+
+
+def _nearest_in_leaves(trails: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each probe's smallest `square` of a distance to the targets in the leaves that it follows."""
+    in_leaves = targets.where("leaf").selectExpr("parent AS cell", *XY)
+    met = meet_in_cells(trails.where("leaf"), in_leaves.distinct(), in_leaves.count())
+    return met.groupBy(*_PROBE).agg(F.min(squared_distance(_POSITION, XY)).alias("square"))
 
 
 def _cut(targets: DataFrame, *kept: str) -> DataFrame:
@@ -88,12 +101,10 @@ def _descend(trails: DataFrame, boxes: DataFrame) -> DataFrame:
         {squared_to_sides("greatest", "x")} + {squared_to_sides("least", "y")})
     """
     at_least = f"{squared_outside('x')} + {squared_outside('y')}"
-    return (
-        in_sorted_groups(trails.selectExpr(*_PROBE, "cell AS parent", "reach"), ["probe"])
-        .join(boxes, "parent")
-        .where(f"{at_least} <= reach")
-        .selectExpr(*_PROBE, "cell", "leaf", f"{at_least} AS at_least", f"{at_most} AS at_most")
-        .withColumn("reach", F.min("at_most").over(Window.partitionBy("probe")))
-        .where("at_least <= reach")
-        .drop("at_least", "at_most")
-    )
+    parts = boxes.withColumnRenamed("cell", "part").withColumnRenamed("parent", "cell")
+    bounds = f"{at_least} AS at_least", f"{at_most} AS at_most"
+    by_probe = in_sorted_groups(trails.drop("leaf"), ["probe"])
+    near = meet_in_cells(by_probe, parts, boxes.count()).where(f"{at_least} <= reach")
+    near = near.selectExpr(*_PROBE, "part AS cell", "leaf", *bounds)
+    narrowed = near.withColumn("reach", F.min("at_most").over(Window.partitionBy("probe")))
+    return narrowed.where("at_least <= reach").drop("at_least", "at_most")

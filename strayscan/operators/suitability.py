@@ -1,7 +1,7 @@
 """Whether the method suits a data set: a few actual clusters, similar density, few outliers.
 
 Spark reduces each data set to the counts of a fixed raster, so even the largest reaches a task as
-a few thousand cells. There the clusters are found in the manner of DBSCAN (Ester et al., 1996),
+a bounded number of cells. There the clusters are found in the manner of DBSCAN (Ester et al., 1996),
 with a radius that follows the data set's own density.
 """
 
@@ -21,19 +21,21 @@ from strayscan.kernels.linking import cells_within, components
 from strayscan.model import XY
 from strayscan.operators.grouping import Grouping
 from strayscan.operators.layout import in_sorted_groups
-from strayscan.operators.regions import grid_cell
+from strayscan.operators.raster import RASTER_SIDE, bulk_frames, in_bulk, raster_cell
 from strayscan.sources.scratch import checkpoint
 
 # What the method expects of a data set.
 CLUSTER_RANGE = (3, 6)
 MAX_DENSITY_RATIO = 3.0
 MAX_OUTLIER_SHARE = 0.05
-# With fewer points, the gaps between clusters cannot be told from the gaps within them.
-MIN_POINTS = 150
-# A dense region counts as an actual cluster if it covers this share of the occupied cells.
+# With fewer points, gaps between clusters are hard to tell from gaps within them.
+CONFIDENT_POINTS = 150
+# A dense region counts as an actual cluster if it covers this share of the dense cells. One that
+# lies wholly beyond the bulk counts if it has about this many distinct locations, as a placeholder
+# value has not.
 MIN_CLUSTER_SHARE = 0.03
+MIN_FAR_LOCATIONS = 8
 
-RASTER_SIDE = 96
 # The first radius, in cells, within which a typical cell has this many points around it is used.
 TYPICAL_NEIGHBORS = 12
 _RADII = 1.5 * 1.2 ** np.arange(12)
@@ -45,23 +47,20 @@ _FINDINGS = pa.schema(
 def assess_data_sets(points: DataFrame, key: str) -> DataFrame:
     """Per data set of 2-D points: what was found, the `verdict`, and whether it `is_suitable`.
 
-    The verdict is `suitable` or the first expectation that fails. For `too_few_points`, the
-    findings and `is_suitable` are null.
+    The verdict is `suitable` or the first expectation that fails. Every data set is judged, on all
+    of its points; `is_confident` says whether it has enough of them to rely on the verdict.
     """
-    frames = checkpoint(_frames(points, key))
-    large_enough = frames.where(f"n_points >= {MIN_POINTS}")
-    framed = Grouping((key,)).counted_in(large_enough).attach(points, large_enough)
-    cell = grid_cell([scaled(axis, f"{axis}_min", f"{axis}_max") for axis in XY], RASTER_SIDE)
-    raster = (
-        framed.where("x BETWEEN x_min AND x_max AND y BETWEEN y_min AND y_max")
-        .groupBy(key, "n_points", cell.alias("cell"))
-        .count()
+    frames = checkpoint(bulk_frames(points, [key]))
+    framed = Grouping((key,)).counted_in(frames).attach(points, frames)
+    cell = raster_cell([scaled(axis, f"{axis}_min", f"{axis}_max") for axis in XY])
+    raster = framed.groupBy(key, "n_points", cell.alias("cell")).agg(
+        F.expr("count(*) AS count"), F.expr("bit_or(shiftleft(1L, hash(x, y))) AS locations")
     )
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, data_sets in whole_runs(batches, [key]):
-            cells, counts = table["cell"].to_numpy(), table["count"].to_numpy()
-            findings = [_find_clusters(cells[own], counts[own]) for own in data_sets]
+            columns = [table[name].to_numpy() for name in ("cell", "count", "locations")]
+            findings = [_find_clusters(*(each[own] for each in columns)) for own in data_sets]
             rows = table.select([key, "n_points"]).take([own.start for own in data_sets])
             for field, values in zip(_FINDINGS, zip(*findings)):
                 rows = rows.append_column(field, pa.array(values, field.type))
@@ -70,41 +69,30 @@ def assess_data_sets(points: DataFrame, key: str) -> DataFrame:
     schema = StructType([raster.schema[key], raster.schema["n_points"]])
     schema.add("n_clusters", "integer").add("density_ratio", "double").add("n_clustered", "long")
     inspected = in_sorted_groups(raster, [key]).mapInArrow(inspect, schema)
-    too_small = frames.where(f"n_points < {MIN_POINTS}").select(key, "n_points")
     verdict = f"""
-        CASE WHEN n_clusters IS NULL THEN 'too_few_points'
-             WHEN n_clusters < {min(CLUSTER_RANGE)} THEN 'too_few_clusters'
+        CASE WHEN n_clusters < {min(CLUSTER_RANGE)} THEN 'too_few_clusters'
              WHEN n_clusters > {max(CLUSTER_RANGE)} THEN 'too_many_clusters'
              WHEN density_ratio > {MAX_DENSITY_RATIO} THEN 'uneven_density'
              WHEN outlier_share > {MAX_OUTLIER_SHARE} THEN 'too_many_outliers'
              ELSE 'suitable' END
     """
     return (
-        inspected.unionByName(too_small, allowMissingColumns=True)
-        .withColumn("outlier_share", F.expr("1 - n_clustered / n_points"))
+        inspected.withColumn("outlier_share", F.expr("1 - n_clustered / n_points"))
         .withColumn("verdict", F.expr(verdict))
-        .withColumn("is_suitable", F.expr("nullif(verdict, 'too_few_points') = 'suitable'"))
+        .withColumn("is_suitable", F.expr("verdict = 'suitable'"))
+        .withColumn("is_confident", F.col("n_points") >= CONFIDENT_POINTS)
         .drop("n_clustered")
     )
 
 
-def _frames(points: DataFrame, key: str) -> DataFrame:
-    """Per data set, its size and a frame around its bulk, which far strays cannot stretch."""
-    bulk = [F.percentile_approx(axis, [0.01, 0.99], 500).alias(axis) for axis in XY]
-    edges = [
-        edge
-        for axis in XY
-        for edge in (
-            f"{axis}[0] - ({axis}[1] - {axis}[0]) / 8 AS {axis}_min",
-            f"{axis}[1] + ({axis}[1] - {axis}[0]) / 8 AS {axis}_max",
-        )
-    ]
-    summary = points.groupBy(key).agg(F.expr("count(*) AS n_points"), *bulk)
-    return summary.selectExpr(key, "n_points", *edges)
+def _find_clusters(
+    cells: np.ndarray, counts: np.ndarray, locations: np.ndarray
+) -> tuple[int, float, int]:
+    """The number of clusters, the densest over the sparsest, and the points in dense regions.
 
-
-def _find_clusters(cells: np.ndarray, counts: np.ndarray) -> tuple[int, float | None, int]:
-    """The number of clusters, the densest over the sparsest, and the points in dense regions."""
+    Each of a cell's distinct locations has set one random bit of its `locations`. Far clusters lie
+    in wider cells and so take no part in the ratio.
+    """
     for radius in _RADII:
         cell, neighbor = cells_within(cells, RASTER_SIDE, radius)
         around = np.bincount(cell, counts[neighbor])
@@ -113,12 +101,17 @@ def _find_clusters(cells: np.ndarray, counts: np.ndarray) -> tuple[int, float |
     # Weighing cells by the root of their count lets neither thin noise nor one stuck location
     # decide what density is usual.
     usual = np.quantile(around, 0.5, weights=np.sqrt(counts), method="inverted_cdf")
-    core = around >= max(TYPICAL_NEIGHBORS / 3, usual / 12)
+    core = around >= max(np.clip(usual / 2, 2, TYPICAL_NEIGHBORS / 3), usual / 12)
     linked = core[cell] & core[neighbor]
     region = components(len(cells), cell[linked], neighbor[linked])
-    extents = np.bincount(region, core)
-    clusters = np.flatnonzero(extents >= max(1, MIN_CLUSTER_SHARE * core.sum()))
-    densities = [np.median(around[region == cluster]) for cluster in clusters]
+
+    in_frame = np.bincount(region, core & in_bulk(cells)) > 0
+    is_large = np.bincount(region, core) >= MIN_CLUSTER_SHARE * core.sum()
+    densities = [np.median(around[region == own]) for own in np.flatnonzero(in_frame & is_large)]
+    seen = np.zeros(len(in_frame), np.uint64)
+    np.bitwise_or.at(seen, region[core], locations[core].view(np.uint64))
+    n_far = np.count_nonzero(~in_frame & (np.bitwise_count(seen) >= MIN_FAR_LOCATIONS))
+
     near_core = np.bincount(cell, core[neighbor]) > 0
-    ratio = max(densities) / min(densities) if densities else None
-    return len(clusters), ratio, int(counts[near_core].sum())
+    ratio = max(densities, default=1.0) / min(densities, default=1.0)
+    return len(densities) + int(n_far), ratio, int(counts[near_core].sum())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -16,12 +15,9 @@ from strayscan.operators.assignment import clusters_of_each, score_under_each, s
 from strayscan.operators.grouping import Grouping
 from strayscan.operators.outliers import cluster_statistics, flag_outliers
 from strayscan.operators.ranks import values_at_ranks
-from strayscan.operators.regions import GRID_SIDE, with_dense_region
+from strayscan.operators.regions import with_remoteness
 from strayscan.sources.scratch import checkpoint
 
-# Without labels, the density grid is made coarse enough to average this many points per cell.
-POINTS_PER_DENSITY_CELL = 3
-
 
 def sweep_multipliers(
     scored: DataFrame, clusters: Grouping, multipliers: Sequence[float]
@@ -107,16 +103,20 @@ def latest_labels(reviews: DataFrame) -> DataFrame:
     return reviews.where("marked_outlier IS NOT NULL").groupBy("point_id").agg(latest)
 
 
-def density_labels(points: DataFrame, model: Model) -> DataFrame:
-    """Stand-in labels for 2-D points that nobody has reviewed, from a method that has no k.
+def rate_against_density(
+    points: DataFrame, models: Mapping[str, Model], multipliers: Sequence[float]
+) -> DataFrame:
+    """`rate_against_labels` for 2-D points that nobody has reviewed, by a method that has no k.
 
-    Points in dense regions are ordinary, and those that do not even touch one are outliers. The
-    doubtful fringe between them is left out.
+    Points in dense regions count as ordinary, and those that do not even touch one as outliers.
+    The doubtful ones in between are reported as `n_fringe` and `n_fringe_flagged`. If all
+    candidates rate the same, none is best and `is_conclusive` is false.
     """
-    side = min(GRID_SIDE, max(1, math.isqrt(points.count() // POINTS_PER_DENSITY_CELL)))
-    located = with_dense_region(points, model.bounds, side)
-    clear = located.where("is_remote OR group_id IS NOT NULL")
-    return clear.select(*points.columns, F.expr("is_remote AS label"))
+    labelled = with_remoteness(points).withColumnRenamed("is_remote", "label")
+    rated = rate_against_labels(points, labelled, models, multipliers)
+    differ = F.max("f1").over(Window.partitionBy()) > F.min("f1").over(Window.partitionBy())
+    rated = rated.withColumns({"is_best": F.col("is_best") & differ, "is_conclusive": differ})
+    return rated.withColumnsRenamed({"n_open": "n_fringe", "n_open_flagged": "n_fringe_flagged"})
 
 
 def rate_against_labels(
@@ -128,7 +128,7 @@ def rate_against_labels(
     """Per model and multiplier, how well the flags match the `label` of the `labelled` points.
 
     Thresholds come from all `points`. `is_best` marks the highest `f1`; a tie goes to the higher
-    multiplier, then to the lowest model name.
+    multiplier, then to the lowest model name. `n_open` and `n_open_flagged` count null labels.
     """
     clusters = clusters_of_each(models)
     statistics = cluster_statistics(score_under_each(points, models), clusters.keys)
@@ -146,6 +146,8 @@ def rate_against_labels(
             F.expr("sum(IF(position < n_exceeded AND label, count, 0)) AS tp"),
             F.expr("sum(IF(position < n_exceeded AND NOT label, count, 0)) AS fp"),
             F.expr("sum(IF(position >= n_exceeded AND label, count, 0)) AS fn"),
+            F.expr("coalesce(sum(IF(label IS NULL, count, 0)), 0) AS n_open"),
+            F.expr("sum(IF(position < n_exceeded AND label IS NULL, count, 0)) AS n_open_flagged"),
         )
         .withColumn("f1", F.expr("coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0)"))
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from strayscan.jobs.weekly_thresholds import WeeklyThresholds
 from strayscan.operators import monitoring
 from strayscan.operators.assignment import score
 from strayscan.operators.regions import new_dense_regions
-from strayscan.operators.scaling import find_bounds
 from strayscan.plans.inputs import current_model, typed_points
 from strayscan.plans.shared_sql import FLAGGED, SCORED_TYPED_POINTS, THRESHOLD_COLUMNS, scored_under
 from strayscan.sources.scratch import scratch_folder
@@ -48,12 +49,18 @@ FROM dates CROSS JOIN usual LEFT JOIN daily USING (observed_date, cluster_id) GR
 """
 
 
-def emerging_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New dense groups among the last week's points, which call for a refit, not for alerts."""
+def emerging_regions(spark: SparkSession, data_dir: str, last_day: date | None = None) -> DataFrame:
+    """New dense groups in the week that ends on `last_day`. They call for a refit, not for alerts.
+
+    By default the week is the last one with regular traffic, and later stragglers count with it.
+    """
     # A sender's clock may be missing or ahead, but nothing is measured after it has arrived.
-    points = typed_points(spark, data_dir).withColumn("time", F.least("observed_at", "arrived_at"))
-    week_ago = points.selectExpr("max(time) - INTERVAL 7 DAYS").scalar()
-    return new_dense_regions(points, find_bounds(points), F.col("time") > week_ago)
+    day = F.to_date(F.least("observed_at", "arrived_at"))
+    points = typed_points(spark, data_dir)
+    if last_day:
+        points = points.where(day <= last_day)
+    last_day = last_day or monitoring.last_regular_day(points, day) or date.max
+    return new_dense_regions(points, day > last_day - timedelta(weeks=1))
 
 
 def rolling_baseline_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from strayscan.plans.shared_sql import (
     scored_under,
 )
 from strayscan.sources.models import load_models
-from strayscan.sources.scratch import materialize
+from strayscan.sources.scratch import Scratch, checkpoint, materialize
 from strayscan.sources.tables import read_table
 
 BUDGETS_PER_MILLE = (1, 5, 10)
@@ -45,7 +45,9 @@ def multiplier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many outliers each multiplier from 2 to 4 would find in the raw lines."""
     model = current_model(spark, data_dir)
     scored = score(line_points(spark, data_dir), model).select("cluster_id", "distance")
-    return tuning.sweep_multipliers(materialize(scored), clusters_of(model), multiplier_steps(0.25))
+    with Scratch() as scratch:
+        stored, multipliers = scratch.store(scored), multiplier_steps(0.25)
+        return checkpoint(tuning.sweep_multipliers(stored, clusters_of(model), multipliers))
 
 
 MULTIPLIER_SWEEP_SQL = f"""
@@ -104,10 +106,11 @@ def tune_without_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     Local density stands in for labels: a good pair flags the points that are remote from every
     dense region (`tp`, missing `fn`) and spares the points inside one (`fp`).
     """
-    points = materialize(line_points(spark, data_dir))
-    models = _models_named_by_k(points, CANDIDATE_KS)
-    labelled = tuning.density_labels(points, next(iter(models.values())))
-    return _with_k(tuning.rate_against_labels(points, labelled, models, multiplier_steps(0.25)))
+    with Scratch() as scratch:
+        points = scratch.store(line_points(spark, data_dir))
+        models = _models_named_by_k(points, CANDIDATE_KS)
+        rated = tuning.rate_against_density(points, models, multiplier_steps(0.25))
+        return checkpoint(_with_k(rated))
 
 
 def tune_on_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +119,8 @@ def tune_on_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = tuning.latest_labels(read_table(spark, data_dir, "point_reviews"))
     labelled = distinct_points(points).join(labels, "point_id")
     models = load_models(spark, data_dir)
-    return tuning.rate_against_labels(points, labelled, models, multiplier_steps(0.5))
+    rated = tuning.rate_against_labels(points, labelled, models, multiplier_steps(0.5))
+    return rated.drop("n_open", "n_open_flagged")
 
 
 TUNE_ON_REVIEWS_SQL = f"""
@@ -157,4 +161,6 @@ def learn_outlier_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_data_set_suitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, whether it has three to six clusters of similar density and few outliers."""
-    return assess_data_sets(materialize(line_points(spark, data_dir, "source_id")), "source_id")
+    with Scratch() as scratch:
+        points = scratch.store(line_points(spark, data_dir, "source_id"))
+        return checkpoint(assess_data_sets(points, "source_id"))

@@ -1,4 +1,5 @@
-from datetime import timedelta
+import shutil
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -153,9 +154,25 @@ def test_only_a_new_dense_group_emerges(spark, tmp_path):
         for at, (day, x, y) in enumerate([*dated, (99, None, 1.0)])
     ]
     data_dir = tables.write_folder(tmp_path, {"typed_points": rows})
-    (found,) = emerging_regions(spark, data_dir).collect()
+    (found,) = emerging_regions(spark, data_dir).where("is_cluster_sized").collect()
     assert found.n_points == pytest.approx(300, abs=15)
-    assert found[2:] == pytest.approx((440, 560, 104, 116), rel=0.05)
+    assert found[2:6] == pytest.approx((440, 560, 104, 116), rel=0.05)
+
+
+def test_the_samples_sixth_group_emerges_despite_a_far_and_a_late_row(spark, sample_dir, tmp_path):
+    def largest(data_dir, *last_day):
+        regions = emerging_regions(spark, data_dir, *last_day).collect()
+        return max(regions, key=lambda region: region.n_points)
+
+    folder = tmp_path / "typed_points.parquet"
+    folder.mkdir()
+    shutil.copy(f"{sample_dir}/typed_points.parquet", folder / "sample")
+    odd = [(-1, 1, tables.START, tables.START, 1e6, 1e6), (-2, 1, None, datetime(2024, 4, 10), 0.0, 0.0)]
+    tables.write_rows(folder / "odd", "typed_points", odd)
+    sixth = largest(sample_dir)
+    assert sixth.is_cluster_sized and sixth.n_points > 40
+    assert largest(str(tmp_path))[1:] == pytest.approx(sixth[1:], rel=0.15)
+    assert not largest(sample_dir, date(2024, 3, 24)).is_cluster_sized
 
 
 @pytest.mark.parametrize(

@@ -5,11 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from strayscan.operators import grouping, lloyd, ranks
+from strayscan.operators import grouping, lloyd, neighbors, ranks
 from strayscan.operators.cleaning import parse_points
 from strayscan.operators.grouping import Grouping
 from strayscan.operators.outliers import flag_outliers, select_outliers
-from strayscan.plans import delivered, scaling, tuning
+from strayscan.plans import delivered, inspection, monitoring, scaling, tuning
 from strayscan.plans.inputs import current_model, scored_typed_points, typed_points
 from strayscan.sources.tables import read_table
 from tests.support.compare import assert_matches_sql
@@ -42,6 +42,51 @@ def test_a_hot_group_of_identical_rows_is_spread_over_tasks(spark):
     assert Grouping(("lot",)).exclude(rows, sizes, "n_points > 1").count() == 10_000
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_hot_group_within_a_single_partition_is_spread_over_tasks(spark):
+    rows = spark.range(0, 30_000, numPartitions=1).selectExpr("id", "0 AS lot")
+    joined = Grouping(("lot",)).attach(rows, rows.groupBy("lot").count(), size="count")
+    assert joined.groupBy(F.spark_partition_id()).count().toPandas()["count"].max() < 10_000
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_probes_of_one_cell_are_spread_over_tasks(spark):
+    trails = spark.range(0, 30_000, numPartitions=1).selectExpr("id", "IF(id % 3 = 0, 0, id) AS cell")
+    met = neighbors.meet_in_cells(trails, spark.range(4).selectExpr("id DIV 3 AS cell"), 4)
+    loads = met.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert loads.sum() == 3 * 10_000 + 1 and loads.max() < 15_000
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_source_with_a_third_of_the_rows_meets_its_settings_in_many_tasks(
+    spark, awkward_dir, monkeypatch
+):
+    attach, tasks = Grouping.attach, set()
+
+    def watched(groups, *arguments, **options):
+        joined = attach(groups, *arguments, **options)
+        if groups.keys == ("source_id",):
+            placed = joined.select("source_id", F.spark_partition_id()).collect()
+            tasks.update(task for source, task in placed if source == 1)
+        return joined
+
+    monkeypatch.setattr(Grouping, "attach", watched)
+    monkeypatch.setattr(grouping, "ROWS_PER_SALT", 100)
+    # The model's few clusters may still be broadcast, but not the sources.
+    monkeypatch.setattr(Grouping, "can_broadcast", lambda own, *_: own.keys == ("cluster_id",))
+    result = monitoring.outlier_rates_by_source(spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, monitoring.OUTLIER_RATES_BY_SOURCE_SQL)
+    assert len(tasks) > 3
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_isolation_is_the_same_with_salted_cells(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(grouping, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(Grouping, "can_broadcast", lambda own, *_: own.keys == ("cluster_id",))
+    result = inspection.outlier_isolation(spark, awkward_dir)
+    assert_matches_sql(result, awkward_dir, inspection.OUTLIER_ISOLATION_SQL)
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize(
     ("query", "sql"),

@@ -80,8 +80,7 @@ def test_tuning_without_labels_picks_what_the_true_labels_would(spark, tmp_path)
     rng = np.random.default_rng(5)
     noise = rng.uniform((-300, -30), (1300, 130), (150, 2))
     points = np.vstack([tables.disc_points(rng, 30_000), noise])
-    lines = [(at, 1, "f", at, None, f"{x},{y}") for at, (x, y) in enumerate(points.tolist())]
-    data_dir = tables.write_folder(tmp_path, {"point_lines": lines})
+    data_dir = _lines_folder(tmp_path, points)
 
     planted, true_f1 = tables.is_stray(points), {}
     for k, model in fit_models(line_points(spark, data_dir), tuning.CANDIDATE_KS).items():
@@ -97,6 +96,24 @@ def test_tuning_without_labels_picks_what_the_true_labels_would(spark, tmp_path)
     assert true_f1[best] == pytest.approx(max(true_f1.values()), abs=0.01)
 
 
+def _lines_folder(folder, points):
+    lines = [(at, 1, "f", at, None, f"{x},{y}") for at, (x, y) in enumerate(points.tolist())]
+    return tables.write_folder(folder, {"point_lines": lines})
+
+
+def test_one_far_point_does_not_spoil_tuning_without_labels(spark, sample_dir, tmp_path):
+    points = np.vstack([plain.xy(plain.line_points(sample_dir)), [[1e6, 1e6]]])
+    trials = tuning.tune_without_labels(spark, _lines_folder(tmp_path, points)).collect()
+    (best,) = [row for row in trials if row.is_best]
+    assert best.is_conclusive and best.f1 > 0.4 and 0 < best.n_fringe_flagged < best.n_fringe
+    assert len({(row.tp + row.fn, row.n_fringe) for row in trials}) == 1
+
+
+def test_no_pair_is_best_if_none_stands_out(spark, tmp_path):
+    trials = tuning.tune_without_labels(spark, _lines_folder(tmp_path, np.ones((50, 2))))
+    assert rows_of(trials.select("is_best", "is_conclusive").distinct(), "*") == [(False, False)]
+
+
 def test_each_way_to_be_unsuitable_is_recognized(spark):
     rng = np.random.default_rng(6)
     nine = [(x, y) for x in (0, 500, 1000) for y in (0, 50, 100)]
@@ -112,7 +129,11 @@ def test_each_way_to_be_unsuitable_is_recognized(spark):
         "nine": (tables.disc_points(rng, 5000, nine), 9, "too_many_clusters"),
         "lopsided": (np.vstack([five, crowd]), 5, "uneven_density"),
         "noisy": (np.vstack([five, noise]), 5, "too_many_outliers"),
-        None: (five[:20], None, "too_few_points"),
+        "a small, far sixth": (np.vstack([five, five[:150:5] + (9e4, 9e3)]), 6, "suitable"),
+        "a far placeholder": (np.vstack([five, [[-9999, -9999]] * 30]), 5, "suitable"),
+        "forty": (tables.disc_points(rng, 40, tables.DISCS[:4]), 4, "suitable"),
+        "forty and a far one": (np.vstack([five[:40], [[1e9, 1e9]]]), 5, "suitable"),
+        None: (five[:1], 0, "too_few_clusters"),
     }
     frames = [
         pd.DataFrame({"name": name, "x": points[:, 0], "y": points[:, 1]})
@@ -121,12 +142,14 @@ def test_each_way_to_be_unsuitable_is_recognized(spark):
     result = assess_data_sets(spark.createDataFrame(pd.concat(frames)), "name").collect()
     found = {row.name: (row.n_points, row.n_clusters, row.verdict) for row in result}
     assert found == {name: (len(points), *rest) for name, (points, *rest) in data_sets.items()}
-    assert [row.is_suitable for row in result].count(True) == 4
+    assert all(row.is_suitable == (row.verdict == "suitable") for row in result)
+    assert {row.n_points for row in result if not row.is_confident} == {1, 40, 41}
 
 
 def test_large_sample_sources_suit_the_method(spark, sample_dir):
     result = tuning.check_data_set_suitability(spark, sample_dir).toPandas()
     assert result.n_points.sum() == len(plain.line_points(sample_dir))
+    assert result.drop(columns="source_id").notna().all().all()
     assert result[result.source_id == 1][["n_clusters", "verdict"]].values.tolist() == [
         [5, "suitable"]
     ]
