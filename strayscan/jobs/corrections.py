@@ -11,7 +11,7 @@ from strayscan.model import XY, Model
 from strayscan.operators.assignment import clusters_of, score
 from strayscan.operators.cleaning import distinct_points
 from strayscan.operators.outliers import flag_outliers
-from strayscan.sources.scratch import materialize
+from strayscan.sources.scratch import Scratch
 from strayscan.sources.snapshots import SnapshotTable
 
 _SCHEMA = (
@@ -44,27 +44,30 @@ class ScoredPointTable:
         points = distinct_points(rows).selectExpr(
             "*", "cast(NULL AS timestamp_ntz) AS fixed_at", "bigint(NULL) AS fix_id"
         )
-        self._commit(self._flag(self._score(points)))
+        with Scratch() as scratch:
+            self._commit(self._flag(scratch.store(self._score(points))))
 
     def apply(self, fixes: DataFrame) -> None:
         """Let each point's latest fix decide, and refresh the flags of all points.
 
-        Only points that have a fix are assigned again.
+        Only points that have a fix are assigned again, and the table meets the fixes in one join.
         """
         stored = self._table.read()
         earlier = stored.where("fix_id IS NOT NULL").select("point_id", *_LAST_FIX, *XY)
         leaves_a_point = ~F.col("is_delete") & all_finite(XY)
         position = [F.when(leaves_a_point, F.col(axis)).alias(axis) for axis in XY]
-        newest = materialize(
+        newest = (
             earlier.union(fixes.select("point_id", *_LAST_FIX, *position))
             .groupBy("point_id")
             .agg(F.max(F.struct(*_LAST_FIX, *XY)).alias("fix"))
             .select("point_id", "fix.*")
         )
-        untouched = stored.drop("is_outlier").join(newest, "point_id", "left_anti")
-        present = untouched.unionByName(self._score(newest.where("x IS NOT NULL")))
-        removed = newest.where("x IS NULL")
-        self._commit(self._flag(present).unionByName(removed, allowMissingColumns=True))
+        with Scratch() as scratch:
+            newest = scratch.store(newest)
+            untouched = stored.drop("is_outlier").join(newest, "point_id", "left_anti")
+            moved, removed = self._score(newest.where("x IS NOT NULL")), newest.where("x IS NULL")
+            present = scratch.store(untouched.unionByName(moved))
+            self._commit(self._flag(present).unionByName(removed, allowMissingColumns=True))
 
     def _score(self, points: DataFrame) -> DataFrame:
         scored = score(points, self._model)

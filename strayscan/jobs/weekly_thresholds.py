@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,53 +18,67 @@ from strayscan.operators.moments import (
     with_threshold,
 )
 from strayscan.sources.scratch import checkpoint
-from strayscan.sources.snapshots import SnapshotTable
+from strayscan.sources.snapshots import DatedSnapshotTable
 
 
 class WeeklyThresholds:
     """A stored table of each cluster's statistics over all points up to the end of each week.
 
-    A week is merged once, whole and in calendar order. Its Monday is the table's version, so
-    a week that is offered again changes nothing.
+    Weeks are merged in calendar order, and each merge writes only its own week. The newest week
+    stays open until a later one begins, so it may be offered in pieces, or again when it has grown.
+    Points that are offered twice count once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: Model):
         self._model = model
-        schema = f"week_start date, cluster_id bigint, {MOMENTS_SCHEMA}"
-        self._table = SnapshotTable(spark, folder, schema)
+        schema = f"week_start date, cluster_id bigint, {MOMENTS_SCHEMA}, last_at timestamp_ntz"
+        self._table = DatedSnapshotTable(spark, folder, schema, "week_start")
 
     def last_week(self) -> date | None:
-        """The Monday of the latest week that has been merged."""
-        version = self._table.version()
-        return date.fromordinal(version) if version > 0 else None
+        """The Monday of the newest week, which is still open."""
+        return max(self._table.days(), default=None)
 
-    def catch_up(self, points: DataFrame, today: date | None = None) -> None:
-        """Merge every later week of the valid `points`, by `arrived_at`, after a single scan.
-
-        On a live feed, give `today`, so that the running week waits until it is whole.
-        """
-        if today:
-            monday = today - timedelta(days=today.weekday())
-            points = points.where(f"arrived_at < TIMESTAMP_NTZ '{monday}'")
-        if merged := self.last_week():
-            points = points.where(f"arrived_at >= TIMESTAMP_NTZ '{merged + timedelta(weeks=1)}'")
-        scored = score(points, self._model).selectExpr(
-            "trunc(date(arrived_at), 'week') AS week_start",
-            "bigint(cluster_id) AS cluster_id",
+    def catch_up(self, points: DataFrame) -> None:
+        """Merge the open week and all later ones of the valid `points`, after a single scan."""
+        weeks, is_known = self._table.days(), F.lit(False)
+        if weeks:
+            points = points.where(f"arrived_at >= TIMESTAMP_NTZ '{weeks[-1]}'")
+            is_known = F.col("arrived_at") <= self._after(weeks[-1]).agg(F.max("last_at")).scalar()
+        scored = score(points, self._model).select(
+            F.expr("trunc(date(arrived_at), 'week') AS week_start"),
+            F.expr("bigint(cluster_id) AS cluster_id"),
+            is_known.alias("is_known"),
+            "arrived_at",
             "distance",
         )
-        arrivals = checkpoint(distance_moments(scored, ["week_start", "cluster_id"]))
+        keys, last_at = ["week_start", "cluster_id", "is_known"], F.expr("max(arrived_at) AS last_at")
+        arrivals = checkpoint(distance_moments(scored, keys, last_at))
         for (week,) in sorted(arrivals.select("week_start").distinct().collect()):
-            self._merge(week, arrivals.where(F.col("week_start") == week))
+            own = arrivals.where(F.col("week_start") == week)
+            before = self._after(max((each for each in weeks if each < week), default=None))
+            if week in weeks:
+                # An offer that covers what is stored of the open week rebuilds it. Any other only
+                # adds what has arrived since.
+                stored = self._after(week)
+                if _count(before) + _count(own.where("is_known")) < _count(stored):
+                    before, own = stored, own.where("NOT is_known")
+            self._commit(week, before.unionByName(own.drop("is_known")))
+            weeks.append(week)
 
     def read(self, multiplier: float = DEFAULT_MULTIPLIER) -> DataFrame:
         """The statistics and threshold of every cluster after every merged week."""
-        return with_threshold(self._table.read(), multiplier).drop("scatter")
+        return with_threshold(self._table.read(), multiplier).drop("scatter", "last_at")
+
+    def _after(self, week: date | None) -> DataFrame:
+        """The statistics as they stand at the end of a week; none for no week."""
+        return self._table.read(since=week or date.max).where(F.col("week_start") == week)
+
+    def _commit(self, week: date, parts: DataFrame) -> None:
+        # At most three rows per center are merged, which is not worth a shuffle.
+        merged = merge_moments(parts.coalesce(1), ["cluster_id"], F.expr("max(last_at) AS last_at"))
+        rows = merged.select(F.lit(week).alias("week_start"), "cluster_id", *MOMENTS, "last_at")
+        self._table.commit(rows, self._table.version() + 1, since=week)
+
 
-    def _merge(self, week: date, arrivals: DataFrame) -> None:
-        history = self._table.read()
-        so_far = history.where(F.col("week_start") == self.last_week())
-        # At most two rows per center are merged, which is not worth a shuffle.
-        merged = merge_moments(so_far.unionByName(arrivals).coalesce(1), ["cluster_id"])
-        latest = merged.select(F.lit(week).alias("week_start"), "cluster_id", *MOMENTS)
-        self._table.commit(history.union(latest).coalesce(1), week.toordinal())
+def _count(moments: DataFrame) -> int:
+    return moments.agg(F.sum("n_points")).first()[0] or 0

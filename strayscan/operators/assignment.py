@@ -45,16 +45,26 @@ def with_distance(points: DataFrame, axes: Sequence[str] = XY) -> DataFrame:
     return points.withColumn("distance", euclidean(axes, suffixed(axes, "center")))
 
 
+def with_cluster(points: DataFrame, model: Model) -> DataFrame:
+    """Add the `cluster_id` of the nearest center to valid points."""
+    return points.withColumn("cluster_id", cluster_under(model))
+
+
 def assign(points: DataFrame, model: Model) -> DataFrame:
     """Add `<axis>_scaled` and the `cluster_id` of the nearest center to valid points."""
-    return scale(points.withColumn("cluster_id", cluster_under(model)), model.bounds)
+    return scale(with_cluster(points, model), model.bounds)
 
 
 def score(points: DataFrame, model: Model) -> DataFrame:
     """Assign valid points, and add their center and the `distance` to it. Works on streams too."""
-    centers = centers_frame(points.sparkSession, model)
-    assigned = assign(points.drop(*centers.columns), model)
-    return with_distance(clusters_of(model).attach(assigned, centers), model.axes)
+    return score_assigned(with_cluster(points, model), model)
+
+
+def score_assigned(assigned: DataFrame, model: Model) -> DataFrame:
+    """What `score` adds, for points that already have their `cluster_id`. It stays in the JVM."""
+    centers = centers_frame(assigned.sparkSession, model)
+    points = scale(assigned.drop(*centers.drop("cluster_id").columns), model.bounds)
+    return with_distance(clusters_of(model).attach(points, centers), model.axes)
 
 
 def score_under_each(points: DataFrame, models: Mapping[str, Model]) -> DataFrame:

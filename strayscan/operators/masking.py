@@ -35,15 +35,22 @@ def leave_one_out(
 
     Adds `others_mean`, and `was_masked` if the plain rule lets the point pass. Among n points,
     one exceeds the others' mean by `a` of their deviations exactly if its ordinary z-score exceeds
-    a * sqrt((n - 1) / (n + a^2)), so no statistics are taken per point.
+    a * sqrt((n - 1) / (n + a^2)), so no statistics are taken per point. The farthest distance is
+    kept out of the cluster's sum, since taking a huge one out again would leave only rounding.
     """
-    size = F.col("n_points")
+    size, count = F.col("n_points"), F.expr("count(*) AS n_points")
+    farthest = scored.groupBy(*clusters.keys).agg(count, F.expr("max(distance) AS farthest"))
+    members = clusters.attach(scored, farthest).groupBy(*clusters.keys, "farthest")
+    rest = "sum(IF(distance < farthest, distance, 0)) + (count_if(distance = farthest) - 1) * farthest"
+    statistics = members.agg(count, *rule.spread_aggregates(), F.expr(rest).alias("rest"))
+
     critical = F.sqrt((size - 1) / (size + multiplier**2)) * multiplier
-    others_mean = F.expr("greatest(mean_distance - (distance - mean_distance) / (n_points - 1), 0)")
+    others_mean = F.expr("(rest + (farthest - distance)) / (n_points - 1)")
     return (
-        flag_outliers(scored, clusters, multiplier)
+        flag_outliers(scored, clusters, multiplier, statistics)
         .where((size >= min_size) & (F.col("z_score") > critical))
         .withColumns({"others_mean": others_mean, "was_masked": F.expr("NOT is_outlier")})
+        .drop("farthest", "rest")
     )
 
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from strayscan.session import build_session
 from tests.support import tables
@@ -25,6 +26,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Tables that look like production data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -38,3 +41,16 @@ def awkward_dir(tmp_path_factory):
 def pointless_dir(tmp_path_factory):
     """Models, but not a single usable point."""
     return tables.write_folder(tmp_path_factory.mktemp("pointless"), tables.pointless_rows())
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all tables that are written during a test."""
+    plans, begin = [], DataFrameWriter.__init__
+
+    def watched(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        begin(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", watched)
+    return plans

@@ -60,6 +60,11 @@ def test_the_planted_outliers_are_found_and_exported(spark, inbox, output):
     assert sorted(zip(predictions.xOriginal, predictions.yOriginal)) == sorted(GRIDS + PLANTED)
 
 
+def test_all_exports_and_the_result_share_one_search_for_centers(spark, inbox, output, written_plans):
+    run_file_job(spark, inbox, str(output), JobSettings(k=5)).write.parquet(f"{output}/result")
+    assert len(written_plans) == 5 and "".join(written_plans).count("ArrowEvalPython") == 1
+
+
 def test_each_run_replaces_all_output_of_the_one_before(spark, inbox, output):
     output.mkdir()
     (output / "notes.txt").write_text("not the job's")
@@ -70,6 +75,7 @@ def test_each_run_replaces_all_output_of_the_one_before(spark, inbox, output):
     run_file_job(spark, inbox, str(output), JobSettings(k=3, detect=False, remove=True))
     assert list(_predictions(output).columns) == ["xScaled", "yScaled", "clusterId"]
     assert (len(_predictions(output)), _report(output)) == (250, [])
+    assert [path.name for path in (output / "outliers").glob("[!.]*")] == ["_DETECTION_OFF"]
     assert len((output / "centers.csv").read_text().splitlines()) == 4
     assert (output / "notes.txt").read_text() == "not the job's"
 

@@ -130,7 +130,7 @@ def test_the_report_holds_the_returned_lines_under_its_title(spark, awkward_dir,
 def test_weeks_are_merged_once_and_without_the_earlier_points(spark, awkward_dir, tmp_path):
     points, model = typed_points(spark, awkward_dir), current_model(spark, awkward_dir)
     early = "date(arrived_at) < '2024-03-11'"
-    WeeklyThresholds(spark, str(tmp_path), model).catch_up(points, today=date(2024, 3, 17))
+    WeeklyThresholds(spark, str(tmp_path), model).catch_up(points.where(early))
     restarted = WeeklyThresholds(spark, str(tmp_path), model)
     assert restarted.last_week() == date(2024, 3, 4)
     for batch in (points.where(early), points.where(f"NOT {early}"), points):
@@ -138,6 +138,42 @@ def test_weeks_are_merged_once_and_without_the_earlier_points(spark, awkward_dir
     assert_matches_sql(restarted.read(), awkward_dir, monitoring.INCREMENTAL_THRESHOLDS_SQL)
 
 
+@pytest.mark.parametrize(
+    "offers",
+    [
+        ["day(arrived_at) < 13", "true", "day(arrived_at) < 20"],
+        ["day(arrived_at) < 13", "day(arrived_at) = 13", "day(arrived_at) = 13", "day(arrived_at) > 13"],
+    ],
+    ids=["grown", "in_pieces"],
+)
+def test_a_week_that_was_merged_unfinished_loses_no_rows(spark, awkward_dir, tmp_path, offers):
+    points, model = typed_points(spark, awkward_dir), current_model(spark, awkward_dir)
+    for offer in offers:
+        thresholds = WeeklyThresholds(spark, str(tmp_path), model)
+        thresholds.catch_up(points.where(offer))
+    assert_matches_sql(thresholds.read(), awkward_dir, monitoring.INCREMENTAL_THRESHOLDS_SQL)
+
+
+def test_scratch_tables_are_removed_when_released_and_no_others(spark, awkward_dir):
+    def is_there(table_files):
+        return all(files.exists(spark, path) for path in table_files)
+
+    given = read_table(spark, awkward_dir, "model_bounds")
+    with scratch.Scratch() as own:
+        first = own.replace(given, given)
+        first_files, second_files = first.inputFiles(), own.replace(first, first).inputFiles()
+        assert not is_there(first_files) and is_there(second_files)
+    assert not is_there(second_files) and is_there(given.inputFiles())
+
+
+def test_a_merge_of_fixes_joins_the_stored_table_once(spark, awkward_dir, tmp_path, written_plans):
+    table = ScoredPointTable(spark, str(tmp_path), current_model(spark, awkward_dir))
+    table.load(read_table(spark, awkward_dir, "typed_points"))
+    table.apply(read_table(spark, awkward_dir, "point_fixes"))
+    assert "".join(written_plans).count("LeftAnti") == 1
+    assert "hashpartitioning(point_id" not in written_plans[-1]
+
+
 def test_fixes_may_come_twice_out_of_order_and_after_a_stop(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
