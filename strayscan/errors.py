@@ -14,3 +14,7 @@ class MalformedInputError(ValueError):
 
 class ModelNotFoundError(LookupError):
     """A stored model lacks its bounds, its centers or both."""
+
+
+class OutOfOrderError(ValueError):
+    """A stream that needs its rows in order of arrival got older ones after newer ones."""

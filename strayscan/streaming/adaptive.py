@@ -2,7 +2,8 @@
 
 State keyed by cluster would send all of a hot cluster's points through one task. Instead, a batch
 is reduced to moments per cluster and arrival time, these are accumulated in order, and the points
-look up the result. No task sees more of a cluster than the distinct times of one day.
+look up the result. No task sees more of a cluster than one row per minute of a batch, or the distinct
+times of one minute.
 """
 
 from __future__ import annotations
@@ -29,9 +30,11 @@ from strayscan.operators.moments import (
 )
 from strayscan.sources import files
 from strayscan.sources.scratch import checkpoint
+from strayscan.streaming.order import note_out_of_order
 from strayscan.streaming.sinks import StreamJob, fold_into
 
 _TICKS = Grouping(("cluster_id", "arrived_at"), nullable=False)
+_MINUTE = "arrived_at - make_dt_interval(0, 0, 0, extract(SECOND FROM arrived_at))"
 _HISTORY = f"cluster_id bigint, arrived_at timestamp_ntz, {MOMENTS_SCHEMA}"
 _OUTLIERS = (
     "point_id bigint, cluster_id bigint, distance double, n_history bigint, threshold double"
@@ -44,11 +47,13 @@ def flag_against_history(
     output_dir: str,
     multiplier: float = DEFAULT_MULTIPLIER,
     interval: str | None = None,
+    strict: bool = False,
 ) -> StreamJob:
     """Append to `outliers` each point that is too far by the points with an earlier `arrived_at`.
 
     Batches must come in order of that time, but may be cut anywhere, even among equal times. A
-    row that is out of order counts as arriving at the latest time seen before its batch.
+    row that is out of order is taken to arrive at the latest time seen before its batch, and is
+    counted for `count_out_of_order`. With `strict`, it stops the stream instead.
     """
     spark, outliers_dir = rows.sparkSession, f"{output_dir}/outliers"
     scored = score(valid_points(rows), model).selectExpr(
@@ -56,22 +61,26 @@ def flag_against_history(
     )
 
     def judge(history: DataFrame, batch: DataFrame, number: int) -> DataFrame:
-        in_order = batch.withColumn("arrived_at", F.greatest("arrived_at", _latest(history)))
-        with cached(in_order) as points:
+        order = {
+            "is_late": F.col("arrived_at") < _latest(history),
+            "arrived_at": F.greatest("arrived_at", _latest(history)),
+        }
+        with cached(batch.withColumns(order)) as points:
+            note_out_of_order(spark, output_dir, number, points.where("is_late").count(), strict)
             # The latest time is kept apart, because the next batch may bring more points that tie.
             newest = F.coalesce(_latest(points), _latest(history))
             labels = {
-                "day": F.expr("cast(date(arrived_at) AS timestamp_ntz)"),
+                "minute": F.expr(_MINUTE),
                 "is_latest": F.col("arrived_at") == newest,
             }
             points, history = points.withColumns(labels), history.withColumns(labels)
             last_time = F.expr("max(arrived_at) AS arrived_at")
-            days = distance_moments(points, ["cluster_id", *labels], last_time)
-            days = checkpoint(history.unionByName(days))
+            minutes = distance_moments(points, ["cluster_id", *labels], last_time)
+            minutes = checkpoint(history.unionByName(minutes))
             # A replayed batch finds the same history, and rewrites its own folder identically.
-            found = _outliers(points, history, days, multiplier)
+            found = _outliers(points, history, minutes, multiplier)
             found.write.mode("overwrite").parquet(f"{outliers_dir}/batch={number}")
-        return merge_moments(days, ["cluster_id", "is_latest"], last_time).drop("is_latest")
+        return merge_moments(minutes, ["cluster_id", "is_latest"], last_time).drop("is_latest")
 
     def read() -> DataFrame:
         if not files.exists(spark, outliers_dir):
@@ -86,18 +95,18 @@ def _latest(rows: DataFrame) -> Column:
 
 
 def _outliers(
-    points: DataFrame, history: DataFrame, days: DataFrame, multiplier: float
+    points: DataFrame, history: DataFrame, minutes: DataFrame, multiplier: float
 ) -> DataFrame:
-    """Accumulate across whole days, then through each day, starting from what came before it."""
-    day = ["cluster_id", "day"]
-    # A carried part has no time, which sorts before every time of its day.
-    carried = earlier_moments(days, ["cluster_id"], "day").select(*day, *MOMENTS).distinct()
+    """Accumulate across whole minutes, then through each minute, starting from what came before it."""
+    minute = ["cluster_id", "minute"]
+    # A carried part has no time, which sorts before every time of its minute.
+    carried = earlier_moments(minutes, ["cluster_id"], "minute").select(*minute, *MOMENTS).distinct()
     own = F.expr("count(*) AS n_own"), F.expr("max(distance) AS farthest")
-    parts = distance_moments(points, [*day, "arrived_at"], *own)
+    parts = distance_moments(points, [*minute, "arrived_at"], *own)
     for earlier in (history, carried):
         parts = parts.unionByName(earlier, allowMissingColumns=True)
     limits = (
-        with_threshold(earlier_moments(parts, day, "arrived_at"), multiplier)
+        with_threshold(earlier_moments(parts, minute, "arrived_at"), multiplier)
         .where(f"n_points >= {rule.smallest_flaggable_size(multiplier)}")
         .where("std_distance > 0 AND farthest > threshold")
         .selectExpr(*_TICKS.keys, "n_own", "n_points AS n_history", "threshold")

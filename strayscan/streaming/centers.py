@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strayscan.model import Centers, Model
 from strayscan.operators.cleaning import valid_points
 from strayscan.operators.lloyd import PointBlocks
+from strayscan.streaming.order import note_out_of_order
 from strayscan.streaming.sinks import StreamJob, fold_into
 
 # `basis` is where a center stood before `day`, the latest date, counted in days since 1970.
@@ -22,16 +23,21 @@ _STATE = (
 
 
 def follow_with_centers(
-    rows: DataFrame, model: Model, output_dir: str, interval: str | None = None
+    rows: DataFrame,
+    model: Model,
+    output_dir: str,
+    interval: str | None = None,
+    strict: bool = False,
 ) -> StreamJob:
     """Keep the table `centers`: each center at the mean of all points ever assigned to it.
 
     All points of one date of `arrived_at` go to the centers as they stood before that date, so it
     does not matter where batches are cut. They must come in order of time; a row of a date that is
-    already over counts with the latest one.
+    already over goes with the latest one and is counted for `count_out_of_order`. With `strict`,
+    it stops the stream instead.
     """
 
-    def update(stored: DataFrame, batch: DataFrame, _number: int) -> DataFrame:
+    def update(stored: DataFrame, batch: DataFrame, number: int) -> DataFrame:
         state = stored.toArrow().sort_by("cluster_id")
         if state.num_rows:
             day, counts = state["day"][0].as_py(), state["n_points"].to_numpy()
@@ -41,6 +47,7 @@ def follow_with_centers(
             position = basis = model.centers.positions
             sums = np.zeros_like(position)
 
+        n_late = 0
         with PointBlocks(batch, model.bounds, F.expr("unix_date(date(arrived_at))")) as blocks:
             for part in blocks.parts():
                 if day is None or part > day:
@@ -48,6 +55,8 @@ def follow_with_centers(
                 (totals,) = blocks.totals([Centers(model.centers.ids, basis)], part)
                 counts, sums = counts + totals.counts, sums + totals.sums
                 position = np.divide(sums, counts[:, None], basis.copy(), where=counts[:, None] > 0)
+                n_late += int(totals.counts.sum()) if part < day else 0
+        note_out_of_order(batch.sparkSession, output_dir, number, n_late, strict)
 
         columns = {
             "cluster_id": model.centers.ids.astype(np.int64),

@@ -18,6 +18,7 @@ from strayscan.streaming import alerts, summaries
 from strayscan.streaming.adaptive import flag_against_history
 from strayscan.streaming.centers import follow_with_centers
 from strayscan.streaming.files import assign_arriving_lines
+from strayscan.streaming.order import count_out_of_order
 from strayscan.streaming.sinks import append_to
 from tests.support import plain, tables
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -81,6 +82,7 @@ def test_line_quality(feed):
 def test_source_bounds(feed):
     result = feed.run("typed_points", summaries.track_source_bounds)
     assert_matches_sql(result, feed.data_dir, streams.STREAM_RUNNING_BOUNDS_SQL)
+    assert "RocksDB" in (feed.output / "_checkpoints/bounds/offsets/0").read_text()
 
 
 def test_thresholds_ignore_repeats_from_later_batches(feed, model):
@@ -225,3 +227,22 @@ def test_a_point_out_of_order_is_judged_by_what_is_already_settled(spark, model,
     feed = Feed(spark, tables.write_folder(tmp_path, {"typed_points": rows}), tmp_path)
     result = feed.run("typed_points", lambda rows, out: flag_against_history(rows, model, out))
     assert rows_of(result, "point_id", "n_history") == [(40, 27)]
+    assert count_out_of_order(spark, str(feed.output)) == 1
+
+
+def _feed_that_goes_back(spark, folder):
+    rows = [(day, 1, None, tables.START + timedelta(days=day), 1.0, 1.0) for day in (3, 4, 1, 2, 5)]
+    return Feed(spark, tables.write_folder(folder, {"typed_points": rows}), folder)
+
+
+def test_rows_of_a_date_that_is_over_are_counted_once(spark, model, tmp_path):
+    feed = _feed_that_goes_back(spark, tmp_path)
+    feed.run("typed_points", lambda rows, out: follow_with_centers(rows, model, out))
+    assert count_out_of_order(spark, str(feed.output)) == 2
+
+
+@pytest.mark.parametrize("job", [flag_against_history, follow_with_centers])
+def test_a_strict_stream_refuses_rows_out_of_order(spark, model, tmp_path, job):
+    feed = _feed_that_goes_back(spark, tmp_path)
+    with pytest.raises(StreamingQueryException, match="batch 1 holds 2 rows older"):
+        feed.run("typed_points", lambda rows, out: job(rows, model, out, strict=True))
