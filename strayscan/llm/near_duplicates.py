@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -27,7 +28,7 @@ from strayscan.llm.frames import (
     without_copies,
 )
 from strayscan.llm.hashing import Words, counting, ngram_hashes, run_starts, text_chunks
-from strayscan.llm.overlaps import Threshold, linked_roots
+from strayscan.llm.overlaps import OverlapProduct, Threshold
 from strayscan.llm.singletons import summarize_singletons
 from strayscan.sources.scratch import Scratch, materialize
 
@@ -35,6 +36,18 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 
 
+@dataclass(frozen=True, eq=False)
+class JaccardJoin:
+    """All links between distinct shingle sets, and which documents have each set.
+
+    `links` has `doc_id`, the larger `other_id` and their `jaccard` similarity. Each id there is the
+    `first_id` of the `members` with the same set, which also lists their `doc_id` and `n_shingles`.
+    """
+
+    links: DataFrame
+    members: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -47,22 +60,26 @@ def near_duplicate_groups(
     threshold links. Rows without an id are left out, and of rows that share an id the greatest
     text counts. Other columns are ignored, and a table without rows gives none.
     """
-    if n_words < 1 or not 0 < percent <= 100:
-        raise ValueError("n_words must be at least 1, and percent must lie in (0, 100]")
-    texts, threshold = one_text_per_id(docs), Threshold(percent)
     with Scratch() as scratch:
-        schema = "doc_id bigint, n_shingles bigint, digest binary"
-        members = with_first_copy(texts.mapInArrow(partial(_digests, n_words), schema), scratch)
-        linkable = scratch.store(_linkable(texts, members, n_words, threshold))
-        entries = texts.join(broadcast_if_small(linkable), "doc_id", "semi").mapInArrow(
-            partial(_entries, n_words), "doc_id bigint, size bigint, shingle bigint"
-        )
-        roots = linked_roots(scratch.store(entries), threshold, scratch)
+        members, product = _product(docs, n_words, Threshold(percent), scratch)
+        roots = product.components()
         grouped = members.join(broadcast_if_small(roots), F.expr("first_id = node"), "left")
         component = F.coalesce("root", "first_id").alias("component_id")
         return materialize(grouped.select("doc_id", "n_shingles", component))
 
 
+def jaccard_join(
+    docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY_PERCENT
+) -> JaccardJoin:
+    """The links behind `near_duplicate_groups`, with odd rows treated in the same way.
+
+    A group of n near copies can have n² links, so prefer the groups where they are enough.
+    """
+    with Scratch() as scratch:
+        members, product = _product(docs, n_words, Threshold(percent), scratch)
+        return JaccardJoin(materialize(product.links()), materialize(members))
+
+
 def drop_near_duplicates(
     docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -76,6 +93,21 @@ def drop_near_duplicates(
     return unboxed(one_row_per_id(docs).join(broadcast_if_small(later), "doc_id", "anti"))
 
 
+def _product(
+    docs: DataFrame, n_words: int, threshold: Threshold, scratch: Scratch
+) -> tuple[DataFrame, OverlapProduct]:
+    """Every document with the `first_id` of its set, and the product of the sets that can link."""
+    if n_words < 1:
+        raise ValueError(f"a shingle needs at least one word, not {n_words}")
+    texts, schema = one_text_per_id(docs), "doc_id bigint, n_shingles bigint, digest binary"
+    members = with_first_copy(texts.mapInArrow(partial(_digests, n_words), schema), scratch)
+    linkable = scratch.store(_linkable(texts, members, n_words, threshold))
+    entries = texts.join(broadcast_if_small(linkable), "doc_id", "semi").mapInArrow(
+        partial(_entries, n_words), "doc_id bigint, size bigint, shingle bigint"
+    )
+    return members, OverlapProduct(scratch.store(entries), threshold, scratch)
+
+
 def _linkable(
     texts: DataFrame, members: DataFrame, n_words: int, threshold: Threshold
 ) -> DataFrame:
@@ -90,7 +122,7 @@ def _linkable(
     )
     shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
     judged = sets.join(private, "doc_id", "left")
-    return judged.where(threshold.within_reach(shared, F.col("n_shingles"))).select("doc_id")
+    return judged.where(shared >= threshold.least_overlap("n_shingles")).select("doc_id")
 
 
 def _shingle_sets(
@@ -111,7 +143,8 @@ def _shingle_sets(
         is_new = run_starts(shingles)
         is_new[offsets[:-1][counts > 0]] = True
         distinct = np.flatnonzero(is_new)
-        yield chunk["doc_id"].to_numpy(), np.diff(distinct.searchsorted(offsets)), shingles[distinct]
+        sizes = np.diff(distinct.searchsorted(offsets))
+        yield chunk["doc_id"].to_numpy(), sizes, shingles[distinct]
 
 
 def _digests(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,8 @@
 """The sparse product A·Aᵀ of a document by n-gram incidence matrix, as far as links need it.
 
 An entry of the product is the overlap of two documents. They link if it reaches a bound that their
-sizes give. The columns are split in two, so that a passage that many documents share, or a large
-group of near copies, is never expanded into all its pairs.
+sizes give. The columns are split in two, so that a passage that many documents share is never
+expanded into all its pairs.
 
 - Sparse columns have few entries each. They are multiplied in blocks, one per shuffle partition,
   and each block adds up its overlap counts before they are shuffled.
@@ -10,8 +10,9 @@ group of near copies, is never expanded into all its pairs.
   sparse product, and those that would link by dense columns alone. The latter must share one of
   their rarest dense columns (Bayardo et al., 2007), and these are multiplied in tiles.
 
-Pairs whose link would change no component are masked out. For that, every mostly dense row is first
-multiplied with two typical rows of its columns, which connects a group of near copies at once.
+Where only components are wanted, the pairs within a group that is known to be connected are masked
+out. To know such groups, every mostly dense row is first multiplied with two typical rows of its
+columns, which connects even a huge group of near copies at a linear cost.
 """
 
 from __future__ import annotations
@@ -36,119 +37,135 @@ class Threshold:
 
     percent: int
 
+    def __post_init__(self) -> None:
+        if not 0 < self.percent <= 100:
+            raise ValueError(f"percent must lie in (0, 100], not {self.percent}")
+
     def reached(self, overlap: Column, left: str = "a", right: str = "b") -> Column:
         """Whether an overlap links two rows, which are structs with a `size`."""
         sizes = F.col(f"{left}.size") + F.col(f"{right}.size")
         return (100 + self.percent) * overlap.cast("bigint") >= self.percent * sizes
 
-    def within_reach(self, overlap: Column, size: Column) -> Column:
-        """Whether an overlap links a row of this size with any row at all."""
-        return 100 * overlap.cast("bigint") >= self.percent * size
+    def least_overlap(self, size: str) -> Column:
+        """The smallest overlap that links a row of this size with any row at all."""
+        return F.expr(f"({self.percent} * {size} + 99) div 100")
 
 
-def linked_roots(entries: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
-    """The components of the links in a stored matrix of `doc_id`, `size` and `shingle` entries.
+class OverlapProduct:
+    """The product of a stored matrix of `doc_id`, `size` and `shingle` entries with its transpose.
 
-    Returns what `smallest_reachable` does.
-    """
-    counts = entries.groupBy("shingle").agg(F.count("*").alias("n_rows"))
-    dense_columns = scratch.store(counts.where(F.col("n_rows") > MAX_SPARSE_ENTRIES))
-    entries = entries.join(broadcast_if_small(dense_columns), "shingle", "left")
-    rarest_first = F.sort_array(F.collect_list(F.struct("n_rows", "shingle"))).shingle
-    by_row = entries.where("n_rows IS NOT NULL").groupBy("doc_id", "size")
-    dense_parts = scratch.store(by_row.agg(rarest_first.alias("dense")))
-
-    leading = scratch.store(_leading_entries(dense_parts, threshold))
-    sure = _completed(_pivot_pairs(leading, threshold, scratch), dense_parts, threshold)
-    known = smallest_reachable(sure, scratch)
-
-    facts = dense_parts.select("doc_id", F.size("dense").alias("n_dense"))
-    facts = facts.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    facts = broadcast_if_small(scratch.store(facts))
-    row = F.struct(
-        "doc_id",
-        "size",
-        F.coalesce("n_dense", F.lit(0)).alias("n_dense"),
-        F.coalesce("root", "doc_id").alias("group"),
-    ).alias("row")
-    sparse = entries.where("n_rows IS NULL").join(facts, "doc_id", "left").select("shingle", row)
-    leading = leading.drop("n_dense").join(facts, "doc_id").select("shingle", "rest", row)
-
-    terms = _sparse_terms(sparse, threshold).unionByName(_dense_pairs(leading, threshold, scratch))
-    pairs = scratch.store(terms.groupBy("a", "b").agg(F.sum("overlap").alias("overlap")))
-    return smallest_reachable(known.union(_completed(pairs, dense_parts, threshold)), scratch)
-
-
-def _sparse_terms(entries: DataFrame, threshold: Threshold) -> DataFrame:
-    """The outer products of the sparse columns. Equal columns are multiplied once."""
-    columns = entries.groupBy("shingle").agg(F.sort_array(F.collect_list("row")).alias("rows"))
-    mixed = columns.where("array_min(rows.group) < array_max(rows.group)")
-    weighted = mixed.groupBy("rows").agg(F.count("*").alias("overlap"))
-    firsts = weighted.select("*", F.posexplode("rows").alias("index", "a"))
-    pairs = firsts.select("a", F.explode(F.slice("rows", 1, F.col("index"))).alias("b"), "overlap")
-    return pairs.where(F.expr("a.group != b.group") & threshold.reached(F.least("a.size", "b.size")))
-
-
-def _leading_entries(dense_parts: DataFrame, threshold: Threshold) -> DataFrame:
-    """The dense entries that can be the first that a linked pair shares, and the `rest` from there."""
-    n_dense = F.size("dense")
-    needed = F.expr(f"({threshold.percent} * size + 99) div 100")
-    count = F.greatest(n_dense - needed + 1, F.lit(0)).cast("int")
-    listed = F.posexplode(F.slice("dense", 1, count)).alias("index", "shingle")
-    entries = dense_parts.select("doc_id", "size", n_dense.alias("n_dense"), listed)
-    return entries.withColumn("rest", F.expr("n_dense - index")).drop("index")
-
-
-def _pivot_pairs(leading: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
-    """Pair each row with the least unusual row of its columns, and with one drawn by lot."""
-    rows = leading.select("shingle", F.struct("doc_id", "size", "n_dense").alias("a"))
-    scores = F.expr("a.size - a.n_dense"), F.xxhash64("a.doc_id")
-    best = [F.min(F.struct(score.alias("score"), F.col("a").alias("b"))) for score in scores]
-    pivots = scratch.store(rows.groupBy("shingle").agg(F.array(*best).alias("pivots")))
-    offers = rows.join(broadcast_if_small(pivots, weight=4), "shingle")
-    offers = offers.select("a", F.posexplode("pivots").alias("kind", "offer"))
-    fitting = threshold.reached(F.least("a.n_dense", "offer.b.n_dense"), "a", "offer.b")
-    chosen = offers.where(fitting).groupBy("a", "kind").agg(F.min("offer").b.alias("b"))
-    return chosen.where("a != b").select("a", "b", F.lit(0).alias("overlap")).distinct()
-
-
-def _dense_pairs(leading: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
-    """The pairs from different groups that share a leading entry and have enough after it.
-
-    In each column, only the rows outside its largest group are multiplied with the others.
+    Within it, the two rows of a pair are the structs `a` and `b`.
     """
-    groups = leading.groupBy("shingle", "row.group").count()
-    columns = groups.groupBy("shingle").agg(
-        F.max(F.struct("count", "group")).group.alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / TILE_ROWS).alias("n_down"),
-        F.ceil(F.sum("count") / TILE_ROWS).alias("n_across"),
-    )
-    entries = leading.join(broadcast_if_small(scratch.store(columns.where("n_down > 0"))), "shingle")
-
-    def tiled(rows: DataFrame, own: str, every: str, side: str) -> DataFrame:
-        return rows.select(
-            "shingle",
-            F.pmod(F.xxhash64("row.doc_id"), F.col(f"n_{own}")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"n_{every}") - 1)).alias(every),
-            F.col("row").alias(side),
-            F.col("rest").alias(f"rest_{side}"),
-        )
 
-    outsiders = tiled(entries.where("row.group != largest"), "down", "across", "a")
-    pairs = outsiders.join(tiled(entries, "across", "down", "b"), ["shingle", "down", "across"])
-    pairs = pairs.where(F.expr("a.group != b.group") & threshold.reached(F.least("rest_a", "rest_b")))
-    return pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b", "0L AS overlap")
-
-
-def _completed(pairs: DataFrame, dense_parts: DataFrame, threshold: Threshold) -> DataFrame:
-    """Add the dense columns' share to each overlap that needs it, and return the links."""
-    overlap = F.col("overlap")
-    hopeful = threshold.reached(overlap + F.least("a.n_dense", "b.n_dense"))
-    undecided = pairs.where(hopeful & ~threshold.reached(overlap))
-    for side in "ab":
-        parts = dense_parts.selectExpr(f"doc_id AS id_{side}", f"dense AS dense_{side}")
-        undecided = undecided.join(parts.hint("merge"), F.expr(f"{side}.doc_id = id_{side}"))
-    total = overlap + F.size(F.array_intersect("dense_a", "dense_b"))
-    ids = "a.doc_id AS node", "b.doc_id AS root"
-    decided = pairs.where(threshold.reached(overlap)).selectExpr(*ids)
-    return decided.union(undecided.where(threshold.reached(total)).selectExpr(*ids))
+    def __init__(self, entries: DataFrame, threshold: Threshold, scratch: Scratch):
+        self._threshold, self._scratch = threshold, scratch
+        counts = entries.groupBy("shingle").agg(F.count("*").alias("n_rows"))
+        dense = broadcast_if_small(scratch.store(counts.where(counts.n_rows > MAX_SPARSE_ENTRIES)))
+        rarest_first = F.sort_array(F.collect_list(F.struct("n_rows", "shingle"))).shingle
+        by_row = entries.join(dense, "shingle").groupBy("doc_id", "size")
+        self._dense_parts = scratch.store(
+            by_row.agg(rarest_first.alias("dense"), F.count("*").alias("n_dense"))
+        )
+        self._sparse_entries = entries.join(dense, "shingle", "anti")
+
+    def links(self) -> DataFrame:
+        """Every linked pair as `doc_id`, the larger `other_id` and their `jaccard` similarity."""
+        pairs = self._hopeful_pairs(self._dense_parts.selectExpr("*", "doc_id AS root"))
+        links = self._completed(pairs)
+        jaccard = "overlap / (a.size + b.size - overlap) AS jaccard"
+        return links.selectExpr("b.doc_id", "a.doc_id AS other_id", jaccard)
+
+    def components(self) -> DataFrame:
+        """What `smallest_reachable` returns for all links, from as few of them as it takes."""
+        ids, reached = ("a.doc_id", "b.doc_id"), self._threshold.reached(F.col("overlap"))
+        sure = self._completed(self._pivot_pairs()).select(*ids).toDF("node", "root")
+        known = smallest_reachable(sure, self._scratch)
+        grouped = self._dense_parts.join(known, F.expr("doc_id = node"), "left")
+        pairs = self._scratch.store(self._hopeful_pairs(grouped))
+        links = pairs.where(reached).union(self._completed(pairs.where(~reached)))
+        return smallest_reachable(known.union(links.select(*ids)), self._scratch)
+
+    def _hopeful_pairs(self, grouped: DataFrame) -> DataFrame:
+        """The pairs that can still reach their bound, with their `overlap` in sparse columns.
+
+        Pairs whose dense parts have the same `root` in `grouped` are left out.
+        """
+        facts = self._scratch.store(grouped.select("doc_id", "n_dense", "root"))
+        facts = broadcast_if_small(facts)
+        n_dense, group = F.coalesce("n_dense", F.lit(0)), F.coalesce("root", "doc_id")
+        row = F.struct("doc_id", "size", n_dense.alias("n_dense"), group.alias("group"))
+        sparse = self._sparse_entries.join(facts, "doc_id", "left").withColumn("row", row)
+        leading = self._leading_entries().drop("n_dense").join(facts, "doc_id")
+        terms = self._sparse_terms(sparse).union(self._dense_pairs(leading.withColumn("row", row)))
+        pairs = terms.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"))
+        at_most = F.col("overlap") + F.least("a.n_dense", "b.n_dense")
+        return pairs.where(self._threshold.reached(at_most))
+
+    def _sparse_terms(self, entries: DataFrame) -> DataFrame:
+        """The outer products of the sparse columns. Equal columns are multiplied once."""
+        columns = entries.groupBy("shingle").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+        mixed = columns.where("array_min(rows.group) < array_max(rows.group)")
+        weighted = mixed.groupBy("rows").agg(F.count("*").alias("overlap"))
+        firsts = weighted.select("*", F.posexplode("rows").alias("index", "a"))
+        pairs = firsts.selectExpr("a", "explode(slice(rows, 1, index)) AS b", "overlap")
+        return pairs.where(self._may_link("a.size", "b.size"))
+
+    def _leading_entries(self) -> DataFrame:
+        """The dense entries that can be a linked pair's first shared one, with the `rest` count."""
+        count = F.greatest(F.col("n_dense") - self._threshold.least_overlap("size") + 1, F.lit(0))
+        listed = F.posexplode(F.slice("dense", 1, count.cast("int"))).alias("index", "shingle")
+        entries = self._dense_parts.select("doc_id", "size", "n_dense", listed)
+        return entries.withColumn("rest", F.expr("n_dense - index"))
+
+    def _pivot_pairs(self) -> DataFrame:
+        """Pair each row with the least unusual row of its columns, and with one drawn by lot."""
+        rows = self._leading_entries().selectExpr("shingle", "struct(doc_id, size, n_dense) AS a")
+        scores = "a.size - a.n_dense", "xxhash64(a.doc_id)"
+        best = [F.expr(f"min(struct({score} AS score, a AS b))") for score in scores]
+        pivots = self._scratch.store(rows.groupBy("shingle").agg(F.array(*best).alias("pivots")))
+        offers = rows.join(broadcast_if_small(pivots, weight=4), "shingle")
+        offers = offers.select("a", F.posexplode("pivots").alias("kind", "offer"))
+        fitting = self._threshold.reached(F.least("a.n_dense", "offer.b.n_dense"), "a", "offer.b")
+        chosen = offers.where(fitting).groupBy("a", "kind").agg(F.min("offer").b.alias("b"))
+        return chosen.where("a != b").selectExpr("a", "b", "0L AS overlap")
+
+    def _dense_pairs(self, leading: DataFrame) -> DataFrame:
+        """The pairs from different groups that share a leading entry and have enough after it.
+
+        In each column, only the rows outside its largest group are multiplied with the others.
+        """
+        groups = leading.groupBy("shingle", "row.group").count()
+        columns = groups.groupBy("shingle").agg(
+            F.max(F.struct("count", "group")).group.alias("largest"),
+            F.ceil((F.sum("count") - F.max("count")) / TILE_ROWS).alias("n_down"),
+            F.ceil(F.sum("count") / TILE_ROWS).alias("n_across"),
+        )
+        columns = self._scratch.store(columns.where("n_down > 0"))
+        entries = leading.join(broadcast_if_small(columns), "shingle")
+
+        def tiled(rows: DataFrame, own: str, every: str, side: str) -> DataFrame:
+            return rows.select(
+                "shingle",
+                F.pmod(F.xxhash64("row.doc_id"), F.col(f"n_{own}")).alias(own),
+                F.explode(F.sequence(F.lit(0), F.col(f"n_{every}") - 1)).alias(every),
+                F.col("row").alias(side),
+                F.col("rest").alias(f"rest_{side}"),
+            )
+
+        outsiders = tiled(entries.where("row.group != largest"), "down", "across", "a")
+        pairs = outsiders.join(tiled(entries, "across", "down", "b"), ["shingle", "down", "across"])
+        pairs = pairs.where(self._may_link("rest_a", "rest_b"))
+        return pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b", "0L AS overlap")
+
+    def _may_link(self, *limits: str) -> Column:
+        """Whether a pair is not masked out, and would link with the least of these overlaps."""
+        return F.expr("a.group != b.group") & self._threshold.reached(F.least(*limits))
+
+    def _completed(self, pairs: DataFrame) -> DataFrame:
+        """Add the dense columns' share to each `overlap`, and keep the pairs that then link."""
+        for side in "ab":
+            parts = self._dense_parts.selectExpr(f"doc_id AS id_{side}", f"dense AS dense_{side}")
+            pairs = pairs.join(parts.hint("merge"), F.expr(f"{side}.doc_id = id_{side}"), "left")
+        shared = "coalesce(array_size(array_intersect(dense_a, dense_b)), 0)"
+        totals = pairs.selectExpr("a", "b", f"overlap + {shared} AS overlap")
+        return totals.where(self._threshold.reached(F.col("overlap")))

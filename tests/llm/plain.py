@@ -35,12 +35,17 @@ def repeats(texts, length):
     return result
 
 
-def near_duplicates(texts, n=5, percent=75):
-    """Per id: the size of its shingle set and the smallest id that it reaches."""
+def shingle_sets(texts, n=5):
     sets = {}
     for doc_id, text in texts.items():
         words = lowered_words(text)
         sets[doc_id] = {words[at : at + n] for at in range(max(len(words) - n + 1, bool(words)))}
+    return sets
+
+
+def near_duplicates(texts, n=5, percent=75):
+    """Per id: the size of its shingle set and the smallest id that it reaches."""
+    sets = shingle_sets(texts, n)
     group = {doc_id: {doc_id} for doc_id in sets}
     for one, other in combinations(sets, 2):
         smaller, larger = sorted((len(sets[one]), len(sets[other])))

@@ -1,10 +1,11 @@
 import random
+from itertools import combinations
 
 import pytest
 
 from strayscan.llm import frames, overlaps, queries, singletons
 from strayscan.llm.components import smallest_reachable
-from strayscan.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from strayscan.llm.near_duplicates import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from strayscan.sources.scratch import Scratch
 from tests.llm import made_up, plain
 from tests.support.compare import rows_of
@@ -27,7 +28,8 @@ def test_the_threshold_chains_short_texts_and_odd_rows(spark):
     def first(n, stem="w"):
         return " ".join(f"{stem}{at}" for at in range(n))
 
-    texts = [(3, first(13)), (2, first(16)), (1, first(20)), (4, first(15, "v")), (5, first(19, "v"))]
+    texts = [(3, first(13)), (2, first(16)), (1, first(20))]
+    texts += [(4, first(15, "v")), (5, first(19, "v"))]
     texts += [(6, "Two Words"), (7, "two\twords\n"), (8, "two words more"), (9, "É"), (10, "é")]
     texts += [(11, None), (12, ""), (13, " "), (14, "x " * 9), (15, "x " * 5), (16, "x " * 4)]
     texts += [(None, "two words"), (17, "a"), (17, "two words"), (17, "two words")]
@@ -61,20 +63,27 @@ def test_groups_around_the_threshold_equal_brute_force(spark, monkeypatch, max_s
     assert 20 < len({group for _, group in expected.values()}) < 200
 
 
-def test_other_settings_on_a_tiny_vocabulary_equal_brute_force(spark):
+def test_the_join_loses_no_link_on_a_tiny_vocabulary(spark):
     rng = random.Random(3)
-    texts = _numbered(rng, [rng.choices("abcdefg", k=rng.randrange(14)) for _ in range(200)])
-    assert _groups(spark, texts, 2, 50) == plain.near_duplicates(texts, 2, 50)
+    texts = _numbered(rng, [rng.choices("aabbcdefg", k=rng.randrange(1, 14)) for _ in range(300)])
+    sets = plain.shingle_sets(texts, 2)
+    first = {key: min(twin for twin in sets if sets[twin] == own) for key, own in sets.items()}
+    pairs = combinations(sorted(set(first.values())), 2)
+    similar = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs]
+
+    joined = jaccard_join(made_up.texts_frame(spark, texts), n_words=2, percent=50)
+    assert rows_of(joined.links, "*") == [link for link in similar if link[2] >= 0.5] != []
+    assert rows_of(joined.members, "doc_id", "first_id") == sorted(first.items())
 
 
 def test_a_large_group_of_near_copies_is_not_expanded_into_its_pairs(spark, monkeypatch):
-    completed, n_pairs = overlaps._completed, []
+    completed, n_pairs = overlaps.OverlapProduct._completed, []
 
-    def counting(pairs, *rest):
+    def counting(product, pairs):
         n_pairs.append(pairs.count())
-        return completed(pairs, *rest)
+        return completed(product, pairs)
 
-    monkeypatch.setattr(overlaps, "_completed", counting)
+    monkeypatch.setattr(overlaps.OverlapProduct, "_completed", counting)
     rng = random.Random(4)
     base = made_up.words(rng, 200)
     texts = {at: " ".join(made_up.edited(rng, base, 2)) for at in range(1, 1500)}
