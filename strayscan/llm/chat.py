@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -119,9 +120,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text`, normally as one row per conversation.
 
-    Returns `conv_id`, `section`, `part`, the `text`, its `loss_mask` and `n_escaped_turns`. The mask
-    lists the code points of each assistant body, with `start` from 0 and `end` exclusive. A very
-    long conversation has several rows, cut between turns, which join up by section and part.
+    Returns `conv_id`, `section`, `part`, the `text`, its `loss_mask` and `n_escaped_turns`. The
+    mask lists the code points of each assistant body, with `start` from 0 and `end` exclusive. A
+    very long conversation has several rows, cut between turns, which join up by section and part.
 
     A null text or role is empty, and null ids form one conversation. Turns without a number come
     last, in a null section. Ties go by role and then text, and repeated rows are turns of their
@@ -162,8 +163,9 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """Digests of what formatted conversations hold, to be checked against their source.
 
     Per `conv_id`: `n_turns` and `turns_sha256` of the parsed roles and texts, each followed by a
-    line feed; `loss_chars` and `loss_sha256` of the unescaped text under the mask; `formatted_chars`
-    and `n_escaped_turns`. A conversation streams through its digests one row at a time.
+    line feed; `loss_chars` and `loss_sha256` of the unescaped text under the mask;
+    `formatted_chars` and `n_escaped_turns`. A conversation streams through its digests one row at a
+    time.
     """
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -171,21 +173,21 @@ def read_back(formatted: DataFrame) -> DataFrame:
             yield {"conv_id": conv_id, **_digests(parts)}
 
     order = map(F.asc_nulls_last, ("conv_id", "section", "part"))
-    return formatted.repartition("conv_id").sortWithinPartitions(*order).mapInArrow(
+    conversations = formatted.repartition("conv_id").sortWithinPartitions(*order)
+    return conversations.mapInArrow(
         lambda batches: _batches(digests(batches), _DIGESTS), from_arrow_schema(_DIGESTS)
     )
 
 
 def _digests(parts: Iterable[dict]) -> dict:
-    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_escaped_turns"], 0)
+    of_turns, of_loss, counts = hashlib.sha256(), hashlib.sha256(), Counter()
     for part in parts:
         text, turns = part["text"], parse_turns(part["text"])
         trained = "".join(unescape(text[span["start"] : span["end"]]) for span in part["loss_mask"])
         of_turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in turns).encode())
         of_loss.update(trained.encode())
-        for name, more in zip(counts, (len(turns), len(trained), len(text), part["n_escaped_turns"])):
-            counts[name] += more
+        counts.update(n_turns=len(turns), n_escaped_turns=part["n_escaped_turns"])
+        counts.update(loss_chars=len(trained), formatted_chars=len(text))
     return {**counts, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
 
 

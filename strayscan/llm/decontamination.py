@@ -33,8 +33,8 @@ MAX_BITMAP_BITS = 2**27
 
 _KEY = ["doc_id", "text_hash"]
 _FINGERPRINTS = (
-    "n_words bigint, fingerprints array<struct<"
-    "fingerprint bigint, window bigint, position bigint, before array<bigint>, after array<bigint>>>"
+    "n_words bigint, fingerprints array<struct<fingerprint bigint, window bigint, "
+    "position bigint, before array<bigint>, after array<bigint>>>"
 )
 
 
@@ -100,7 +100,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, longest: int) -> tuple[DataFr
         end = F.col("position") + _common_length("after", "item_after")
         spans = met.withColumn("span", F.struct(first.alias("first"), end.alias("end")))
         spans = spans.where("span.end - span.first >= window")
-        words = F.transform(F.collect_set("span"), lambda span: F.sequence(span.first, span.end - 1))
+        words = F.transform(F.collect_set("span"), lambda own: F.sequence(own.first, own.end - 1))
         hits = spans.groupBy(*_KEY).agg(
             F.sort_array(F.array_distinct(F.flatten(words))).alias("hit"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),

@@ -55,7 +55,7 @@ def audit_replicas(
         read_warc(spark, folder, with_content=False).withColumn("side", F.lit(side))
         for side, folder in zip(_SIDES, (primary, replica))
     ]
-    records = sides[0].unionByName(sides[1]).withColumnsRenamed({"offset": "node", "sha256": "hash"})
+    records = DataFrame.union(*sides).withColumnsRenamed({"offset": "node", "sha256": "hash"})
     with Scratch() as scratch:
         levels = _levels(records, range_bytes, scratch)
         roots = materialize(_compared(levels.pop(), "hash"))
@@ -89,7 +89,7 @@ def _levels(leaves: DataFrame, range_bytes: int, scratch: Scratch) -> list[DataF
 
 def _compared(nodes: DataFrame, *details: str) -> DataFrame:
     """Each node with a struct of its details for either side, and whether their hash `agrees`."""
-    sides = [F.max(F.when(F.col("side") == side, F.struct(*details))).alias(side) for side in _SIDES]
+    sides = [F.max(F.when(nodes.side == side, F.struct(*details))).alias(side) for side in _SIDES]
     compared = nodes.groupBy(*_NODE).agg(*sides)
     return compared.withColumn("agrees", F.expr("primary.hash <=> replica.hash"))
 

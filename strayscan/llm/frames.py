@@ -72,7 +72,7 @@ def with_first_copy(digests: DataFrame, scratch: Scratch) -> DataFrame:
     A null digest equals no other.
     """
     digests = scratch.store(digests)
-    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    groups = digests.groupBy("digest").agg(F.expr("min(doc_id) AS first_id"), F.expr("count(*) n"))
     copied = scratch.store(groups.where("n > 1").drop("n"))
     members = digests.join(broadcast_if_small(copied, weight=2), "digest", "left")
     members = members.withColumn("first_id", F.coalesce("first_id", "doc_id")).drop("digest")

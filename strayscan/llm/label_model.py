@@ -101,7 +101,8 @@ def _maximise(
 
     on_good, on_bad = [], []
     for rule in range(n_rules):
-        on_good.append(share(voting(good, rule, 1), voting(good, rule, -1), BELIEVED_ACCURACY_ON_GOOD))
+        accuracy = share(voting(good, rule, 1), voting(good, rule, -1), BELIEVED_ACCURACY_ON_GOOD)
+        on_good.append(accuracy)
         accuracy = share(voting(bad, rule, -1), voting(bad, rule, 1), BELIEVED_ACCURACY_ON_BAD)
         # A rule may turn out to be worthless, but its votes never count for the opposite side.
         on_bad.append(max(accuracy, 1 - on_good[-1]))

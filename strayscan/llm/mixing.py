@@ -159,7 +159,7 @@ def _cutoffs(rows: DataFrame, by_source: Grouping) -> DataFrame:
     ranked = ranked.withColumn("band", F.floor(F.col("rank") * F.sqrt("n_docs")))
 
     def with_room(sizes: DataFrame, order: str, room: str) -> DataFrame:
-        """Total sizes by `order`, and tell how much of `room` is left when each one's turn comes."""
+        """Total sizes by `order`, and tell how much of `room` is left at each one's turn."""
         totals = sizes.groupBy("source", "n_docs", room, order).agg(F.sum("size").alias("size"))
         before = F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
         return totals.withColumn("room", F.col(room) - before)

@@ -62,7 +62,9 @@ RULES = (
     Rule("capitals", bad="n_capitals > 0.3 * word_chars", good="n_capitals < 0.1 * word_chars"),
     Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines", good="n_dup_lines < 0.1 * n_lines"),
     Rule(
-        "repeated_words", bad="n_repeat_words > 0.3 * n_words", good="n_repeat_words < 0.1 * n_words"
+        "repeated_words",
+        bad="n_repeat_words > 0.3 * n_words",
+        good="n_repeat_words < 0.1 * n_words",
     ),
     Rule(
         "word_length",
@@ -164,5 +166,5 @@ def _words_in_repeats(windows: Column) -> Column:
         before, after = F.get(windows, index - 1), F.get(windows, index + 1)
         return (window.phrase == before.phrase) | (window.phrase == after.phrase)
 
-    covered = F.transform(F.filter(windows, is_repeated), lambda own: F.sequence(own.at, own.at + 2))
+    covered = F.transform(F.filter(windows, is_repeated).at, lambda at: F.sequence(at, at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))

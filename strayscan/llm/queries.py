@@ -65,7 +65,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to 100-byte strings that occurred before, and a digest of the rest."""
+    """What each document loses to 100-byte strings seen before, and a digest of the rest."""
     return remove_repeats(spread(read_corpus(spark, data_dir, "documents"))).select(
         "doc_id",
         "n_bytes",

@@ -66,7 +66,7 @@ def common_words(docs: DataFrame, n_words: int = DICTIONARY_WORDS) -> DataFrame:
 def fit_secret_model(
     labelled: DataFrame, dictionary: DataFrame, max_rows: int = MAX_TRAINING_ROWS, seed: int = SEED
 ) -> SecretModel:
-    """Fit on up to `max_rows` distinct findings with the columns that `score` takes and `is_secret`.
+    """Fit on up to `max_rows` distinct findings, given as for `score` and with `is_secret`.
 
     Findings without a label or candidate are ignored. Raises `ValueError` unless both labels occur.
     """

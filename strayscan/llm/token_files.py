@@ -114,8 +114,8 @@ def write_token_files(
 ) -> None:
     """Tokenize every row's whole `text` into one flat file per partition, in a new folder.
 
-    `vocabulary` is the path of a tiktoken rank file. A null text is an empty document, repeated rows
-    are each written, and no text can produce the separator.
+    `vocabulary` is the path of a tiktoken rank file. A null text is an empty document, repeated
+    rows are each written, and no text can produce the separator.
     """
     spark = docs.sparkSession
     lines = map(str.split, files.read_text(spark, vocabulary).splitlines())
@@ -132,7 +132,8 @@ def write_token_files(
         for chunk in text_chunks(batches):
             parts = []
             for text in chunk["text"].to_pylist():
-                parts += [encoding.encode_to_numpy(own, disallowed_special=()) for own in _cut(text)]
+                for piece in _cut(text):
+                    parts.append(encoding.encode_to_numpy(piece, disallowed_special=()))
                 parts.append(separator)
             yield np.concatenate(parts).astype(layout.dtype).tobytes()
 

@@ -25,6 +25,7 @@ BLOCK_BYTES = 8 * 2**20
 UNKNOWN_URL = "about:blank"
 
 _GZIP_START = b"\x1f\x8b\x08"
+_WARC_START = b"WARC/"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 # So much of a gzip member is enough to inflate its first bytes.
@@ -57,7 +58,8 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime) -> None:
             yield b"".join(gzip.compress(record, compresslevel=1, mtime=0) for record in records)
 
     url, content = F.coalesce("url", F.lit(UNKNOWN_URL)), text_or_empty("html").cast("binary")
-    write_parts(pages.select("page_id", url.alias("url"), content.alias("text")), folder, SUFFIX, encode)
+    rows = pages.select("page_id", url.alias("url"), content.alias("text"))
+    write_parts(rows, folder, SUFFIX, encode)
 
 
 def _record(date: str, page_id: int | None, url: str, content: bytes) -> bytes:
@@ -124,11 +126,12 @@ def _stored_records(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple
 def _record_starts(data: bytearray, first: int, limit: int) -> Iterator[int]:
     found = first - 1
     while 0 <= (found := data.find(_GZIP_START, found + 1)) < limit:
+        member = data[found : found + _PEEK_BYTES]
         try:
-            opening = zlib.decompressobj(_GZIP_FORMAT).decompress(data[found : found + _PEEK_BYTES], 5)
+            opening = zlib.decompressobj(_GZIP_FORMAT).decompress(member, len(_WARC_START))
         except zlib.error:
             continue
-        if opening == b"WARC/":
+        if opening == _WARC_START:
             yield found
 
 
@@ -141,6 +144,7 @@ def _parsed(stored: bytes) -> dict[str, object]:
     lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n"))
     fields = {name.lower(): value.strip() for name, _, value in lines}
     content = body.removesuffix(_BLANK_LINE)
-    if not inflater.eof or inflater.unused_data or fields.get("content-length") != str(len(content)):
+    is_one_member = inflater.eof and not inflater.unused_data
+    if not is_one_member or fields.get("content-length") != str(len(content)):
         return {"intact": False}
     return {"intact": True, "target_uri": fields.get("warc-target-uri"), "content": content}

@@ -17,7 +17,8 @@ def words(rng, n):
 def prose(rng, n_sentences=12):
     """Sentences on lines of their own, with a function word between each two others."""
     sentences = (
-        " ".join(f"{rng.choice(COMMON)} {word}" for word in words(rng, 6)) for _ in range(n_sentences)
+        " ".join(f"{rng.choice(COMMON)} {word}" for word in words(rng, 6))
+        for _ in range(n_sentences)
     )
     return "\n".join(f"{sentence.capitalize()}." for sentence in sentences)
 

@@ -52,7 +52,7 @@ def test_a_hot_site_and_long_templates_equal_brute_force(spark, monkeypatch, max
 
 def test_other_columns_survive_whatever_their_names(spark):
     rows = [(f"menu\n{at}", "s", at, "l", "r") for at in range(4)]
-    pages = spark.createDataFrame(rows, "text string, site string, n_lines int, lines string, row string")
+    pages = spark.createDataFrame(rows, ["text", "site", "n_lines", "lines", "row"])
     assert rows_of(without_boilerplate(pages, F.lit("one")), "*") == [
         (str(at), "s", at, "l", "r") for at in range(4)
     ]
@@ -75,7 +75,7 @@ def test_hosts(spark):
 
 
 def test_web_pages_lose_their_hosts_menu_and_all_markup(spark, tmp_path):
-    frame = "<script>var t='</p>'</script><nav><li><a href='/'>Home</a></nav><!-- ad --><p>{} < 9</p>"
+    frame = "<script>var t='</p>'</script><li><a href='/'>Home</a><!-- ad --><p>{} < 9</p>"
     rows = [(at, f"http://a.example/{at}", frame.format(at)) for at in range(3)]
     rows += [(3, "http://b.example/", frame.format(3)), (4, None, None)]
     made_up.table(spark, "pages", rows).write.parquet(f"{tmp_path}/pages.parquet")

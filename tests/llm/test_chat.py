@@ -18,6 +18,7 @@ from tests.support.compare import rows_of
 
 PIECES = ["\\", "#", "### ", "User: ", "</turn>", "</turn", ">", "\n", " ", '"', ": ", "😀"]
 HOSTILE = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
+ROLES = st.sampled_from(["user", "User", "assistant"]) | HOSTILE
 
 
 def _sha256(text):
@@ -25,7 +26,7 @@ def _sha256(text):
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["user", "User", "assistant"]) | HOSTILE, HOSTILE), max_size=4))
+@given(st.lists(st.tuples(ROLES, HOSTILE), max_size=4))
 def test_any_turns_survive_the_round_trip(turns):
     parsed = parse_turns("".join(render_turn(*turn) for turn in turns))
     assert [(turn.role, turn.text) for turn in parsed] == turns
@@ -83,4 +84,5 @@ def test_a_very_long_conversation_is_split_into_rows_that_read_back_as_one(spark
 
 
 def test_no_rows_give_no_rows(spark):
-    assert read_back(format_conversations(made_up.table(spark, "conversations", []))).collect() == []
+    formatted = format_conversations(made_up.table(spark, "conversations", []))
+    assert read_back(formatted).collect() == []

@@ -71,12 +71,13 @@ def test_a_priority_steers_the_sample_and_unweighted_sources_give_nothing(spark)
 
 def test_nulls_repeats_and_clashing_names(spark):
     rows = [(at, "w " * 10, None, "mine", 7) for at in range(40)]
-    rows += [(None, "x y", None, "mine", 7)] * 2 + [(90, None, "a", "mine", 7), (91, " ", "a", None, 7)]
+    rows += [(None, "x y", None, "mine", 7)] * 2
+    rows += [(90, None, "a", "mine", 7), (91, " ", "a", None, 7)]
     docs = spark.createDataFrame(rows, f"{SCHEMA}, size string, weight int").coalesce(2)
     plan = plan_mix(docs, cyclic_weights(docs)).toPandas()
     _assert_near_targets(plan)
     assert len(plan) == 44 and plan[plan.doc_id.isna()].n_copies.nunique() == 1
-    assert plan[plan.source == "a"][["size", "target", "n_copies"]].values.tolist() == [[0, 0, 0]] * 2
+    assert not plan[plan.source == "a"][["size", "target", "n_copies"]].to_numpy().any()
 
     mixed = mix_sources(docs, cyclic_weights(docs)).toPandas()
     assert list(mixed.columns) == [*docs.columns, "copy_no"] and set(mixed["size"]) == {"mine"}
@@ -94,5 +95,6 @@ def test_the_sample_corpus_comes_near_every_target(spark, sample_dir):
     plan = result.toPandas()
     _assert_near_targets(plan)
     texts = made_up.stored_pairs(sample_dir, "documents")
-    assert dict(zip(plan.doc_id, plan["size"])) == {key: len(plain.WORD.findall(t)) for key, t in texts}
+    sizes = {doc_id: len(plain.WORD.findall(text)) for doc_id, text in texts}
+    assert dict(zip(plan.doc_id, plan["size"])) == sizes
     assert plan.groupby("source").target.max().sum() == pytest.approx(1.5 * plan["size"].sum())

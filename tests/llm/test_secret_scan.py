@@ -88,4 +88,5 @@ def test_one_kind_of_label_is_refused(spark, dictionary):
 
 def test_the_dictionary_holds_the_most_frequent_plain_words(spark):
     texts = {1: "über\nüber bee bee bee a1b a1b to to once", 2: None, 3: "zoo zoo über"}
-    assert rows_of(common_words(made_up.texts_frame(spark, texts), 2), "*") == [("bee",), ("über",)]
+    words = common_words(made_up.texts_frame(spark, texts), 2)
+    assert rows_of(words, "*") == [("bee",), ("über",)]

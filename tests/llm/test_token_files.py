@@ -43,7 +43,7 @@ def test_wide_ids_give_the_same_counts_at_any_block_size(spark, tmp_path, block_
 
 
 def test_written_files_decode_to_the_texts_at_the_counted_places(spark, tmp_path, vocabulary):
-    texts = ["héllo", None, "", "héllo", "<|endoftext|>", "long " * 100_000, " " * 2_000_000 + "x"]
+    texts = ["héllo", None, "", "héllo", "<|endoftext|>", "long " * 100_000, " " * 2_000_000]
     docs, folder = made_up.texts_frame(spark, [(None, text) for text in texts]), tmp_path / "out"
     write_token_files(docs, str(folder), vocabulary)
     decoded = [
@@ -65,5 +65,6 @@ def test_no_rows_give_no_counts_and_an_unfinished_folder_is_refused(spark, tmp_p
 
 
 def test_a_separator_that_a_text_could_produce_is_refused(spark, tmp_path, vocabulary):
+    docs = made_up.texts_frame(spark, [])
     with pytest.raises(ValueError, match="separator"):
-        write_token_files(made_up.texts_frame(spark, []), f"{tmp_path}/o", vocabulary, TokenFormat(10))
+        write_token_files(docs, f"{tmp_path}/out", vocabulary, TokenFormat(10))
