@@ -32,8 +32,9 @@ def refresh_model(
     """Fit on the points that arrived before `cutoff`, and let the later ones pick the winner.
 
     Each `point_id` counts once. The new model is stored in the folder `refit`, and the one with the
-    smaller total squared distance, in original units, is published for `load_published`. A tie keeps
-    the stored model. Returns every center of both with its `n_test`, `sum_squares` and `is_active`.
+    smaller total squared distance, in original units, is published for `load_published`. A tie
+    keeps the stored model. Returns every center of both with its `n_test`, `sum_squares` and
+    `is_active`.
     """
     spark, center = rows.sparkSession, suffixed(XY, "center")
     if model_name == REFIT:

@@ -51,8 +51,8 @@ class WeeklyThresholds:
             "arrived_at",
             "distance",
         )
-        keys, last_at = ["week_start", "cluster_id", "is_known"], F.expr("max(arrived_at) AS last_at")
-        arrivals = checkpoint(distance_moments(scored, keys, last_at))
+        keys = ["week_start", "cluster_id", "is_known"]
+        arrivals = checkpoint(distance_moments(scored, keys, F.expr("max(arrived_at) AS last_at")))
         for (week,) in sorted(arrivals.select("week_start").distinct().collect()):
             own = arrivals.where(F.col("week_start") == week)
             before = self._after(max((each for each in weeks if each < week), default=None))

@@ -41,8 +41,9 @@ def leave_one_out(
     size, count = F.col("n_points"), F.expr("count(*) AS n_points")
     farthest = scored.groupBy(*clusters.keys).agg(count, F.expr("max(distance) AS farthest"))
     members = clusters.attach(scored, farthest).groupBy(*clusters.keys, "farthest")
-    rest = "sum(IF(distance < farthest, distance, 0)) + (count_if(distance = farthest) - 1) * farthest"
-    statistics = members.agg(count, *rule.spread_aggregates(), F.expr(rest).alias("rest"))
+    nearer = F.expr("sum(IF(distance < farthest, distance, 0))")
+    rest = nearer + F.expr("(count_if(distance = farthest) - 1) * farthest")
+    statistics = members.agg(count, *rule.spread_aggregates(), rest.alias("rest"))
 
     critical = F.sqrt((size - 1) / (size + multiplier**2)) * multiplier
     others_mean = F.expr("(rest + (farthest - distance)) / (n_points - 1)")

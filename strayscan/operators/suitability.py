@@ -1,8 +1,8 @@
 """Whether the method suits a data set: a few actual clusters, similar density, few outliers.
 
 Spark reduces each data set to the counts of a fixed raster, so even the largest reaches a task as
-a bounded number of cells. There the clusters are found in the manner of DBSCAN (Ester et al., 1996),
-with a radius that follows the data set's own density.
+a bounded number of cells. There the clusters are found in the manner of DBSCAN (Ester et al.,
+1996), with a radius that follows the data set's own density.
 """
 
 from __future__ import annotations

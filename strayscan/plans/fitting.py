@@ -74,7 +74,7 @@ def model_refresh_job(
     model_name: str = CURRENT_MODEL,
     cutoff: date = REFRESH_CUTOFF,
 ) -> DataFrame:
-    """Fit a new model, test it against the stored one on the newest arrivals, publish the better."""
+    """Fit a new model, and publish it if it beats the stored one on the newest arrivals."""
     rows = read_table(spark, data_dir, "typed_points")
     return refresh_model(rows, data_dir, model_name, cutoff, output_dir or scratch_folder(spark))
 

@@ -2,8 +2,8 @@
 
 State keyed by cluster would send all of a hot cluster's points through one task. Instead, a batch
 is reduced to moments per cluster and arrival time, these are accumulated in order, and the points
-look up the result. No task sees more of a cluster than one row per minute of a batch, or the distinct
-times of one minute.
+look up the result. No task sees more of a cluster than one row per minute of a batch, or the
+distinct times of one minute.
 """
 
 from __future__ import annotations
@@ -97,10 +97,11 @@ def _latest(rows: DataFrame) -> Column:
 def _outliers(
     points: DataFrame, history: DataFrame, minutes: DataFrame, multiplier: float
 ) -> DataFrame:
-    """Accumulate across whole minutes, then through each minute, starting from what came before it."""
+    """Accumulate across whole minutes, then through each one, starting from what came before."""
     minute = ["cluster_id", "minute"]
     # A carried part has no time, which sorts before every time of its minute.
-    carried = earlier_moments(minutes, ["cluster_id"], "minute").select(*minute, *MOMENTS).distinct()
+    carried = earlier_moments(minutes, ["cluster_id"], "minute")
+    carried = carried.select(*minute, *MOMENTS).distinct()
     own = F.expr("count(*) AS n_own"), F.expr("max(distance) AS farthest")
     parts = distance_moments(points, [*minute, "arrived_at"], *own)
     for earlier in (history, carried):

@@ -60,7 +60,7 @@ def test_the_planted_outliers_are_found_and_exported(spark, inbox, output):
     assert sorted(zip(predictions.xOriginal, predictions.yOriginal)) == sorted(GRIDS + PLANTED)
 
 
-def test_all_exports_and_the_result_share_one_search_for_centers(spark, inbox, output, written_plans):
+def test_exports_and_result_share_one_search_for_centers(spark, inbox, output, written_plans):
     run_file_job(spark, inbox, str(output), JobSettings(k=5)).write.parquet(f"{output}/result")
     assert len(written_plans) == 5 and "".join(written_plans).count("ArrowEvalPython") == 1
 

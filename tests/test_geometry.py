@@ -167,7 +167,8 @@ def test_the_samples_sixth_group_emerges_despite_a_far_and_a_late_row(spark, sam
     folder = tmp_path / "typed_points.parquet"
     folder.mkdir()
     shutil.copy(f"{sample_dir}/typed_points.parquet", folder / "sample")
-    odd = [(-1, 1, tables.START, tables.START, 1e6, 1e6), (-2, 1, None, datetime(2024, 4, 10), 0.0, 0.0)]
+    odd = [(-1, 1, tables.START, tables.START, 1e6, 1e6)]
+    odd += [(-2, 1, None, datetime(2024, 4, 10), 0.0, 0.0)]
     tables.write_rows(folder / "odd", "typed_points", odd)
     sixth = largest(sample_dir)
     assert sixth.is_cluster_sized and sixth.n_points > 40

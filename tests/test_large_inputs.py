@@ -51,7 +51,7 @@ def test_a_hot_group_within_a_single_partition_is_spread_over_tasks(spark):
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_the_probes_of_one_cell_are_spread_over_tasks(spark):
-    trails = spark.range(0, 30_000, numPartitions=1).selectExpr("id", "IF(id % 3 = 0, 0, id) AS cell")
+    trails = spark.range(30_000).coalesce(1).selectExpr("id", "IF(id % 3 = 0, 0, id) AS cell")
     met = neighbors.meet_in_cells(trails, spark.range(4).selectExpr("id DIV 3 AS cell"), 4)
     loads = met.groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert loads.sum() == 3 * 10_000 + 1 and loads.max() < 15_000

@@ -48,7 +48,9 @@ def test_a_tie_keeps_the_stored_model(spark, tmp_path):
 
 
 @pytest.mark.parametrize("step", ["write_text", "publish_text"])
-def test_a_stop_while_publishing_leaves_the_earlier_model(spark, awkward_dir, tmp_path, monkeypatch, step):
+def test_a_stop_while_publishing_leaves_the_earlier_model(
+    spark, awkward_dir, tmp_path, monkeypatch, step
+):
     def stop(*_):
         raise InterruptedError
 

@@ -140,17 +140,14 @@ def test_weeks_are_merged_once_and_without_the_earlier_points(spark, awkward_dir
 
 @pytest.mark.parametrize(
     "offers",
-    [
-        ["day(arrived_at) < 13", "true", "day(arrived_at) < 20"],
-        ["day(arrived_at) < 13", "day(arrived_at) = 13", "day(arrived_at) = 13", "day(arrived_at) > 13"],
-    ],
+    [["< 13", "> 0", "< 20"], ["< 13", "= 13", "= 13", "> 13"]],
     ids=["grown", "in_pieces"],
 )
 def test_a_week_that_was_merged_unfinished_loses_no_rows(spark, awkward_dir, tmp_path, offers):
     points, model = typed_points(spark, awkward_dir), current_model(spark, awkward_dir)
     for offer in offers:
         thresholds = WeeklyThresholds(spark, str(tmp_path), model)
-        thresholds.catch_up(points.where(offer))
+        thresholds.catch_up(points.where(f"day(arrived_at) {offer}"))
     assert_matches_sql(thresholds.read(), awkward_dir, monitoring.INCREMENTAL_THRESHOLDS_SQL)
 
 
