@@ -69,7 +69,8 @@ class Grouping:
         if not self.can_broadcast(summary, per_group):
             summary = checkpoint(summary)
             if not self.counted_in(summary).can_broadcast(summary, per_group):
-                return replace(self, keys=(*self.keys, "_salt")), *self._salt(rows, summary, size)
+                salted = self.salt(rows, summary, summary.withColumnRenamed(size, "_size"))
+                return replace(self, keys=(*self.keys, "_salt")), *salted
         return self, rows, F.broadcast(summary)
 
     def _join(
@@ -81,11 +82,14 @@ class Grouping:
         match = F.expr(f"{same_group} AND ({condition})")
         return rows.join(table.withColumnsRenamed(twins), match, how).drop(*twins.values())
 
-    def _salt(self, rows: DataFrame, summary: DataFrame, size: str) -> tuple[DataFrame, DataFrame]:
+    def salt(
+        self, rows: DataFrame, summary: DataFrame, sizes: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """Both sides with one more join key, `_salt`, which splits the groups of large `_size`."""
         large = F.broadcast(
-            summary.where(F.col(size) > ROWS_PER_SALT)
+            sizes.where(F.col("_size") > ROWS_PER_SALT)
             .groupBy(*self.keys)
-            .agg(F.ceil(F.max(size) / ROWS_PER_SALT).alias("_salts"))
+            .agg(F.ceil(F.max("_size") / ROWS_PER_SALT).alias("_salts"))
             .orderBy(F.desc("_salts"), *self.keys)
             .limit(MAX_SALTED_GROUPS)
         )

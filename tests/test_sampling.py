@@ -4,7 +4,7 @@ import pytest
 from strayscan.operators.grouping import Grouping
 from strayscan.operators.sampling import sample_each_group
 from strayscan.plans import inspection
-from tests.support import plain
+from tests.support import plain, tables
 from tests.support.compare import rows_of
 
 
@@ -48,6 +48,37 @@ def test_a_plot_has_every_outlier_and_weights_that_add_up(spark, awkward_dir, po
     np.testing.assert_allclose(drawn.sum(), sizes)
 
 
+@pytest.fixture(scope="module")
+def crowded(tmp_path_factory):
+    """A folder whose clusters hold many times more points than are drawn, and those points."""
+    located = tables.disc_points(np.random.default_rng(1), 20_000).tolist()
+    rows = [(at, 1, None, tables.START, *point) for at, point in enumerate(sorted(located))]
+    folder = tmp_path_factory.mktemp("crowded")
+    data_dir = tables.write_folder(folder, {**tables.pointless_rows(), "typed_points": rows})
+    return data_dir, plain.scored(plain.typed_points(data_dir), data_dir)
+
+
+def test_peer_distances_come_near_the_mean_distance_to_all_members(spark, crowded):
+    data_dir, points = crowded
+    result = inspection.peer_distance_outliers(spark, data_dir).drop("is_outlier")
+    points = points.merge(result.toPandas())
+    errors = [
+        own.peer_distance / np.sqrt(plain.squares(plain.xy(own), plain.xy(own))).mean(axis=1) - 1
+        for _, own in points.groupby("cluster_id")
+    ]
+    assert points.is_peer.mean() < 0.15 and (np.abs(np.concatenate(errors)) <= 0.25).mean() >= 0.9
+
+
+def test_a_plots_draw_has_nearly_the_means_of_its_cluster(spark, crowded):
+    data_dir, points = crowded
+    drawn, whole = (
+        rows[~rows.is_outlier].groupby("cluster_id")[["point_id", "x", "y"]]
+        for rows in (inspection.plot_sample(spark, data_dir).toPandas(), points)
+    )
+    is_near = (drawn.mean() - whole.mean()).abs() <= 0.4 * whole.std(ddof=0)
+    assert is_near.all(axis=1).mean() >= 0.95
+
+
 @pytest.mark.parametrize("query", [inspection.peer_distance_outliers, inspection.plot_sample])
 def test_no_points_give_no_rows(spark, pointless_dir, query):
     assert query(spark, pointless_dir).collect() == []
