@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strayscan.llm.frames import look_up
 from strayscan.sources.scratch import Scratch
 
 
@@ -12,8 +13,8 @@ def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Store, for the ids in the two columns of `links`, each `node` with its component's `root`.
 
     The root is the smallest id and has no row of its own. No step adds links, and even a long
-    chain takes few steps. Neighborhoods are only aggregated, and both sides of each join are stored
-    tables, so that adaptive execution can split the links of a hub.
+    chain takes few steps. Neighborhoods are only aggregated, and no join brings all the links of
+    a hub to one task.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
@@ -28,13 +29,13 @@ def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link each node's larger neighbors to the smallest id around it."""
-    joined = edges.join(smallest.withColumnRenamed("node", "root"), "root", "left")
+    joined = look_up(edges, smallest.withColumnRenamed("node", "root"), "root", "left")
     return joined.selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbors to the smallest of them."""
-    joined = edges.join(smallest, "node")
+    joined = look_up(edges, smallest, "node")
     return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strayscan.llm.frames import boxed, broadcast_if_small, text_or_empty, unboxed
+from strayscan.llm.frames import boxed, broadcast_if_small, look_up, text_or_empty, unboxed
 from strayscan.llm.hashing import Words, ngram_hashes, text_chunks
 from strayscan.sources.scratch import Scratch, materialize
 
@@ -86,16 +86,15 @@ def _search(docs: DataFrame, benchmark: DataFrame, longest: int) -> tuple[DataFr
     with Scratch() as scratch:
         items = _fingerprinted(benchmark.select("item_id", text), range(1, longest + 1))
         items = items.select("item_id", "n_words", F.inline("fingerprints"))
-        items = items.where(F.col("window") == F.least("n_words", F.lit(longest))).selectExpr(
-            "fingerprint", "window", "item_id", "before AS item_before", "after AS item_after"
-        )
-        items = scratch.store(items.distinct())
-        windows = sorted(row.window for row in items.select("window").distinct().collect())
+        items = items.where(F.col("window") == F.least("n_words", F.lit(longest)))
+        own = [f"{name} AS item_{name}" for name in ("window", "before", "after")]
+        items = scratch.store(items.selectExpr("fingerprint", "item_id", *own).distinct())
+        windows = sorted(window for (window,) in items.select("item_window").distinct().collect())
 
         keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text)
         scanned = materialize(_fingerprinted(keyed, windows or [longest], _bitmap(items)))
         probes = scanned.select(*_KEY, F.inline("fingerprints"))
-        met = probes.join(broadcast_if_small(items, weight=longest), ["fingerprint", "window"])
+        met = look_up(probes, items, "fingerprint", weight=longest).where("window = item_window")
         first = F.col("position") - _common_length("before", "item_before")
         end = F.col("position") + _common_length("after", "item_after")
         spans = met.withColumn("span", F.struct(first.alias("first"), end.alias("end")))

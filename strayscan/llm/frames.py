@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayscan.functions.numeric import sql
+from strayscan.operators.grouping import Grouping
 from strayscan.sources.scratch import Scratch, materialize
 
 # A word is a run of anything but ASCII white space.
@@ -36,12 +37,32 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
 
 
-def broadcast_if_small(rows: DataFrame, weight: int = 1) -> DataFrame:
-    """Count a table, and have it broadcast if that proves it small; else its join shuffles.
+def is_small(table: DataFrame, weight: int = 1) -> bool:
+    """Whether a count allows a broadcast. A row wider than a few numbers counts `weight` times."""
+    return table.count() * weight <= MAX_BROADCAST_ROWS
 
-    A row that is wider than a few numbers counts `weight` times.
-    """
-    return F.broadcast(rows) if rows.count() * weight <= MAX_BROADCAST_ROWS else rows
+
+def broadcast_if_small(table: DataFrame, weight: int = 1) -> DataFrame:
+    """A table for a join on a key that no large number of rows can share."""
+    return F.broadcast(table) if is_small(table, weight) else table
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", weight: int = 1
+) -> DataFrame:
+    """Join on a key that may be hot: by broadcast if the table is small, and salted otherwise."""
+    if is_small(table, weight):
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, counted: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join that splits the keys that are frequent in `rows`, or in a cheaper twin."""
+    sizes = (counted or rows).groupBy(key).agg(F.count("*").alias("_size"))
+    salted, copies = Grouping((key,)).salt(rows, table, sizes)
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -54,10 +75,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     shared = materialize(counts.where("count > 1").select("doc_id"))
     if shared.isEmpty():
         return rows
-    shared = broadcast_if_small(shared)
     greatest = F.max_by("row", F.struct(F.col("row.text"), F.to_json("row"))).alias("row")
-    settled = rows.join(shared, "doc_id", "semi").groupBy("doc_id").agg(greatest)
-    return rows.join(shared, "doc_id", "anti").unionByName(settled)
+    settled = look_up(rows, shared, "doc_id", "semi").groupBy("doc_id").agg(greatest)
+    return look_up(rows, shared, "doc_id", "anti").unionByName(settled)
 
 
 def one_text_per_id(docs: DataFrame) -> DataFrame:
@@ -74,7 +94,7 @@ def with_first_copy(digests: DataFrame, scratch: Scratch) -> DataFrame:
     digests = scratch.store(digests)
     groups = digests.groupBy("digest").agg(F.expr("min(doc_id) AS first_id"), F.expr("count(*) n"))
     copied = scratch.store(groups.where("n > 1").drop("n"))
-    members = digests.join(broadcast_if_small(copied, weight=2), "digest", "left")
+    members = look_up(digests, copied, "digest", "left", weight=2)
     members = members.withColumn("first_id", F.coalesce("first_id", "doc_id")).drop("digest")
     return scratch.replace(digests, members)
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from strayscan.llm.frames import (
     WORD,
     broadcast_if_small,
+    look_up,
     one_row_per_id,
     one_text_per_id,
     unboxed,
@@ -62,8 +63,8 @@ def near_duplicate_groups(
     """
     with Scratch() as scratch:
         members, product = _product(docs, n_words, Threshold(percent), scratch)
-        roots = product.components()
-        grouped = members.join(broadcast_if_small(roots), F.expr("first_id = node"), "left")
+        roots = product.components().withColumnRenamed("node", "first_id")
+        grouped = look_up(members, roots, "first_id", "left")
         component = F.coalesce("root", "first_id").alias("component_id")
         return materialize(grouped.select("doc_id", "n_shingles", component))
 
@@ -90,7 +91,7 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, n_words, percent)
     later = groups.where("doc_id != component_id").select("doc_id")
-    return unboxed(one_row_per_id(docs).join(broadcast_if_small(later), "doc_id", "anti"))
+    return unboxed(look_up(one_row_per_id(docs), later, "doc_id", "anti"))
 
 
 def _product(

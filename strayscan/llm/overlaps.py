@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayscan.llm.components import smallest_reachable
-from strayscan.llm.frames import broadcast_if_small
+from strayscan.llm.frames import broadcast_if_small, look_up, salted_join
 from strayscan.sources.scratch import Scratch
 
 # These two shape the work, never the result.
@@ -60,13 +60,13 @@ class OverlapProduct:
     def __init__(self, entries: DataFrame, threshold: Threshold, scratch: Scratch):
         self._threshold, self._scratch = threshold, scratch
         counts = entries.groupBy("shingle").agg(F.count("*").alias("n_rows"))
-        dense = broadcast_if_small(scratch.store(counts.where(counts.n_rows > MAX_SPARSE_ENTRIES)))
+        dense = scratch.store(counts.where(counts.n_rows > MAX_SPARSE_ENTRIES))
         rarest_first = F.sort_array(F.collect_list(F.struct("n_rows", "shingle"))).shingle
-        by_row = entries.join(dense, "shingle").groupBy("doc_id", "size")
+        by_row = look_up(entries, dense, "shingle").groupBy("doc_id", "size")
         self._dense_parts = scratch.store(
             by_row.agg(rarest_first.alias("dense"), F.count("*").alias("n_dense"))
         )
-        self._sparse_entries = entries.join(dense, "shingle", "anti")
+        self._sparse_entries = look_up(entries, dense, "shingle", "anti")
 
     def links(self) -> DataFrame:
         """Every linked pair as `doc_id`, the larger `other_id` and their `jaccard` similarity."""
@@ -81,7 +81,7 @@ class OverlapProduct:
         sure = self._completed(self._pivot_pairs()).select(*ids).toDF("node", "root")
         known = smallest_reachable(sure, self._scratch)
         grouped = self._dense_parts.join(known, F.expr("doc_id = node"), "left")
-        pairs = self._scratch.store(self._hopeful_pairs(grouped))
+        pairs = self._hopeful_pairs(grouped)
         links = pairs.where(reached).union(self._completed(pairs.where(~reached)))
         return smallest_reachable(known.union(links.select(*ids)), self._scratch)
 
@@ -99,7 +99,7 @@ class OverlapProduct:
         terms = self._sparse_terms(sparse).union(self._dense_pairs(leading.withColumn("row", row)))
         pairs = terms.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"))
         at_most = F.col("overlap") + F.least("a.n_dense", "b.n_dense")
-        return pairs.where(self._threshold.reached(at_most))
+        return self._scratch.store(pairs.where(self._threshold.reached(at_most)))
 
     def _sparse_terms(self, entries: DataFrame) -> DataFrame:
         """The outer products of the sparse columns. Equal columns are multiplied once."""
@@ -123,11 +123,11 @@ class OverlapProduct:
         scores = "a.size - a.n_dense", "xxhash64(a.doc_id)"
         best = [F.expr(f"min(struct({score} AS score, a AS b))") for score in scores]
         pivots = self._scratch.store(rows.groupBy("shingle").agg(F.array(*best).alias("pivots")))
-        offers = rows.join(broadcast_if_small(pivots, weight=4), "shingle")
+        offers = look_up(rows, pivots, "shingle", weight=4)
         offers = offers.select("a", F.posexplode("pivots").alias("kind", "offer"))
         fitting = self._threshold.reached(F.least("a.n_dense", "offer.b.n_dense"), "a", "offer.b")
         chosen = offers.where(fitting).groupBy("a", "kind").agg(F.min("offer").b.alias("b"))
-        return chosen.where("a != b").selectExpr("a", "b", "0L AS overlap")
+        return self._scratch.store(chosen.where("a != b").selectExpr("a", "b", "0L AS overlap"))
 
     def _dense_pairs(self, leading: DataFrame) -> DataFrame:
         """The pairs from different groups that share a leading entry and have enough after it.
@@ -141,7 +141,7 @@ class OverlapProduct:
             F.ceil(F.sum("count") / TILE_ROWS).alias("n_across"),
         )
         columns = self._scratch.store(columns.where("n_down > 0"))
-        entries = leading.join(broadcast_if_small(columns), "shingle")
+        entries = look_up(leading, columns, "shingle")
 
         def tiled(rows: DataFrame, own: str, every: str, side: str) -> DataFrame:
             return rows.select(
@@ -163,9 +163,12 @@ class OverlapProduct:
 
     def _completed(self, pairs: DataFrame) -> DataFrame:
         """Add the dense columns' share to each `overlap`, and keep the pairs that then link."""
+        both = pairs
         for side in "ab":
-            parts = self._dense_parts.selectExpr(f"doc_id AS id_{side}", f"dense AS dense_{side}")
-            pairs = pairs.join(parts.hint("merge"), F.expr(f"{side}.doc_id = id_{side}"), "left")
+            parts = self._dense_parts.selectExpr("doc_id", f"dense AS dense_{side}")
+            own = F.col(f"{side}.doc_id")
+            both = both.withColumn("doc_id", own)
+            both = salted_join(both, parts, "doc_id", "left", counted=pairs.select(own))
         shared = "coalesce(array_size(array_intersect(dense_a, dense_b)), 0)"
-        totals = pairs.selectExpr("a", "b", f"overlap + {shared} AS overlap")
+        totals = both.selectExpr("a", "b", f"overlap + {shared} AS overlap")
         return totals.where(self._threshold.reached(F.col("overlap")))

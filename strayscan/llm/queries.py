@@ -11,8 +11,7 @@ from strayscan.llm.mixing import cyclic_weights, plan_mix
 from strayscan.llm.near_duplicates import near_duplicate_groups
 from strayscan.llm.quality import judge_quality
 from strayscan.llm.repeats import remove_repeats
-from strayscan.llm.tables import read_corpus
-from strayscan.operators.layout import spread
+from strayscan.llm.tables import read_corpus, read_spread
 from strayscan.sources.scratch import materialize
 
 # Markup that shows nothing, the tags that begin or end a line, and all other tags.
@@ -23,7 +22,7 @@ _TAGS = r"<[A-Za-z/!][^<>]*>"
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's base measures, its probability of being good and the verdict."""
-    judged = judge_quality(read_corpus(spark, data_dir, "documents"), carry=["doc_id"])
+    judged = judge_quality(read_spread(spark, data_dir, "documents"), carry=["doc_id"])
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, "base_failed", "kept", "p_quality")
 
@@ -44,7 +43,7 @@ def _visible_lines(html: Column) -> Column:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and a digest of the items."""
-    docs = spread(read_corpus(spark, data_dir, "documents"))
+    docs = read_spread(spark, data_dir, "documents")
     found = find_contamination(docs, read_corpus(spark, data_dir, "benchmark"))
     names = F.sort_array(F.col("item_ids").cast("array<string>"))
     return found.select(
@@ -66,7 +65,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 100-byte strings seen before, and a digest of the rest."""
-    return remove_repeats(spread(read_corpus(spark, data_dir, "documents"))).select(
+    return remove_repeats(read_spread(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
@@ -77,4 +76,4 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of 75% Jaccard similarity on 5-word shingles."""
-    return near_duplicate_groups(spread(read_corpus(spark, data_dir, "documents")))
+    return near_duplicate_groups(read_spread(spark, data_dir, "documents"))

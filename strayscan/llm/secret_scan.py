@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strayscan.llm.frames import broadcast_if_small, matches, text_or_empty
+from strayscan.llm.frames import look_up, matches, text_or_empty
 from strayscan.sources.scratch import Scratch, materialize
 
 # A quoted value that is assigned to something, or any long run of the characters of keys.
@@ -141,7 +141,7 @@ def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     pieces = findings.withColumn("piece", F.explode_outer(_words(candidate)))
     known = dictionary.select(F.lower("word").alias("piece"), F.lit(1).alias("known")).distinct()
     covered = F.try_divide(F.sum(F.length("piece") * F.col("known")), F.sum(F.length("piece")))
-    looked_up = pieces.join(broadcast_if_small(known), "piece", "left").groupBy(*findings.columns)
+    looked_up = look_up(pieces, known, "piece", "left").groupBy(*findings.columns)
 
     def share(pattern: str, less: int = 0) -> Column:
         return (F.regexp_count(candidate, F.lit(pattern)) - less) / F.greatest(length, F.lit(1))

@@ -4,14 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strayscan.sources import files
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+# A Parquet file can be split only between its row groups, which are usually this large.
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it is stored. It has at least the columns that `SCHEMAS` lists."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The same, but dealt to all cores if the table is too small for most of them to get a part."""
+    rows, cores = read_corpus(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if 2 * len(rows.inputFiles()) > cores:
+        return rows
+    file_system, location = files.locate(spark, f"{data_dir}/{name}.parquet")
+    n_row_groups = file_system.getContentSummary(location).getLength() / ROW_GROUP_BYTES
+    return rows if 2 * n_row_groups > cores else rows.repartition(cores)

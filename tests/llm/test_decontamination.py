@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from strayscan.llm import decontamination, frames, queries
 from strayscan.llm.decontamination import drop_contaminated, find_contamination, winnow
 from strayscan.llm.hashing import Words
+from strayscan.operators import grouping
 from tests.llm import made_up, plain
 from tests.support.compare import rows_of
 
@@ -64,10 +65,11 @@ def test_windows_short_items_and_odd_rows(spark):
     }
 
 
-@pytest.mark.parametrize("is_large", [False, True], ids=["broadcast", "shuffled_and_unfiltered"])
+@pytest.mark.parametrize("is_large", [False, True], ids=["broadcast", "salted_and_unfiltered"])
 def test_a_tiny_vocabulary_full_of_ties_equals_brute_force(spark, monkeypatch, is_large):
     if is_large:
         monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(grouping, "ROWS_PER_SALT", 100)
         monkeypatch.setattr(decontamination, "MAX_BITMAP_BITS", 64)
     rng = random.Random(2)
 

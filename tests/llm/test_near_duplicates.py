@@ -6,6 +6,7 @@ import pytest
 from strayscan.llm import frames, overlaps, queries, singletons
 from strayscan.llm.components import smallest_reachable
 from strayscan.llm.near_duplicates import drop_near_duplicates, jaccard_join, near_duplicate_groups
+from strayscan.operators import grouping
 from strayscan.sources.scratch import Scratch
 from tests.llm import made_up, plain
 from tests.support.compare import rows_of
@@ -41,13 +42,14 @@ def test_the_threshold_chains_short_texts_and_odd_rows(spark):
     }
 
 
-@pytest.mark.parametrize("max_sparse", [1, 16], ids=["all_dense_and_shuffled", "mixed"])
+@pytest.mark.parametrize("max_sparse", [1, 16], ids=["all_dense_and_salted", "mixed"])
 def test_groups_around_the_threshold_equal_brute_force(spark, monkeypatch, max_sparse):
     monkeypatch.setattr(overlaps, "MAX_SPARSE_ENTRIES", max_sparse)
     if max_sparse == 1:
         monkeypatch.setattr(overlaps, "TILE_ROWS", 20)
         monkeypatch.setattr(singletons, "POSTINGS_PER_BLOCK", 5000)
         monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(grouping, "ROWS_PER_SALT", 10)
     rng, docs = random.Random(max_sparse), []
     passages = [made_up.words(rng, 25) for _ in range(7)]
     for size in (2, 5, 18, 90):
@@ -92,6 +94,16 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_its_pairs(spark, monk
     assert sum(n_pairs) < 4 * len(texts)
 
 
+def test_a_hot_key_is_spread_over_tasks_when_its_table_cannot_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(grouping, "ROWS_PER_SALT", 10_000)
+    rows = spark.range(900_000).selectExpr("xxhash64(id) AS noise", "IF(id % 3 = 0, 0, id) AS id")
+    found = frames.look_up(rows, spark.range(2).selectExpr("id", "true AS known"), "id", "left")
+    placed = found.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert len(placed) == 900_000 and placed.known.count() == 300_001
+    assert placed.task[placed.id == 0].value_counts().max() < 150_000
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(5).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1200)), (7000, 7000)]
