@@ -16,7 +16,7 @@ from strayscan.llm.decontamination import drop_contaminated
 from strayscan.llm.mixing import cyclic_weights, mix_sources
 from strayscan.llm.near_duplicates import drop_near_duplicates
 from strayscan.llm.quality import drop_low_quality
-from strayscan.llm.tables import read_corpus
+from strayscan.llm.tables import read_corpus, read_spread
 from strayscan.sources.scratch import Scratch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -62,7 +62,7 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. The result lasts as long as the application."""
-    docs, stored = read_corpus(spark, sf_dir, "documents"), Scratch()
+    docs, stored = read_spread(spark, sf_dir, "documents"), Scratch()
     for _, stage in STAGES:
         docs = stored.replace(docs, stage(spark, docs, sf_dir))
     return docs
