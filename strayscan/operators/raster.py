@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayscan.model import XY, Bounds
+from strayscan.operators.layout import few_partitions
 from strayscan.operators.scaling import bounds_in
 
 BULK_SIDE = 96
@@ -41,7 +42,8 @@ def bulk_frames(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.coalesce(high + margin, F.max(axis)).alias(f"{axis}_max"),
         ]
 
-    frames = points.groupBy(*by).agg(F.expr("count(*) AS n_points"), *edges("x"), *edges("y"))
+    groups = few_partitions(points).groupBy(*by)
+    frames = groups.agg(F.expr("count(*) AS n_points"), *edges("x"), *edges("y"))
     return frames.where("n_points > 0")
 
 

@@ -37,8 +37,9 @@ MIN_CLUSTER_SHARE = 0.03
 MIN_FAR_LOCATIONS = 8
 
 # The first radius, in cells, within which a typical cell has this many points around it is used.
+# A small data set asks for fewer, as its clusters hardly hold that many.
 TYPICAL_NEIGHBORS = 12
-_RADII = 1.5 * 1.2 ** np.arange(12)
+_RADII = 1.5 * 1.2 ** np.arange(16)
 _FINDINGS = pa.schema(
     [("n_clusters", pa.int32()), ("density_ratio", pa.float64()), ("n_clustered", pa.int64())]
 )
@@ -93,10 +94,11 @@ def _find_clusters(
     Each of a cell's distinct locations has set one random bit of its `locations`. Far clusters lie
     in wider cells and so take no part in the ratio.
     """
+    wanted = min(TYPICAL_NEIGHBORS, 0.8 * np.sqrt(counts.sum()))
     for radius in _RADII:
         cell, neighbor = cells_within(cells, RASTER_SIDE, radius)
         around = np.bincount(cell, counts[neighbor])
-        if np.median(around) >= TYPICAL_NEIGHBORS:
+        if np.median(around) >= wanted:
             break
     # Weighing cells by the root of their count lets neither thin noise nor one stuck location
     # decide what density is usual.
