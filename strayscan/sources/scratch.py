@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from strayscan.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STORE_SETTINGS = {
+    # Shuffle files go when the table is written, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of large rows is held several times over on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _PARQUET_OPTIONS = {
     # Coordinates and hashes hardly repeat, and trying a dictionary costs a third of the write.
     "parquet.enable.dictionary": False,
@@ -62,7 +69,7 @@ class Scratch:
         """Compute a table once and return it as stored, without its lineage or shuffle files."""
         spark = rows.sparkSession
         folder = scratch_folder(spark)
-        with _dropping_shuffles(spark):
+        with _store_settings(spark):
             rows.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/rows")
         stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
         self._folders[stored] = folder
@@ -83,15 +90,32 @@ class Scratch:
                 file_system.delete(location, True)
 
 
+_lock = threading.Lock()
+_writers: Counter[SparkSession] = Counter()
+_earlier_settings: dict[SparkSession, dict[str, str]] = {}
+
+
 @contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+def _store_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply `_STORE_SETTINGS` until the last of a session's concurrent writes has ended."""
+    with _lock:
+        if not _writers[spark]:
+            _earlier_settings[spark] = {key: spark.conf.get(key) for key in _STORE_SETTINGS}
+            _apply(spark, _STORE_SETTINGS)
+        _writers[spark] += 1
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                _apply(spark, _earlier_settings.pop(spark))
+
+
+def _apply(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
