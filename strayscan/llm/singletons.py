@@ -18,7 +18,7 @@ from strayscan.llm.hashing import run_starts
 from strayscan.llm.parcels import PARCELS, addressed, dealt, opened, stacked
 
 # About this many postings are handled at a time, by a sender and by a block of hashes alike.
-POSTINGS_PER_BLOCK = 2**21
+POSTINGS_PER_BLOCK = 2**20
 
 Postings = Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence[np.ndarray]]]
 
@@ -70,7 +70,7 @@ def _in_bulk(parts: Iterator[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray]
         waiting.append(columns)
         size += len(columns[0])
         if size >= POSTINGS_PER_BLOCK:
-            yield stacked(waiting)
-            waiting, size = [], 0
+            bulk, waiting, size = stacked(waiting), [], 0
+            yield bulk
     if size:
         yield stacked(waiting)
