@@ -19,28 +19,30 @@ def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = scratch.store(edges.where("node != root").distinct())
-    while not _is_stars(edges):
-        for step in (_large_star, _small_star):
-            smallest = scratch.store(edges.groupBy("node").agg(F.min("root").alias("smallest")))
-            edges = scratch.replace(edges, step(edges, smallest).distinct())
-            scratch.release(smallest)
+    while n_edges := _unsettled_size(edges):
+        edges = scratch.replace(edges, _small_star(_large_star(edges, n_edges), n_edges).distinct())
     return edges
 
 
-def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
+def _smallest(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+
+
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Link each node's larger neighbors to the smallest id around it."""
-    joined = look_up(edges, smallest.withColumnRenamed("node", "root"), "root", "left")
+    around = _smallest(edges).withColumnRenamed("node", "root")
+    joined = look_up(edges, around, "root", "left", max_rows=n_edges)
     return joined.selectExpr("node", "coalesce(smallest, root) AS root")
 
 
-def _small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Link each node and its smaller neighbors to the smallest of them."""
-    joined = look_up(edges, smallest, "node")
+    joined = look_up(edges, _smallest(edges), "node", max_rows=n_edges)
     return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
 
 
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether every id that has a smaller neighbor has no other neighbor."""
+def _unsettled_size(edges: DataFrame) -> int:
+    """The number of edges, or 0 once every id that has a smaller neighbor has no other one."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, is_larger)")
-    ids = ends.groupBy("id").agg(F.expr("any(is_larger) AND count(*) > 1 AS unsettled"))
-    return ids.where("unsettled").count() == 0
+    ids = ends.groupBy("id").agg(F.count_if("is_larger").alias("n_down"), F.count("*").alias("n"))
+    return ids.selectExpr("if(any(n_down > 0 AND n > 1), sum(n_down), 0)").first()[0]

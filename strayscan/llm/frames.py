@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayscan.functions.numeric import sql
-from strayscan.operators.grouping import Grouping
+from strayscan.operators import grouping
 from strayscan.sources.scratch import Scratch, materialize
 
 # A word is a run of anything but ASCII white space.
@@ -37,31 +37,39 @@ def unboxed(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
 
 
-def is_small(table: DataFrame, weight: int = 1) -> bool:
-    """Whether a count allows a broadcast. A row wider than a few numbers counts `weight` times."""
-    return table.count() * weight <= MAX_BROADCAST_ROWS
-
-
 def broadcast_if_small(table: DataFrame, weight: int = 1) -> DataFrame:
-    """A table for a join on a key that no large number of rows can share."""
-    return F.broadcast(table) if is_small(table, weight) else table
+    """A table for a join on a key that is never hot, broadcast if a count proves it small.
+
+    A row that is wider than a few numbers counts `weight` times.
+    """
+    return F.broadcast(table) if table.count() * weight <= MAX_BROADCAST_ROWS else table
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", weight: int = 1
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    weight: int = 1,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Join on a key that may be hot: by broadcast if the table is small, and salted otherwise."""
-    if is_small(table, weight):
+    """Join on a key that may be hot: by broadcast if the table is small, and salted otherwise.
+
+    The table is counted, unless it is proven to have at most `max_rows`.
+    """
+    if (table.count() if max_rows is None else max_rows) * weight <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, how)
+    return salted_join(rows, table, key, how, rows.select(key))
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, counted: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, how: str, keys: DataFrame
 ) -> DataFrame:
-    """A shuffle join that splits the keys that are frequent in `rows`, or in a cheaper twin."""
-    sizes = (counted or rows).groupBy(key).agg(F.count("*").alias("_size"))
-    salted, copies = Grouping((key,)).salt(rows, table, sizes)
+    """A shuffle join that splits hot keys, which are counted in `keys`: one for each row."""
+    if keys.count() <= grouping.ROWS_PER_SALT:
+        return rows.join(table.hint("merge"), key, how)
+    sizes = keys.groupBy(key).agg(F.count("*").alias("_size"))
+    salted, copies = grouping.Grouping((key,)).salt(rows, table, sizes)
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 

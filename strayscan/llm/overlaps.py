@@ -18,12 +18,13 @@ columns, which connects even a huge group of near copies at a linear cost.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayscan.llm.components import smallest_reachable
-from strayscan.llm.frames import broadcast_if_small, look_up, salted_join
+from strayscan.llm.frames import look_up, salted_join
 from strayscan.sources.scratch import Scratch
 
 # These two shape the work, never the result.
@@ -62,16 +63,17 @@ class OverlapProduct:
         counts = entries.groupBy("shingle").agg(F.count("*").alias("n_rows"))
         dense = scratch.store(counts.where(counts.n_rows > MAX_SPARSE_ENTRIES))
         rarest_first = F.sort_array(F.collect_list(F.struct("n_rows", "shingle"))).shingle
-        by_row = look_up(entries, dense, "shingle").groupBy("doc_id", "size")
+        self._n_dense_columns = dense.count()
+        by_row = self._by_column(entries, dense).groupBy("doc_id", "size")
         self._dense_parts = scratch.store(
             by_row.agg(rarest_first.alias("dense"), F.count("*").alias("n_dense"))
         )
-        self._sparse_entries = look_up(entries, dense, "shingle", "anti")
+        self._sparse_entries = self._by_column(entries, dense, "anti")
 
     def links(self) -> DataFrame:
         """Every linked pair as `doc_id`, the larger `other_id` and their `jaccard` similarity."""
-        pairs = self._hopeful_pairs(self._dense_parts.selectExpr("*", "doc_id AS root"))
-        links = self._completed(pairs)
+        unknown = self._dense_parts.selectExpr("doc_id AS node", "doc_id AS root").limit(0)
+        links = self._completed(self._hopeful_pairs(unknown))
         jaccard = "overlap / (a.size + b.size - overlap) AS jaccard"
         return links.selectExpr("b.doc_id", "a.doc_id AS other_id", jaccard)
 
@@ -80,22 +82,28 @@ class OverlapProduct:
         ids, reached = ("a.doc_id", "b.doc_id"), self._threshold.reached(F.col("overlap"))
         sure = self._completed(self._pivot_pairs()).select(*ids).toDF("node", "root")
         known = smallest_reachable(sure, self._scratch)
-        grouped = self._dense_parts.join(known, F.expr("doc_id = node"), "left")
-        pairs = self._hopeful_pairs(grouped)
+        pairs = self._hopeful_pairs(known)
         links = pairs.where(reached).union(self._completed(pairs.where(~reached)))
         return smallest_reachable(known.union(links.select(*ids)), self._scratch)
 
-    def _hopeful_pairs(self, grouped: DataFrame) -> DataFrame:
+    def _by_column(
+        self, entries: DataFrame, table: DataFrame, how: str = "inner", weight: int = 1
+    ) -> DataFrame:
+        """Join entries to a table that has at most one row per dense column."""
+        return look_up(entries, table, "shingle", how, weight, self._n_dense_columns)
+
+    def _hopeful_pairs(self, known: DataFrame) -> DataFrame:
         """The pairs that can still reach their bound, with their `overlap` in sparse columns.
 
-        Pairs whose dense parts have the same `root` in `grouped` are left out.
+        Pairs within one of the `known` components, whose rows all have dense parts, are left out.
         """
-        facts = self._scratch.store(grouped.select("doc_id", "n_dense", "root"))
-        facts = broadcast_if_small(facts)
+        by_row = partial(look_up, key="doc_id", how="left", max_rows=self._dense_parts.count())
+        roots = known.withColumnRenamed("node", "doc_id")
+        facts = by_row(self._dense_parts.select("doc_id", "n_dense"), roots)
         n_dense, group = F.coalesce("n_dense", F.lit(0)), F.coalesce("root", "doc_id")
         row = F.struct("doc_id", "size", n_dense.alias("n_dense"), group.alias("group"))
-        sparse = self._sparse_entries.join(facts, "doc_id", "left").withColumn("row", row)
-        leading = self._leading_entries().drop("n_dense").join(facts, "doc_id")
+        sparse = by_row(self._sparse_entries, facts).withColumn("row", row)
+        leading = by_row(self._leading_entries(), roots)
         terms = self._sparse_terms(sparse).union(self._dense_pairs(leading.withColumn("row", row)))
         pairs = terms.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"))
         at_most = F.col("overlap") + F.least("a.n_dense", "b.n_dense")
@@ -122,8 +130,8 @@ class OverlapProduct:
         rows = self._leading_entries().selectExpr("shingle", "struct(doc_id, size, n_dense) AS a")
         scores = "a.size - a.n_dense", "xxhash64(a.doc_id)"
         best = [F.expr(f"min(struct({score} AS score, a AS b))") for score in scores]
-        pivots = self._scratch.store(rows.groupBy("shingle").agg(F.array(*best).alias("pivots")))
-        offers = look_up(rows, pivots, "shingle", weight=4)
+        pivots = rows.groupBy("shingle").agg(F.array(*best).alias("pivots"))
+        offers = self._by_column(rows, pivots, weight=4)
         offers = offers.select("a", F.posexplode("pivots").alias("kind", "offer"))
         fitting = self._threshold.reached(F.least("a.n_dense", "offer.b.n_dense"), "a", "offer.b")
         chosen = offers.where(fitting).groupBy("a", "kind").agg(F.min("offer").b.alias("b"))
@@ -140,8 +148,7 @@ class OverlapProduct:
             F.ceil((F.sum("count") - F.max("count")) / TILE_ROWS).alias("n_down"),
             F.ceil(F.sum("count") / TILE_ROWS).alias("n_across"),
         )
-        columns = self._scratch.store(columns.where("n_down > 0"))
-        entries = look_up(leading, columns, "shingle")
+        entries = self._by_column(leading, columns.where("n_down > 0"))
 
         def tiled(rows: DataFrame, own: str, every: str, side: str) -> DataFrame:
             return rows.select(
@@ -168,7 +175,7 @@ class OverlapProduct:
             parts = self._dense_parts.selectExpr("doc_id", f"dense AS dense_{side}")
             own = F.col(f"{side}.doc_id")
             both = both.withColumn("doc_id", own)
-            both = salted_join(both, parts, "doc_id", "left", counted=pairs.select(own))
+            both = salted_join(both, parts, "doc_id", "left", keys=pairs.select(own))
         shared = "coalesce(array_size(array_intersect(dense_a, dense_b)), 0)"
         totals = both.selectExpr("a", "b", f"overlap + {shared} AS overlap")
         return totals.where(self._threshold.reached(F.col("overlap")))
