@@ -8,8 +8,9 @@ for. A record that is frequent thus reaches its range only once per block.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame
 from strayscan.llm.hashing import run_starts
 from strayscan.llm.parcels import PARCELS, addressed, opened, pack, stacked, unpack
 
+# Ranges are this large, or smaller down to the second size if that fills the shuffle partitions.
 RECORDS_PER_RANGE = 2**20
+MIN_RECORDS_PER_RANGE = 2**14
 SAMPLES_PER_RANGE = 32
 # This bounds the sample that is collected, and the splitters that are broadcast.
 MAX_RANGES = 2**16
@@ -26,6 +29,7 @@ MAX_RANGES = 2**16
 _HEADROOM = 8
 
 Block = dict[str, np.ndarray]
+Result = Literal["names", "repeated"]
 
 
 def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
@@ -36,31 +40,42 @@ def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
             yield number, {name: unpack(batch[name][index].as_buffer())[0] for name in names}
 
 
-def tuple_ranks(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """Dense ranks of records of unsigned numbers, with as many columns per sort as fit 64 bits."""
-    columns = iter(columns)
-    key = next(columns).astype(np.uint64)
-    used = _bits(key)
-    for column in columns:
-        if used + _bits(column) > 64:
-            key = _dense_ranks(key).astype(np.uint64)
-            used = _bits(key)
-            column = _dense_ranks(column) if used + _bits(column) > 64 else column
-        width = _bits(column)
+def tuple_ranks(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """How many records, which are tuples of unsigned numbers, are smaller than each.
+
+    One sort takes the first 64 bits of each. Only ties that the rest can break get another.
+    """
+    key, free, rest = columns[0].astype(np.uint64), 64 - _bits(columns[0]), list(columns[1:])
+    if rest and _bits(rest[0]) > free:
+        rest[0] = tuple_ranks(rest[:1])
+    while rest and (width := _bits(rest[0])) <= free:
         key <<= np.uint64(width)
-        key |= column
-        used += width
-    return _dense_ranks(key)
+        key |= rest.pop(0)
+        free -= width
+    if rest and free:
+        key <<= np.uint64(free)
+        key |= rest[0] >> (width - free)
+    order, ranks = np.argsort(key), np.empty(len(key), np.uint32)
+    is_new = run_starts(key.take(order))
+    ranks[order] = offsets = _run_offsets(is_new)
+    if rest:
+        again, is_broken = np.flatnonzero(~is_new), np.zeros(len(key), bool)
+        own, before = order[again], order[again - 1]
+        for column in rest:
+            is_broken[offsets[again[column.take(own) != column.take(before)]]] = True
+        if len(tied := order[is_broken.take(offsets)]):
+            columns = [column.take(tied) for column in (ranks, *rest)]
+            ranks[tied] = columns[0] + tuple_ranks(columns) - _run_offsets(run_starts(columns[0]))
+    return ranks
 
 
 def _bits(values: np.ndarray) -> int:
     return int(values.max(initial=0)).bit_length()
 
 
-def _dense_ranks(values: np.ndarray) -> np.ndarray:
-    order, ranks = np.argsort(values), np.empty(len(values), np.uint32)
-    ranks[order] = np.cumsum(run_starts(values[order]), dtype=np.uint32) - np.uint32(1)
-    return ranks
+def _run_offsets(starts: np.ndarray) -> np.ndarray:
+    """The position at which each element's run begins."""
+    return np.maximum.accumulate(np.arange(len(starts), dtype=np.uint32) * starts)
 
 
 @dataclass(frozen=True)
@@ -76,14 +91,18 @@ class Records:
     ranks: Callable[[list[np.ndarray]], np.ndarray] = tuple_ranks
 
 
-def name_records(blocks: DataFrame, records: Records, max_records: int) -> DataFrame:
+def name_records(
+    blocks: DataFrame, records: Records, max_records: int, result: Result = "names"
+) -> DataFrame:
     """Sort the records of stored blocks, of which there are at most `max_records` in all.
 
-    Returns, per `block` and in the order of its positions, the packed `names` of the records, and
-    whether each is `repeated`: equal to its predecessor in the sorted order, in which equal records
-    stand by block number and position.
+    Returns each `block` with the packed `result` for its positions. That is either the `names` of
+    the records, or whether each is `repeated`: equal to its predecessor in the sorted order, in
+    which equal records stand by block number and position.
     """
-    n_ranges = min(MAX_RANGES, max(1, math.ceil(max_records / RECORDS_PER_RANGE)))
+    n_partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_useful = min(n_partitions, max_records // MIN_RECORDS_PER_RANGE)
+    n_ranges = min(MAX_RANGES, max(1, n_useful, math.ceil(max_records / RECORDS_PER_RANGE)))
     range_bits = (_HEADROOM * max_records // n_ranges).bit_length()
     splitters = _splitters(blocks, records, max_records, n_ranges)
     splitters = blocks.sparkSession.sparkContext.broadcast(splitters)
@@ -95,7 +114,7 @@ def name_records(blocks: DataFrame, records: Records, max_records: int) -> DataF
             ranks, fences = np.split(ranks, [len(columns[0])])
             slots, distinct = _distinct(ranks)
             cuts = [0, *ranks[distinct].searchsorted(fences).tolist(), len(distinct)]
-            columns = [column[distinct] for column in columns]
+            columns = [column.take(distinct) for column in columns]
             payloads = {
                 target: pack(*(column[first:end] for column in columns))
                 for target, (first, end) in enumerate(zip(cuts, cuts[1:]))
@@ -112,24 +131,26 @@ def name_records(blocks: DataFrame, records: Records, max_records: int) -> DataF
         slots, firsts = _distinct(records.ranks(stacked(parts)))
         if len(firsts) > 1 << range_bits:
             raise OverflowError("a range of the sort is far larger than its sample suggested")
-        ends = np.cumsum([len(columns[0]) for columns in parts])
-        answers = map(pack, np.split(slots, ends), np.split(_all_but(firsts, len(slots)), ends))
+        values = slots if result == "names" else _all_but(firsts, len(slots))
+        answers = map(pack, np.split(values, np.cumsum([len(columns[0]) for columns in parts])))
         return pa.table(addressed(dict(zip(parcels["origin"].to_pylist(), answers)), own))
 
     def gather(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
         parcels = parcels.sort_by("origin")
-        (slots,), *answers = opened(parcels)
-        places, seen = stacked([[np.empty(0, np.uint64), np.empty(0, bool)], *answers])
-        ranges = parcels["origin"].to_numpy()[1:].astype(np.uint64) << np.uint64(range_bits)
-        names = places + np.repeat(ranges, [len(columns[0]) for columns in answers])
-        names = names.astype(np.min_scalar_type(n_ranges << range_bits))
-        repeated = seen[slots] | _all_but(_distinct(slots)[1], len(slots))
-        fields = {"names": [pack(names[slots])], "repeated": [pack(repeated)]}
-        return pa.table({"block": [key[0].as_py()], **fields})
+        slots, *answers = (values for (values,) in opened(parcels))
+        if not answers:
+            values = slots
+        elif result == "names":
+            kind = np.min_scalar_type(n_ranges << range_bits)
+            ranges = zip(parcels["origin"].to_pylist()[1:], answers)
+            names = [places.astype(kind) + (own << range_bits) for own, places in ranges]
+            values = np.concatenate(names).take(slots)
+        else:
+            values = np.concatenate(answers).take(slots) | _all_but(_distinct(slots)[1], len(slots))
+        return pa.table({"block": [key[0].as_py()], result: [pack(values)]})
 
     answered = blocks.mapInArrow(ask, PARCELS).groupBy("target").applyInArrow(answer, PARCELS)
-    schema = "block bigint, names binary, repeated binary"
-    return answered.groupBy("target").applyInArrow(gather, schema)
+    return answered.groupBy("target").applyInArrow(gather, f"block bigint, {result} binary")
 
 
 def _distinct(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +159,8 @@ def _distinct(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     firsts = np.full(int(ranks.max(initial=0)) + 1, count)
     np.minimum.at(firsts, ranks, np.arange(count, dtype=np.uint32))
     taken = firsts < count
-    return (np.cumsum(taken, dtype=np.uint32) - np.uint32(1))[ranks], firsts[taken]
+    firsts = firsts.compress(taken).astype(np.intp)
+    return (np.cumsum(taken, dtype=np.uint32) - np.uint32(1)).take(ranks), firsts
 
 
 def _all_but(positions: np.ndarray, count: int) -> np.ndarray:

@@ -33,7 +33,7 @@ from strayscan.llm.frames import (
 )
 from strayscan.llm.hashing import counting, eight_bytes_at, run_starts, text_bytes, text_chunks
 from strayscan.llm.naming import blocks_in
-from strayscan.llm.parcels import pack
+from strayscan.llm.parcels import pack, stacked
 from strayscan.llm.singletons import summarize_singletons
 from strayscan.llm.suffix_array import sort_suffixes
 from strayscan.sources.scratch import Scratch, materialize
@@ -70,7 +70,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
         )
         members = with_first_copy(digests, scratch).where(F.col("n_bytes") >= min_bytes)
         originals = members.where("doc_id = first_id")
-        unique = scratch.store(_unique_windows(without_copies(texts, members), originals, min_bytes))
+        distinct_texts = without_copies(texts, members)
+        unique = scratch.store(_unique_windows(distinct_texts, originals, min_bytes))
         suspects = scratch.store(_all_windows_but(unique, originals, min_bytes))
         distinct = scratch.replace(suspects, _earliest_pieces(texts, suspects, min_bytes))
         firsts = _first_occurrences(texts, distinct, min_bytes, scratch)
@@ -94,7 +95,8 @@ def _all_windows_but(ranges: DataFrame, members: DataFrame, min_bytes: int) -> D
     n_windows = F.col("n_bytes") - min_bytes + 1
     bounded = ranges.union(members.select("doc_id", n_windows, n_windows))
     previous_end = F.lag("end", 1, 0).over(Window.partitionBy("doc_id").orderBy("start"))
-    return bounded.select("doc_id", previous_end, "start").toDF(*ranges.columns).where("start < end")
+    gaps = bounded.select("doc_id", previous_end, "start").toDF(*ranges.columns)
+    return gaps.where("start < end")
 
 
 def _unique_windows(texts: DataFrame, sizes: DataFrame, min_bytes: int) -> DataFrame:
@@ -109,25 +111,32 @@ def _minimizer_runs(
     gram: int, window: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list[np.ndarray]]:
     """Hash, document, start and length of each run of windows with the same smallest gram."""
-    for chunk in text_chunks(batches, _SCAN_BYTES):
+    for chunk in text_chunks(batches):
         data, offsets = text_bytes(chunk["text"])
-        ids, limits = chunk["doc_id"].to_numpy(), offsets[1:] - window + 1
-        for base in range(0, len(data) - window + 1, 4 * _SCAN_BYTES):
-            grams, minima = _minima(data[base : base + 4 * _SCAN_BYTES + window - 1], gram, window)
-            begins = run_starts(minima)
-            begins[offsets[(offsets >= base) & (offsets < base + len(minima))] - base] = True
-            starts = np.flatnonzero(begins)
-            # A run in which its smallest gram appears anew may repeat itself, so it counts twice.
+        n_windows, parts = len(data) - window + 1, []
+        is_text_start = np.zeros(len(data) + 1, bool)
+        is_text_start[offsets] = True
+        for base in range(0, n_windows, _SCAN_BYTES):
+            grams, minima = _minima(data[base : base + _SCAN_BYTES + window - 1], gram, window)
+            begins = run_starts(minima) | is_text_start[base : base + len(minima)]
             anew = np.flatnonzero((grams[window - gram :] == minima) & ~begins)
-            times = np.ones(len(starts), np.int64)
-            times[starts.searchsorted(anew, side="right") - 1] = 2
-
-            firsts, ends = base + starts, base + np.append(starts[1:], len(minima))
-            owners = offsets.searchsorted(firsts, side="right") - 1
-            lengths = np.minimum(ends, limits[owners]) - firsts
-            columns = mixed(minima[starts]), ids[owners], firsts - offsets[owners], lengths
-            runs = np.repeat(np.arange(len(starts)), times * (lengths > 0))
-            yield [column[runs] for column in columns]
+            starts = np.flatnonzero(begins)
+            parts.append([minima[starts], base + starts, base + anew])
+        if not parts:
+            continue
+        minima, starts, anew = stacked(parts)
+        owners = np.repeat(np.arange(chunk.num_rows), np.diff(starts.searchsorted(offsets)))
+        ends = np.minimum(np.append(starts[1:], n_windows), offsets[owners + 1] - window + 1)
+        # A run in which its smallest gram appears anew may repeat itself, so it counts twice.
+        twice = np.unique(starts.searchsorted(anew, side="right") - 1)
+        runs = np.append(np.flatnonzero(starts < ends), twice[starts[twice] < ends[twice]])
+        owners, starts, ends = owners[runs], starts[runs], ends[runs]
+        yield [
+            mixed(minima[runs]),
+            chunk["doc_id"].to_numpy()[owners],
+            (starts - offsets[owners]).astype(np.int32),
+            (ends - starts).astype(np.int32),
+        ]
 
 
 def _minima(data: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,12 +155,14 @@ def _minima(data: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.nd
 
 def _joined_runs(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Table:
     """Ranges of a document that touch, as one."""
-    owners = np.unique(ids, return_inverse=True)[1]
+    firsts = np.flatnonzero(run_starts(ids))
+    owners = np.unique(ids[firsts], return_inverse=True)[1].repeat(np.diff(firsts, append=len(ids)))
     order = np.argsort(owners << 32 | starts)
-    ids, starts, ends = ids[order], starts[order], (starts + lengths)[order]
-    begins = run_starts(ids)
+    ids, starts = ids[order], starts[order].astype(np.int64)
+    ends, begins = starts + lengths[order], run_starts(ids)
     begins[1:] |= starts[1:] != ends[:-1]
-    return pa.table({"doc_id": ids[begins], "start": starts[begins], "end": ends[np.roll(begins, -1)]})
+    bounds = {"start": starts[begins], "end": ends[np.roll(begins, -1)]}
+    return pa.table({"doc_id": ids[begins], **bounds})
 
 
 def _earliest_pieces(texts: DataFrame, suspects: DataFrame, min_bytes: int) -> DataFrame:

@@ -9,7 +9,7 @@ This is DC3 (Kärkkäinen, Sanders and Burkhardt, 2006), with every sort done by
 
 Suffixes are sorted by their first `depth` symbols only. Each level divides the depth by three, so
 the recursion ends after a few levels however long the text's repeats are. The text comes in blocks
-that hold each wanted suffix to that depth, so no block needs its neighbor and no end mark is needed.
+that hold each wanted suffix to that depth, so they need neither their neighbors nor end marks.
 """
 
 from __future__ import annotations
@@ -21,16 +21,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from strayscan.llm.naming import Block, Records, blocks_in, name_records, tuple_ranks
+from strayscan.llm.naming import Block, Records, Result, blocks_in, name_records, tuple_ranks
 from strayscan.llm.parcels import pack
 from strayscan.sources.scratch import Scratch
 
-# A prefix of up to this many symbols is no larger than the record with which it would be merged.
-DIRECT_DEPTH = 4
+# A prefix of up to this many symbols is about as large as the record that would merge it.
+DIRECT_DEPTH = 10
 
 
 def sort_suffixes(
-    blocks: DataFrame, depth: int, n_symbols: int, result: str, scratch: Scratch
+    blocks: DataFrame, depth: int, n_symbols: int, result: Result, scratch: Scratch
 ) -> DataFrame:
     """Sort the suffixes of a text of `n_symbols` bytes by their first `depth` bytes.
 
@@ -38,15 +38,16 @@ def sort_suffixes(
     symbol for the suffixes that are `wanted`. Stores `block` and the column of `name_records` that
     `result` picks: `names`, which is the inverse suffix array with ties, or `repeated`.
     """
-    return _sort(blocks.select("block", "symbols", "wanted"), depth, n_symbols, result, scratch, True)
+    text = blocks.select("block", "symbols", "wanted")
+    return _sort(text, depth, n_symbols, result, scratch, are_bytes=True)
 
 
 def _sort(
-    blocks: DataFrame, depth: int, n_symbols: int, result: str, scratch: Scratch, are_bytes: bool
+    blocks: DataFrame, depth: int, n_symbols: int, result: Result, scratch: Scratch, are_bytes: bool
 ) -> DataFrame:
     if depth <= DIRECT_DEPTH:
         prefixes = Records(_wanted, partial(_symbols_at, range(depth)))
-        return scratch.store(name_records(blocks, prefixes, n_symbols).select("block", result))
+        return scratch.store(name_records(blocks, prefixes, n_symbols, result))
 
     n_sampled, inner_depth = 2 * n_symbols // 3, (depth - 2) // 3
     named = blocks
@@ -55,16 +56,16 @@ def _sort(
         named = _beside(blocks.drop("symbols"), name_records(blocks, triples, n_sampled))
     reduced = scratch.store(named.mapInArrow(_reduce, blocks.schema))
 
-    sample_ranks = _sort(reduced, inner_depth, n_sampled, "names", scratch, False)
+    sample_ranks = _sort(reduced, inner_depth, n_sampled, "names", scratch, are_bytes=False)
     ranked = scratch.store(_beside(blocks, sample_ranks))
     scratch.release(reduced, sample_ranks)
 
     suffixes = Records(_wanted, partial(_merge_columns, 3 * inner_depth, depth), _merged_ranks)
-    return scratch.replace(ranked, name_records(ranked, suffixes, n_symbols).select("block", result))
+    return scratch.replace(ranked, name_records(ranked, suffixes, n_symbols, result))
 
 
 def _beside(blocks: DataFrame, named: DataFrame) -> DataFrame:
-    return blocks.join(named.select("block", "names").hint("merge"), "block")
+    return blocks.join(named.hint("merge"), "block")
 
 
 def _wanted(block: Block) -> np.ndarray:
@@ -87,7 +88,7 @@ def _needs_rank(block: Block) -> np.ndarray:
 
 def _symbols_at(offsets: Sequence[int], block: Block, positions: np.ndarray) -> list[np.ndarray]:
     padded = np.pad(block["symbols"], (0, 2))
-    return [padded[offset:][positions] for offset in offsets]
+    return [padded[offset:].take(positions) for offset in offsets]
 
 
 def _reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,12 +104,12 @@ def _reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _merge_columns(
     ranked_depth: int, depth: int, block: Block, positions: np.ndarray
 ) -> list[np.ndarray]:
-    """A suffix's residue, the sample ranks after 0 to 2 steps, two symbols, and those at its end."""
+    """A suffix's residue, the sample ranks after 0 to 2 steps, and its first and last symbols."""
     ranks = np.zeros(len(block["wanted"]) + 2, block["names"].dtype)
     ranks[_sampled(block)[_needs_rank(block)]] = block["names"]
     return [
         (positions % 3).astype(np.uint8),
-        *(ranks[steps:][positions] for steps in range(3)),
+        *(ranks[steps:].take(positions) for steps in range(3)),
         *_symbols_at([0, 1, *range(ranked_depth, depth)], block, positions),
     ]
 
@@ -117,19 +118,15 @@ def _merged_ranks(columns: list[np.ndarray]) -> np.ndarray:
     """How many suffixes are smaller than each, added up over the three pairs of residues."""
     residues, sample_ranks, head, tail = columns[0], columns[1:4], columns[4:6], columns[6:]
     members = [np.flatnonzero(residues == residue) for residue in range(3)]
-    smaller = np.zeros(len(residues), np.int64)
+    smaller = np.zeros(len(residues), np.uint32)
     for steps in range(3):
         # These two residues are in the sample after so many steps. Each is `first` exactly once.
         first, second = members[(1 - steps) % 3], members[(2 - steps) % 3]
-        both = np.concatenate([first, second])
         key = [*head[:steps], sample_ranks[steps], *tail[steps:]]
-        ranks = tuple_ranks(column[both] for column in key)
-        of_first, of_second = ranks[: len(first)], ranks[len(first) :]
-        smaller[first] += _count_below(ranks, len(ranks))[of_first]
-        smaller[second] += _count_below(of_first, len(ranks))[of_second]
+        both = np.concatenate([first, second])
+        ranks = tuple_ranks([column.take(both) for column in key])
+        of_first, of_second = np.split(ranks, [len(first)])
+        firsts_below = np.cumsum(np.bincount(of_first + 1, minlength=len(ranks)), dtype=np.uint32)
+        smaller[first] += of_first
+        smaller[second] += firsts_below[of_second]
     return smaller
-
-
-def _count_below(ranks: np.ndarray, limit: int) -> np.ndarray:
-    counts = np.bincount(ranks, minlength=limit)
-    return np.cumsum(counts) - counts
