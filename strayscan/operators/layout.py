@@ -32,7 +32,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def few_partitions(rows: DataFrame) -> DataFrame:
-    """Limit the tasks of a scan whose bulky per-task results, such as sketches, meet in one."""
+    """Limit the tasks of a scan whose per-task results, such as its first rows, meet in one."""
     return rows.coalesce(MAX_PARTIAL_RESULTS)
 
 

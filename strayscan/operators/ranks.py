@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayscan.operators.grouping import Grouping
-from strayscan.operators.layout import few_partitions
+from strayscan.operators.quantiles import estimate_quantiles
 from strayscan.sources.scratch import checkpoint
 
 MAX_SORTED_VALUES = 50_000
 _STEPS = 1000
 _SKETCH_ACCURACY = 4 * _STEPS
+# The values of a group that are counted against a bracket, and those that lie strictly inside it.
+_COUNTED = {"n_below": "value < low", "n_before": "value <= low", "n_up_to_high": "value <= high"}
+_INSIDE = "IF(value > low AND value < high, value, NULL) AS inside"
 # Exact counts confirm every bracket, so no result rests on the sketch having kept its error bound.
 _PLACE_INSIDE = """
     IF(rank > n_below AND rank <= n_up_to_high, rank - n_before,
@@ -40,39 +43,32 @@ def values_at_ranks(
     The last two arguments are upper limits on the targets of one group and on `n_points`.
     """
     target = [*groups.keys, "n_points", "rank"]
-    values = few_partitions(rows.select(*groups.keys, F.col(value).alias("value")))
-    inside = "IF(value > low AND value < high, value, NULL)"
-
-    def look_inside(brackets: DataFrame, digest: str) -> DataFrame:
-        """Count and digest the values of each bracket, once for all the ranks that share it."""
-        bracket = [*groups.keys, "n_points", "low", "high"]
-        shared = brackets.groupBy(*bracket).agg(F.collect_set("rank").alias("ranks"))
-        return (
-            groups.attach(values, shared, per_group=ranks_per_group)
-            .where("value <= high")
-            .groupBy(*bracket)
-            .agg(
-                F.expr("first(ranks) AS ranks"),
-                F.expr("count(*) AS n_up_to_high"),
-                F.expr("count_if(value < low) AS n_below"),
-                F.expr("count_if(value <= low) AS n_before"),
-                F.expr(f"count({inside}) AS n_inside"),
-                F.expr(f"{digest} AS digest"),
-            )
-            .withColumn("rank", F.explode("ranks"))
-            .withColumn("place", F.expr(_PLACE_INSIDE))
-        )
+    bracket = [*groups.keys, "n_points", "low", "high"]
+    values = rows.select(*groups.keys, F.col(value).alias("value"))
+
+    def compared(brackets: DataFrame) -> DataFrame:
+        """Hold the values against each bracket, once for all the `ranks` that share it."""
+        shared = brackets.groupBy(*bracket).agg(F.expr("sort_array(collect_set(rank)) AS ranks"))
+        met = groups.attach(values, shared, per_group=ranks_per_group).where("value <= high")
+        flags = (f"{condition} AS {name}" for name, condition in _COUNTED.items())
+        return met.selectExpr(*bracket, "ranks", _INSIDE, *flags)
 
     brackets = targets.selectExpr(*target, "double('-inf') AS low", "double('inf') AS high")
-    fractions = ", ".join(f"{step / _STEPS}D" for step in range(_STEPS + 1))
-    sketch = f"percentile_approx({inside}, array({fractions}), {_SKETCH_ACCURACY})"
+    keys, fractions = [*bracket, "ranks"], [step / _STEPS for step in range(_STEPS + 1)]
     most_inside = largest_group
     while most_inside > MAX_SORTED_VALUES:
-        brackets = checkpoint(_narrow(look_inside(brackets, sketch), target))
+        sketched = estimate_quantiles(
+            compared(brackets), keys, ["inside"], fractions, _SKETCH_ACCURACY, list(_COUNTED)
+        ).withColumnsRenamed({"n_values": "n_inside", "inside_quantiles": "digest"})
+        brackets = checkpoint(_narrow(_placed(sketched), target))
         most_inside = 4 * most_inside // _STEPS
 
-    found = look_inside(brackets, f"sort_array(collect_list({inside}))")
-    return found.selectExpr(
+    listed = compared(brackets).groupBy(*keys).agg(
+        *(F.count_if(name).alias(name) for name in _COUNTED),
+        F.expr("count(inside) AS n_inside"),
+        F.expr("sort_array(collect_list(inside)) AS digest"),
+    )
+    return _placed(listed).selectExpr(
         *target,
         """CASE WHEN place <= 0 THEN low WHEN place > n_inside THEN high
                 ELSE digest[place - 1] END AS value""",
@@ -81,6 +77,11 @@ def values_at_ranks(
     )
 
 
+def _placed(digests: DataFrame) -> DataFrame:
+    """One row for each `rank` of a bracket, with its `place` among the values inside."""
+    return digests.withColumn("rank", F.explode("ranks")).withColumn("place", F.expr(_PLACE_INSIDE))
+
+
 def _narrow(sketched: DataFrame, target: Sequence[str]) -> DataFrame:
     """Take the quantiles one step beyond the rank on each side; a step exceeds the sketch's error.
 

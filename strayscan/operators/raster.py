@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayscan.model import XY, Bounds
-from strayscan.operators.layout import few_partitions
+from strayscan.operators.quantiles import estimate_quantiles
 from strayscan.operators.scaling import bounds_in
 
 BULK_SIDE = 96
@@ -32,18 +32,18 @@ def bulk_frames(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
 
     def edges(axis: str) -> list[Column]:
-        estimates = F.percentile_approx(axis, [0.01, 0.1, 0.9, 0.99], _ACCURACY)
+        estimates = F.col(f"{axis}_quantiles")
         low, inner_low, inner_high, high = (estimates[index] for index in range(4))
         reach = F.nullif(inner_high / 2 - inner_low / 2, F.lit(0.0))
         low, high = F.greatest(low, inner_low - reach), F.least(high, inner_high + reach)
         margin = F.nullif(high / 8 - low / 8, F.lit(0.0))
         return [
-            F.coalesce(low - margin, F.min(axis)).alias(f"{axis}_min"),
-            F.coalesce(high + margin, F.max(axis)).alias(f"{axis}_max"),
+            F.coalesce(low - margin, f"{axis}_min").alias(f"{axis}_min"),
+            F.coalesce(high + margin, f"{axis}_max").alias(f"{axis}_max"),
         ]
 
-    groups = few_partitions(points).groupBy(*by)
-    frames = groups.agg(F.expr("count(*) AS n_points"), *edges("x"), *edges("y"))
+    summary = estimate_quantiles(points, by, XY, [0.01, 0.1, 0.9, 0.99], _ACCURACY)
+    frames = summary.select(*by, F.expr("n_values AS n_points"), *edges("x"), *edges("y"))
     return frames.where("n_points > 0")
 
 
