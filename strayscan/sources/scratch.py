@@ -53,6 +53,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write a new table in little memory, even from very large rows, and free its shuffle files."""
+    with _store_settings(rows.sparkSession):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+
+
 class Scratch:
     """Parquet tables that a job needs for a while. Leaving its `with` block removes them all."""
 
@@ -69,8 +75,7 @@ class Scratch:
         """Compute a table once and return it as stored, without its lineage or shuffle files."""
         spark = rows.sparkSession
         folder = scratch_folder(spark)
-        with _store_settings(spark):
-            rows.write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/rows")
+        write_parquet(rows, f"{folder}/rows")
         stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
         self._folders[stored] = folder
         return stored

@@ -1,17 +1,18 @@
 """Brute-force versions of the computations, which share no code with the library."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
 
 from strayscan.plans.shared_sql import LINE_POINTS
-from strayscan.sources.tables import SCHEMAS
 
 
 def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 
