@@ -6,6 +6,7 @@ last return the columns that they were given, extra ones included, and no rows i
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from strayscan.llm.mixing import cyclic_weights, mix_sources
 from strayscan.llm.near_duplicates import drop_near_duplicates
 from strayscan.llm.quality import drop_low_quality
 from strayscan.llm.tables import read_corpus, read_spread
-from strayscan.sources.scratch import Scratch
+from strayscan.sources import files
+from strayscan.sources.scratch import Scratch, write_parquet
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -66,3 +68,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.replace(docs, stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep every stage's table in `output_dir`, and return them all by name.
+
+    Started again after a stop, it goes on with the first unfinished stage. Each attempt writes a
+    new folder, and only then names it in the file `_<stage>`, so nothing is ever overwritten and no
+    partial table is read. An output folder serves one input, which must not change meanwhile;
+    another `sf_dir` raises `ValueError`.
+    """
+    _claim(spark, output_dir, sf_dir)
+    docs, outputs = read_spread(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        pointer = f"{output_dir}/_{name}"
+        if not files.exists(spark, pointer):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            write_parquet(stage(spark, docs, sf_dir), f"{output_dir}/{attempt}")
+            files.publish_text(spark, pointer, attempt)
+        docs = outputs[name] = spark.read.parquet(f"{output_dir}/{files.read_text(spark, pointer)}")
+    return outputs
+
+
+def _claim(spark: SparkSession, output_dir: str, sf_dir: str) -> None:
+    record, wanted = f"{output_dir}/_INPUT", sf_dir.rstrip("/")
+    if not files.exists(spark, record):
+        files.publish_text(spark, record, wanted)
+    elif (owner := files.read_text(spark, record)) != wanted:
+        raise ValueError(f"{output_dir} holds the stages of {owner}, not of {wanted}")

@@ -62,3 +62,29 @@ def test_later_stages_take_the_rows_that_the_first_would_drop(spark, data_dir):
 def test_no_documents_give_an_empty_mix(spark, data_dir):
     made_up.table(spark, "documents", []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+
+
+def test_a_stopped_run_goes_on_with_its_first_unfinished_stage(spark, tmp_path, monkeypatch):
+    data_dir, output_dir, calls = str(tmp_path / "in"), str(tmp_path / "out"), []
+    spark.range(6).toDF("doc_id").write.parquet(f"{data_dir}/documents.parquet")
+
+    def keeping(condition):
+        def stage(_spark, docs, _data_dir):
+            calls.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    first, failing = ("first", keeping("doc_id > 1")), "assert_true(doc_id < 5, 'stop') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping(failing))])
+    with pytest.raises(Exception, match="stop"):
+        corpus_pipeline.run_resumably(spark, data_dir, output_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping("doc_id != 3"))])
+    for _ in range(2):
+        outputs = corpus_pipeline.run_resumably(spark, data_dir, output_dir)
+        ids = {name: sorted(row.doc_id for row in own.collect()) for name, own in outputs.items()}
+        assert ids == {"first": [2, 3, 4, 5], "second": [2, 4, 5]}
+    assert calls == ["doc_id > 1", failing, "doc_id != 3"]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run_resumably(spark, str(tmp_path / "other"), output_dir)
