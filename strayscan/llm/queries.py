@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strayscan.llm import decontamination, frames
 from strayscan.llm.boilerplate import host_of, remove_boilerplate
-from strayscan.llm.decontamination import find_contamination
 from strayscan.llm.mixing import cyclic_weights, plan_mix
 from strayscan.llm.near_duplicates import near_duplicate_groups
 from strayscan.llm.quality import judge_quality
 from strayscan.llm.repeats import remove_repeats
+from strayscan.llm.shared_sql import word_runs, words_of
 from strayscan.llm.tables import read_corpus, read_spread
 from strayscan.sources.scratch import materialize
 
@@ -44,7 +45,7 @@ def _visible_lines(html: Column) -> Column:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and a digest of the items."""
     docs = read_spread(spark, data_dir, "documents")
-    found = find_contamination(docs, read_corpus(spark, data_dir, "benchmark"))
+    found = decontamination.find_contamination(docs, read_corpus(spark, data_dir, "benchmark"))
     names = F.sort_array(F.col("item_ids").cast("array<string>"))
     return found.select(
         "doc_id",
@@ -56,6 +57,27 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH item_runs AS ({word_runs("benchmark", "item_id", decontamination.WORD, 10)}),
+runs AS ({word_runs("documents", "doc_id", decontamination.WORD, 10)}),
+windows AS (SELECT DISTINCT item_id, run FROM item_runs WHERE len(run) = least(n_words, 10)),
+tried AS (SELECT *, unnest((SELECT list(DISTINCT len(run)) FROM windows)) AS width FROM runs),
+hit_words AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + width)) AS word_no
+    FROM tried JOIN windows ON tried.run[1:width] = windows.run
+),
+hits AS (
+    SELECT doc_id, count(DISTINCT word_no) AS n_hit, count(DISTINCT item) AS n_items,
+        string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM hit_words GROUP BY doc_id
+)
+SELECT doc_id, len({words_of(decontamination.WORD)}) AS n_words,
+    coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(items, '')) AS items_sha256, hits.doc_id IS NOT NULL AS contaminated
+FROM documents LEFT JOIN hits USING (doc_id)
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document gives to a mix of 150% of the corpus, with weights 5, 2, 1."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -77,3 +99,26 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of 75% Jaccard similarity on 5-word shingles."""
     return near_duplicate_groups(read_spread(spark, data_dir, "documents"))
+
+
+NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE runs AS ({word_runs("documents", "doc_id", frames.WORD, 5)}),
+shingles AS (
+    SELECT doc_id, shingle, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM (SELECT DISTINCT doc_id, array_to_string(run, ' ') AS shingle
+          FROM runs WHERE len(run) = least(n_words, 5))
+),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other_id FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
+),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT other_id, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(origin) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM shingles) USING (doc_id)
+GROUP BY doc_id
+"""
