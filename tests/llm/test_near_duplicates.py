@@ -94,6 +94,15 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_its_pairs(spark, monk
     assert sum(n_pairs) < 4 * len(texts)
 
 
+@pytest.fixture
+def unmerged_partitions(spark):
+    """Spark would merge small shuffle partitions down to the machine's number of cores."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.usefixtures("unmerged_partitions")
 def test_a_hot_key_is_spread_over_tasks_when_its_table_cannot_be_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(grouping, "ROWS_PER_SALT", 10_000)
