@@ -30,7 +30,8 @@ NEIGHBOR_WORDS = 2
 
 # The forest is fitted on at most this many labelled findings, drawn by their hashes.
 MAX_TRAINING_ROWS = 20_000
-DICTIONARY_WORDS = 50_000
+# A dictionary word makes up this share of all plain words, so there are at most a million of them.
+MIN_WORD_SHARE = 1e-6
 N_CUES = 64
 N_TREES = 40
 MAX_DEPTH = 12
@@ -55,12 +56,18 @@ class SecretModel:
         return scored.select(*findings.columns, vector_to_array("probability")[1].alias("p_secret"))
 
 
-def common_words(docs: DataFrame, n_words: int = DICTIONARY_WORDS) -> DataFrame:
-    """A dictionary: the most frequent words of three or more small letters in all of `text`."""
+def common_words(docs: DataFrame, min_share: float = MIN_WORD_SHARE) -> DataFrame:
+    """A dictionary from all of `text`: the plain words that make up `min_share` of all of them.
+
+    A plain word has three or more small letters and nothing else, and occurs at least twice.
+    """
     words = docs.select(F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")))
     counts = words.toDF("word").where("octet_length(word) BETWEEN 3 AND 40").groupBy("word").count()
     plain = counts.where(F.when(F.col("count") > 1, F.col("word").rlike(r"^\p{Ll}{3,}\z")))
-    return materialize(plain.orderBy(F.desc("count"), "word").limit(n_words).select("word"))
+    with Scratch() as scratch:
+        plain = scratch.store(plain)
+        n_words = plain.agg(F.sum("count")).first()[0] or 0
+        return materialize(plain.where(F.col("count") >= min_share * n_words).select("word"))
 
 
 def fit_secret_model(

@@ -88,5 +88,7 @@ def test_one_kind_of_label_is_refused(spark, dictionary):
 
 def test_the_dictionary_holds_the_most_frequent_plain_words(spark):
     texts = {1: "über\nüber bee bee bee a1b a1b to to once", 2: None, 3: "zoo zoo über"}
-    words = common_words(made_up.texts_frame(spark, texts), 2)
-    assert rows_of(words, "*") == [("bee",), ("über",)]
+    docs = made_up.texts_frame(spark, texts)
+    assert rows_of(common_words(docs, min_share=3 / 8), "*") == [("bee",), ("über",)]
+    assert rows_of(common_words(docs), "*") == [("bee",), ("zoo",), ("über",)]
+    assert common_words(docs.where("text IS NULL")).collect() == []
