@@ -45,7 +45,7 @@ class Audit:
 def audit_replicas(
     spark: SparkSession, primary: str, replica: str, range_bytes: int = RANGE_BYTES
 ) -> Audit:
-    """Compare the archives of the same name in two folders, and locate every difference.
+    """Compare the archives at the same path below two folders, and locate every difference.
 
     A file that is missing or empty on one side has a null root there, and all its records are
     findings. Equal records at several offsets are leaves of their own. Two empty folders give an

@@ -49,7 +49,13 @@ def new_folder(spark: SparkSession, folder: str) -> str:
         raise FileExistsError(f"{folder} is not empty")
     file_system, location = files.locate(spark, folder)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toString()
+    return _url(spark, folder)
+
+
+def _url(spark: SparkSession, path: str) -> str:
+    """The full URL of a path that exists, as Spark's listings spell it."""
+    file_system, location = files.locate(spark, path)
+    return file_system.getFileStatus(location).getPath().toString()
 
 
 def write_parts(
@@ -76,14 +82,16 @@ def write_parts(
 def file_blocks(spark: SparkSession, folder: str, pattern: str, block_bytes: int) -> DataFrame:
     """One row per byte range of a folder's files: `url`, `file`, `file_bytes`, `start` and `end`.
 
-    The ranges of even a single large file are spread over the cluster. An empty file has none.
+    Subfolders are searched too, and `file` is the path below `folder`. The ranges of even a single
+    large file are spread over the cluster. An empty file has none.
     """
     if files.is_unfinished(spark, folder):
         raise OSError(f"{folder} was not written to its end")
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    listed = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    below = F.nullif(F.regexp_extract("path", rf"^\Q{_url(spark, folder)}\E/?(.*)", 1), F.lit(""))
     blocks = listed.where("length > 0").select(
         F.col("path").alias("url"),
-        F.substring_index("path", "/", -1).alias("file"),
+        F.coalesce(below, F.substring_index("path", "/", -1)).alias("file"),
         F.col("length").alias("file_bytes"),
         F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))).alias("start"),
     )

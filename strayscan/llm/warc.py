@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -30,6 +31,7 @@ _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 # So much of a gzip member is enough to inflate its first bytes.
 _PEEK_BYTES = 1024
+_DIGEST_METHODS = "md5", "sha1", "sha256", "sha512"
 _RECORDS = pa.schema(
     {
         "file": pa.string(),
@@ -80,13 +82,13 @@ def _record(date: str, page_id: int | None, url: str, content: bytes) -> bytes:
 def read_warc(
     spark: SparkSession, folder: str, with_content: bool = True, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The records of a folder's archives, read in parallel by byte ranges and without an index.
+    """The records of all archives below a folder, read by byte ranges and without an index.
 
     The columns are `file`, the `offset`, `length` and `sha256` of the stored bytes, `intact`,
     `target_uri` and, if wanted, `content`. A record runs up to the next gzip member that begins
     with `WARC/`, so every byte of a file belongs to one row and damage never stops the scan. A row
-    that fails its checksum or stated length is not `intact` and has no URI or content. Empty files
-    and folders give no rows.
+    that fails its checksum, stated length or stated digest is not `intact` and has no URI or
+    content. Empty files and folders give no rows.
     """
     schema = _RECORDS if with_content else _RECORDS.remove(_RECORDS.get_field_index("content"))
 
@@ -145,6 +147,20 @@ def _parsed(stored: bytes) -> dict[str, object]:
     fields = {name.lower(): value.strip() for name, _, value in lines}
     content = body.removesuffix(_BLANK_LINE)
     is_one_member = inflater.eof and not inflater.unused_data
-    if not is_one_member or fields.get("content-length") != str(len(content)):
+    is_whole = is_one_member and fields.get("content-length") == str(len(content))
+    if not is_whole or _contradicts(fields.get("warc-block-digest", ""), content):
         return {"intact": False}
     return {"intact": True, "target_uri": fields.get("warc-target-uri"), "content": content}
+
+
+def _contradicts(stated: str, content: bytes) -> bool:
+    """Whether `method:value`, in base 16, 32 or 64, is by a known method and not the content's."""
+    label, _, value = stated.rstrip("=").partition(":")
+    if (method := label.lower().replace("-", "")) not in _DIGEST_METHODS:
+        return False
+    digest = hashlib.new(method, content).digest()
+    return (
+        value.lower() != digest.hex()
+        and value.upper() != base64.b32encode(digest).decode().rstrip("=")
+        and value != base64.b64encode(digest).decode().rstrip("=")
+    )

@@ -68,3 +68,15 @@ def test_a_separator_that_a_text_could_produce_is_refused(spark, tmp_path, vocab
     docs = made_up.texts_frame(spark, [])
     with pytest.raises(ValueError, match="separator"):
         write_token_files(docs, f"{tmp_path}/out", vocabulary, TokenFormat(10))
+
+
+def test_files_of_one_name_in_several_subfolders_are_counted_apart(spark, tmp_path):
+    for language, ids in {"de": [5, 258], "en": [5, 5, 5, 258, 258]}.items():
+        (tmp_path / f"lang={language}").mkdir()
+        np.array(ids, "<u2").tofile(tmp_path / f"lang={language}" / "shard.bin")
+    counted = count_tokens(spark, str(tmp_path), TokenFormat(258), block_tokens=2)
+    assert rows_of(counted, "file", "doc_no", "n_tokens") == [
+        ("lang=de/shard.bin", 0, 1),
+        ("lang=en/shard.bin", 0, 3),
+        ("lang=en/shard.bin", 1, 0),
+    ]
