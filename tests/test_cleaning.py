@@ -4,7 +4,8 @@ import pytest
 
 from strayscan.errors import MalformedInputError
 from strayscan.jobs.loading import load_points, load_whole_files, load_with_quarantine
-from strayscan.operators.cleaning import classify_lines, parse_points
+from strayscan.operators import layout
+from strayscan.operators.cleaning import classify_lines, latest_lines, parse_points
 from strayscan.sources.tables import read_table
 from tests.support.compare import rows_of
 
@@ -99,6 +100,18 @@ def test_only_accepted_files_are_stored_and_a_second_load_counts_once(spark, tmp
     assert rows_of(stored, "file_name", "x", "y") == [("good", 1, 1), ("mended", 3, 3)]
 
 
+@pytest.mark.parametrize("n_lines", [20_000, 80_000])
+def test_no_task_aggregates_more_lines_because_a_file_is_longer(spark, monkeypatch, n_lines):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 4000, raising=False)
+    lines = spark.range(0, 2 * n_lines, numPartitions=1).selectExpr(
+        "id AS line_id", "'long' AS file_name", f"int(id % {n_lines}) line_no", "'1,2' AS raw_line"
+    )
+    latest = latest_lines(classify_lines(lines.localCheckpoint()))
+    placed = latest.selectExpr("line_id", "spark_partition_id() AS task").toPandas()
+    assert sorted(placed.line_id) == list(range(n_lines, 2 * n_lines))
+    assert placed.task.value_counts().max() < 6000
+
+
 def test_abort_names_the_file_and_its_first_bad_line(spark, tmp_path):
     with pytest.raises(MalformedInputError, match="spoiled: line 2 "):
         load_whole_files(spark.createDataFrame(FILES, FILE_SCHEMA), str(tmp_path), abort=True)
