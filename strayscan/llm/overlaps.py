@@ -8,17 +8,19 @@ expanded into all its pairs.
   and each block adds up its overlap counts before they are shuffled.
 - Dense columns are multiplied only for the pairs that can still reach their bound: those from the
   sparse product, and those that would link by dense columns alone. The latter must share one of
-  their rarest dense columns (Bayardo et al., 2007), and these are multiplied in tiles.
+  their rarest dense columns (Bayardo et al., 2007). Such a column is split into bins by row size,
+  and a row is multiplied, in tiles, only with the bins whose size it can link with.
 
 Where only components are wanted, the pairs within a group that is known to be connected are masked
 out. To know such groups, every mostly dense row is first multiplied with two typical rows of its
-columns, which connects even a huge group of near copies at a linear cost.
+columns. The rows that this leaves outside meet ever larger draws from their bins, and drop out at
+their first link, so a huge group of near copies is connected at a linear cost. Whatever is outside
+in the end meets its whole bins, and no link is lost.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +29,11 @@ from strayscan.llm.components import smallest_reachable
 from strayscan.llm.frames import look_up, salted_join
 from strayscan.sources.scratch import Scratch
 
-# These two shape the work, never the result.
+# These shape the work, never the result.
 MAX_SPARSE_ENTRIES = 16
 TILE_ROWS = 1024
+FIRST_DRAW = 4
+DRAW_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,35 @@ class Threshold:
         return F.expr(f"({self.percent} * {size} + 99) div 100")
 
 
+@dataclass(frozen=True, eq=False)
+class _Bins:
+    """Leading entries by `bin`, which is a column and a row size.
+
+    `members` lists each `row` with its `rest` under its own bin, and `probes` under the bins that
+    may hold a link for it. `sizes` has `n_members`, `n_probes` and the id of the `best` member for
+    each probed bin. All three read the `stored` tables.
+    """
+
+    members: DataFrame
+    probes: DataFrame
+    sizes: DataFrame
+    stored: tuple[DataFrame, ...]
+
+    def worth_a_draw(self, draw: int, few_pairs: int) -> bool:
+        """Whether the whole bins give over `few_pairs` pairs, and over twice those of a draw."""
+        whole, drawn = (F.sum(F.col("n_probes") * _n_taken(each)) for each in (None, draw))
+        return bool(self.sizes.agg((whole > few_pairs) & (whole > 2 * drawn)).first()[0])
+
+
+def _n_taken(draw: int | None) -> Column:
+    return F.col("n_members") if draw is None else F.least("n_members", F.lit(draw))
+
+
+def _row() -> Column:
+    n_dense, group = F.coalesce("n_dense", F.lit(0)), F.coalesce("root", "doc_id")
+    return F.struct("doc_id", "size", n_dense.alias("n_dense"), group.alias("group")).alias("row")
+
+
 class OverlapProduct:
     """The product of a stored matrix of `doc_id`, `size` and `shingle` entries with its transpose.
 
@@ -68,12 +101,13 @@ class OverlapProduct:
         self._dense_parts = scratch.store(
             by_row.agg(rarest_first.alias("dense"), F.count("*").alias("n_dense"))
         )
+        self._n_dense_rows = self._dense_parts.count()
         self._sparse_entries = self._by_column(entries, dense, "anti")
 
     def links(self) -> DataFrame:
         """Every linked pair as `doc_id`, the larger `other_id` and their `jaccard` similarity."""
         unknown = self._dense_parts.selectExpr("doc_id AS node", "doc_id AS root").limit(0)
-        links = self._completed(self._hopeful_pairs(unknown))
+        links = self._completed(self._hopeful_pairs(unknown, self._bins(unknown)))
         jaccard = "overlap / (a.size + b.size - overlap) AS jaccard"
         return links.selectExpr("b.doc_id", "a.doc_id AS other_id", jaccard)
 
@@ -82,7 +116,14 @@ class OverlapProduct:
         ids, reached = ("a.doc_id", "b.doc_id"), self._threshold.reached(F.col("overlap"))
         sure = self._completed(self._pivot_pairs()).select(*ids).toDF("node", "root")
         known = smallest_reachable(sure, self._scratch)
-        pairs = self._hopeful_pairs(known)
+        bins, draw = self._bins(known), FIRST_DRAW
+        while bins.worth_a_draw(draw, few_pairs=FIRST_DRAW * self._n_dense_rows):
+            drawn = self._scratch.store(self._dense_pairs(bins, draw).distinct())
+            found = known.union(self._completed(drawn).select(*ids))
+            earlier, known = known, smallest_reachable(found, self._scratch)
+            self._scratch.release(earlier, drawn, *bins.stored)
+            bins, draw = self._bins(known), draw * DRAW_GROWTH
+        pairs = self._hopeful_pairs(known, bins)
         links = pairs.where(reached).union(self._completed(pairs.where(~reached)))
         return smallest_reachable(known.union(links.select(*ids)), self._scratch)
 
@@ -92,19 +133,19 @@ class OverlapProduct:
         """Join entries to a table that has at most one row per dense column."""
         return look_up(entries, table, "shingle", how, weight, self._n_dense_columns)
 
-    def _hopeful_pairs(self, known: DataFrame) -> DataFrame:
+    def _by_row(self, entries: DataFrame, table: DataFrame) -> DataFrame:
+        """Add the columns of a table that has at most one row per row with a dense part."""
+        return look_up(entries, table, "doc_id", "left", max_rows=self._n_dense_rows)
+
+    def _hopeful_pairs(self, known: DataFrame, bins: _Bins) -> DataFrame:
         """The pairs that can still reach their bound, with their `overlap` in sparse columns.
 
         Pairs within one of the `known` components, whose rows all have dense parts, are left out.
         """
-        by_row = partial(look_up, key="doc_id", how="left", max_rows=self._dense_parts.count())
         roots = known.withColumnRenamed("node", "doc_id")
-        facts = by_row(self._dense_parts.select("doc_id", "n_dense"), roots)
-        n_dense, group = F.coalesce("n_dense", F.lit(0)), F.coalesce("root", "doc_id")
-        row = F.struct("doc_id", "size", n_dense.alias("n_dense"), group.alias("group"))
-        sparse = by_row(self._sparse_entries, facts).withColumn("row", row)
-        leading = by_row(self._leading_entries(), roots)
-        terms = self._sparse_terms(sparse).union(self._dense_pairs(leading.withColumn("row", row)))
+        facts = self._by_row(self._dense_parts.select("doc_id", "n_dense"), roots)
+        sparse = self._by_row(self._sparse_entries, facts).select("shingle", _row())
+        terms = self._sparse_terms(sparse).union(self._dense_pairs(bins))
         pairs = terms.groupBy("a", "b").agg(F.sum("overlap").alias("overlap"))
         at_most = F.col("overlap") + F.least("a.n_dense", "b.n_dense")
         return self._scratch.store(pairs.where(self._threshold.reached(at_most)))
@@ -137,30 +178,61 @@ class OverlapProduct:
         chosen = offers.where(fitting).groupBy("a", "kind").agg(F.min("offer").b.alias("b"))
         return self._scratch.store(chosen.where("a != b").selectExpr("a", "b", "0L AS overlap"))
 
-    def _dense_pairs(self, leading: DataFrame) -> DataFrame:
-        """The pairs from different groups that share a leading entry and have enough after it.
+    def _bins(self, known: DataFrame) -> _Bins:
+        """Find the bins in which a leading entry can lead to a link between `known` components.
 
-        In each column, only the rows outside its largest group are multiplied with the others.
+        In each column, only the rows outside its largest group probe.
         """
+        leading = self._by_row(self._leading_entries(), known.withColumnRenamed("node", "doc_id"))
+        leading = leading.select("shingle", "rest", _row())
         groups = leading.groupBy("shingle", "row.group").count()
         columns = groups.groupBy("shingle").agg(
-            F.max(F.struct("count", "group")).group.alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / TILE_ROWS).alias("n_down"),
-            F.ceil(F.sum("count") / TILE_ROWS).alias("n_across"),
+            F.max(F.struct("count", "group")).group.alias("largest"), F.count("*").alias("n_groups")
+        )
+        mixed = columns.where("n_groups > 1").drop("n_groups")
+        entries = self._scratch.store(self._by_column(leading, mixed))
+        members = entries.selectExpr("struct(shingle, row.size) AS bin", "row", "rest")
+        summaries = self._scratch.store(
+            members.groupBy("bin").agg(
+                F.expr("count(*) AS n_members"),
+                F.expr("max(rest) AS most"),
+                F.expr("max_by(row.doc_id, rest) AS best"),
+                F.expr("IF(min(row.group) = max(row.group), min(row.group), NULL) AS only_group"),
+            )
+        )
+        offered = summaries.withColumn("shingle", F.col("bin.shingle"))
+        probes = look_up(entries.where("row.group != largest"), offered, "shingle", weight=2)
+        in_reach = self._threshold.reached(F.least("rest", "most"), "row", "bin")
+        probes = probes.where(in_reach & F.expr("NOT (only_group <=> row.group)"))
+        sizes = self._scratch.store(
+            probes.groupBy("bin", "n_members", "best").agg(F.count("*").alias("n_probes"))
         )
-        entries = self._by_column(leading, columns.where("n_down > 0"))
+        return _Bins(members, probes.select(*members.columns), sizes, (entries, summaries, sizes))
+
+    def _dense_pairs(self, bins: _Bins, draw: int | None = None) -> DataFrame:
+        """The pairs from different groups that share a leading entry and have enough after it.
+
+        With a `draw`, only a bin's best member and about so many others take part.
+        """
+        probes = look_up(bins.probes, bins.sizes, "bin", weight=2)
+        members = look_up(bins.members, bins.sizes, "bin", weight=2)
+        if draw is not None:
+            lot = F.pmod(F.xxhash64("row.doc_id", "bin", F.lit(draw)), F.col("n_members"))
+            members = members.where((lot < draw) | F.expr("row.doc_id = best"))
+        n_rows = {"down": F.col("n_probes"), "across": _n_taken(draw)}
+        n_tiles = {way: F.ceil(count / TILE_ROWS) for way, count in n_rows.items()}
 
         def tiled(rows: DataFrame, own: str, every: str, side: str) -> DataFrame:
             return rows.select(
-                "shingle",
-                F.pmod(F.xxhash64("row.doc_id"), F.col(f"n_{own}")).alias(own),
-                F.explode(F.sequence(F.lit(0), F.col(f"n_{every}") - 1)).alias(every),
+                "bin",
+                F.pmod(F.xxhash64("row.doc_id"), n_tiles[own]).alias(own),
+                F.explode(F.sequence(F.lit(0), n_tiles[every] - 1)).alias(every),
                 F.col("row").alias(side),
                 F.col("rest").alias(f"rest_{side}"),
             )
 
-        outsiders = tiled(entries.where("row.group != largest"), "down", "across", "a")
-        pairs = outsiders.join(tiled(entries, "across", "down", "b"), ["shingle", "down", "across"])
+        outsiders = tiled(probes, "down", "across", "a")
+        pairs = outsiders.join(tiled(members, "across", "down", "b"), ["bin", "down", "across"])
         pairs = pairs.where(self._may_link("rest_a", "rest_b"))
         return pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b", "0L AS overlap")
 

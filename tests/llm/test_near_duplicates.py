@@ -94,6 +94,35 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_its_pairs(spark, monk
     assert sum(n_pairs) < 4 * len(texts)
 
 
+def _unevenly_edited(n_copies):
+    """Near copies without their original. Those with two edits link with few, with three hardly."""
+    rng = random.Random(6)
+    base, texts = made_up.words(rng, 100), {}
+    for copy in range(n_copies):
+        edits = rng.sample(range(4, 96), 1 + copy % 3)
+        texts[copy] = " ".join(f"w{copy}" if at in edits else word for at, word in enumerate(base))
+    return texts
+
+
+def test_pairs_grow_no_faster_than_a_group_whose_members_miss_its_typical_rows(spark, monkeypatch):
+    dense_pairs, n_pairs = overlaps.OverlapProduct._dense_pairs, []
+
+    def counting(*arguments):
+        pairs = dense_pairs(*arguments)
+        n_pairs[-1] += pairs.count()
+        return pairs
+
+    def counted_groups(texts):
+        n_pairs.append(0)
+        return _groups(spark, texts)
+
+    monkeypatch.setattr(overlaps.OverlapProduct, "_dense_pairs", counting)
+    texts = _unevenly_edited(600)
+    assert counted_groups(texts) == plain.near_duplicates(texts)
+    counted_groups(_unevenly_edited(2400))
+    assert 0 < n_pairs[1] < 5 * n_pairs[0]
+
+
 @pytest.fixture
 def unmerged_partitions(spark):
     """Spark would merge small shuffle partitions down to the machine's number of cores."""
