Search for neighbors in fewer passes in outlier_isolation

Symptom: The nearest-neighbor search read the ordinary points seven times and wrote nearly all of them out again.
Evidence: On 2.0 million points, its first grid level kept 1,966,361 of them, and that copy was scanned four more times, once only to be counted.
Fix: Cut the first two levels in one pass and take the coarse boxes and the counts from the fine boxes, so only points near an outlier are copied; probes per cell are counted only when a join is salted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 436 -> 379 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.30 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 69 -> 40 MB; at 6 GB of input CPU 1046 -> 751 s, shuffle 0.17 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 18.85 -> 13.78 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 103 -> 53 MB; with hot keys, at 1 GB of input CPU 499 -> 346 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.30 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 69 -> 40 MB.

@@ -5,6 +5,9 @@ follows only the cells whose bounding box can still hold its nearest target (Rou
 and Vincent, 1995). It meets actual targets only in small cells, and the targets of cells that no
 probe follows leave the search for good. Every join is on a cell id, and a cell that
 many probes follow is broadcast or salted.
+
+Hardly a target leaves at the first level, whose cells are few and large. So the first two levels
+are cut in one pass, and the boxes of the first are merged from those of the second.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from strayscan.sources.scratch import Scratch, materialize
 CUTS_PER_AXIS = 16
 MAX_LEAF_POINTS = 512
 
+_SCALED = ["x_scaled", "y_scaled"]
 _POSITION = ["probe_x", "probe_y"]
 _PROBE = ["probe", *_POSITION, "n_copies"]
 _CELLS = Grouping(("cell",), nullable=False)
@@ -36,23 +40,30 @@ def with_nearest_gap(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
     Both sides have the columns `x` and `y`, and are read more than once.
     """
-    targets = _cut(scale(targets.selectExpr(*XY, "0L AS cell"), find_bounds(targets)))
+    targets = scale(targets.selectExpr(*XY, "0L AS cell"), find_bounds(targets))
+    targets = _cut(_cut(targets, CUTS_PER_AXIS, *_SCALED), CUTS_PER_AXIS**2)
     places = probes.groupBy(*XY).count().select(F.monotonically_increasing_id(), "*").toDF(*_PROBE)
-    is_leaf = F.expr(f"n_points <= {MAX_LEAF_POINTS} OR (x_min = x_max AND y_min = y_max)")
     with Scratch() as scratch:
-        trails = scratch.store(places.selectExpr("*", "0L AS cell", "double('inf') AS reach"))
-        level, nearest = [trails], []
-        while not nearest or not trails.isEmpty():
-            boxes = axis_bounds(targets, by=["parent", "cell"]).withColumn("leaf", is_leaf)
-            boxes = scratch.store(boxes)
-            trails = scratch.store(_descend(trails, boxes))
+        places = scratch.store(places.selectExpr("*", "0L AS cell", "double('inf') AS reach"))
+        boxes = scratch.store(_boxes(targets))
+        top = scratch.store(_top_boxes(boxes))
+        trails = _descend(places, top, CUTS_PER_AXIS**2)
+        level, nearest = [places, top], []
+        while True:
+            cells = _CELLS.counted_in(boxes)
+            trails = scratch.store(_descend(trails, boxes, cells.max_groups))
             followed = boxes.drop("parent").join(trails.select("cell").distinct(), "cell")
-            inside = _CELLS.counted_in(boxes).attach(targets.select(*XY, "cell"), followed)
-            targets = scratch.store(_cut(scale_by_own_bounds(inside), "leaf"))
-            nearest.append(scratch.store(_nearest_in_leaves(trails, targets)))
-            scratch.release(*level)
-            level = [boxes, trails, targets]
+            followed = scratch.store(followed)
+            n_in_leaves, n_to_cut = _count_targets(followed)
+            inside = cells.attach(targets.select(*XY, "cell"), followed)
+            targets = scratch.store(_cut(scale_by_own_bounds(inside), CUTS_PER_AXIS, "leaf"))
+            nearest.append(scratch.store(_nearest_in_leaves(trails, targets, n_in_leaves)))
+            scratch.release(*level, boxes, followed)
+            if not n_to_cut:
+                break
+            level = [trails, targets]
             trails, targets = trails.where("NOT leaf"), targets.where("NOT leaf")
+            boxes = scratch.store(_boxes(targets))
         gaps = reduce(DataFrame.union, nearest).groupBy(*_PROBE).agg(F.sqrt(F.min("square")))
         gaps = materialize(gaps.drop("probe").toDF(*XY, "n_copies", "gap"))
     locations = Grouping(XY, nullable=False).counted_in(gaps)
@@ -62,25 +73,47 @@ def with_nearest_gap(probes: DataFrame, targets: DataFrame) -> DataFrame:
 def meet_in_cells(trails: DataFrame, contents: DataFrame, n_contents: int) -> DataFrame:
     """Pair each probe with the contents of its `cell`, of which there are `n_contents` at most."""
     visits = trails.groupBy("cell").agg(F.expr("count(*) AS n_probes"))
-    cells = replace(_CELLS, max_groups=n_contents)
-    return cells.attach(trails, contents.join(visits, "cell"), size="n_probes")
+    cells, visited = replace(_CELLS, max_groups=n_contents), contents.join(visits, "cell")
+    # Only a salted join needs the visits, which cost another pass over the trails.
+    if cells.can_broadcast(visited):
+        return cells.attach(trails, contents)
+    return cells.attach(trails, visited, size="n_probes").drop("n_probes")
+
+
+def _boxes(targets: DataFrame) -> DataFrame:
+    """Each cell's tight box, and whether it is a `leaf`, which is cut no further."""
+    is_leaf = F.expr(f"n_points <= {MAX_LEAF_POINTS} OR (x_min = x_max AND y_min = y_max)")
+    return axis_bounds(targets, by=["parent", "cell"]).withColumn("leaf", is_leaf)
+
+
+def _top_boxes(parts: DataFrame) -> DataFrame:
+    """The tight boxes of the first level, from those of its parts."""
+    ends = [F.expr(f"{end}({axis}_{end}) AS {axis}_{end}") for axis in XY for end in ("min", "max")]
+    merged = parts.groupBy("parent").agg(*ends).withColumnRenamed("parent", "cell")
+    return merged.selectExpr("*", "0L AS parent", "false AS leaf")
+
+
+def _count_targets(boxes: DataFrame) -> tuple[int, int]:
+    """How many targets lie in leaves, and how many in the other cells."""
+    sums = boxes.selectExpr("sum(IF(leaf, n_points, 0))", "sum(IF(leaf, 0, n_points))").first()
+    return sums[0] or 0, sums[1] or 0
 
 
-def _nearest_in_leaves(trails: DataFrame, targets: DataFrame) -> DataFrame:
+def _nearest_in_leaves(trails: DataFrame, targets: DataFrame, n_in_leaves: int) -> DataFrame:
     """Each probe's smallest `square` of a distance to the targets in the leaves that it follows."""
     in_leaves = targets.where("leaf").selectExpr("parent AS cell", *XY)
-    met = meet_in_cells(trails.where("leaf"), in_leaves.distinct(), in_leaves.count())
+    met = meet_in_cells(trails.where("leaf"), in_leaves.distinct(), n_in_leaves)
     return met.groupBy(*_PROBE).agg(F.min(squared_distance(_POSITION, XY)).alias("square"))
 
 
-def _cut(targets: DataFrame, *kept: str) -> DataFrame:
+def _cut(targets: DataFrame, cuts: int, *kept: str) -> DataFrame:
     """Move targets, scaled by their cell's box, to its parts. A tight box always falls apart."""
-    part = grid_cell([F.col("x_scaled"), F.col("y_scaled")], CUTS_PER_AXIS)
+    part = grid_cell([F.col(name) for name in _SCALED], cuts)
     cell = F.xxhash64("cell", part).alias("cell")
     return targets.select(*XY, *kept, F.expr("cell AS parent"), cell)
 
 
-def _descend(trails: DataFrame, boxes: DataFrame) -> DataFrame:
+def _descend(trails: DataFrame, boxes: DataFrame, n_boxes: int) -> DataFrame:
     """Replace each probe's cells by those of their parts that lie within its `reach`.
 
     The reach is a squared distance within which some target is certain to lie: every side of a
@@ -104,7 +137,7 @@ def _descend(trails: DataFrame, boxes: DataFrame) -> DataFrame:
     parts = boxes.withColumnRenamed("cell", "part").withColumnRenamed("parent", "cell")
     bounds = f"{at_least} AS at_least", f"{at_most} AS at_most"
     by_probe = in_sorted_groups(trails.drop("leaf"), ["probe"])
-    near = meet_in_cells(by_probe, parts, boxes.count()).where(f"{at_least} <= reach")
+    near = meet_in_cells(by_probe, parts, n_boxes).where(f"{at_least} <= reach")
     near = near.selectExpr(*_PROBE, "part AS cell", "leaf", *bounds)
     narrowed = near.withColumn("reach", F.min("at_most").over(Window.partitionBy("probe")))
     return narrowed.where("at_least <= reach").drop("at_least", "at_most")

@@ -11,6 +11,7 @@ from strayscan.operators.medoids import cluster_medoids
 from strayscan.plans import geometry
 from strayscan.plans.detection import actual_clusters_job
 from strayscan.plans.monitoring import emerging_regions
+from strayscan.sources.scratch import Scratch
 from tests.support import plain, tables
 from tests.support.compare import assert_follows_the_method, rows_of
 
@@ -89,6 +90,40 @@ def test_nearest_gaps_are_exact_through_many_levels(spark, monkeypatch):
     assert (result.gap == np.sqrt(plain.squares(plain.xy(result), targets).min(axis=1))).all()
 
 
+def test_the_search_for_gaps_copies_only_the_targets_near_a_probe(spark, monkeypatch):
+    store, copied = Scratch.store, []
+
+    def watched(scratch, rows):
+        stored = store(scratch, rows)
+        if {"x", "y", "cell"} <= set(stored.columns):
+            copied.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", watched)
+    rng = np.random.default_rng(5)
+    probes, targets = rng.random((300, 2)), rng.random((20_000, 2))
+    result = neighbors.with_nearest_gap(_frame(spark, probes), _frame(spark, targets)).toPandas()
+    assert len(result) == len(probes)
+    assert (result.gap == np.sqrt(plain.squares(plain.xy(result), targets).min(axis=1))).all()
+    assert 0 < sum(copied) < len(targets) / 10
+
+
+@pytest.mark.parametrize(
+    ("probes", "targets", "gaps"),
+    [
+        ([], [(1.0, 1.0)], []),
+        ([(1.0, 1.0)], [], []),
+        ([(3.0, 4.0), (3.0, 4.0), (None, 4.0)], [(0.0, -0.0)] * 600, [5, 5]),
+        ([(-0.0, 2.0), (0.0, 2.0)], [(float(x), 0.0) for x in range(600)], [2, 2]),
+        ([(3.0, 4.0)], [(0.0, 0.0), (None, None), (-1e308, 1.0), (1e308, 1.0)], [5]),
+    ],
+    ids=["no probes", "no targets", "one location", "one line", "widest range"],
+)
+def test_nearest_gaps_of_odd_inputs(spark, probes, targets, gaps):
+    sides = (spark.createDataFrame(rows, "x double, y double") for rows in (probes, targets))
+    assert [row.gap for row in neighbors.with_nearest_gap(*sides).collect()] == gaps
+
+
 def _expected_groups(clusters, centers_by_id):
     sizes = clusters.value_counts().sort_index()
     large = sizes.index[sizes >= sizes.mean() / 4].tolist()
