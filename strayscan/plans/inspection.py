Reuse scored points and found outliers in outlier_isolation

Symptom: Every point was assigned to its cluster twice, and the outliers were picked from the table of all points twice.
Evidence: On 2.0 million points, two stages each read all 2,033,750 input rows through the Python center search, and two more each read 1,987,367 stored rows for the same 6,124 outliers.
Fix: Store the scored points before taking their statistics, and store the outliers once; the result no longer reads the table of all points, which is released when the search ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 436 -> 379 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.30 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 69 -> 40 MB; at 6 GB of input CPU 1046 -> 751 s, shuffle 0.17 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 18.85 -> 13.78 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 103 -> 53 MB; with hot keys, at 1 GB of input CPU 499 -> 346 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 2.30 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 69 -> 40 MB.

@@ -20,7 +20,7 @@ from strayscan.plans.shared_sql import (
     scored_under,
 )
 from strayscan.sources.models import load_model, load_models
-from strayscan.sources.scratch import checkpoint, materialize
+from strayscan.sources.scratch import Scratch, checkpoint, materialize
 from strayscan.sources.tables import read_table
 
 TOP_OUTLIERS = 100
@@ -58,10 +58,13 @@ FROM flagged WHERE is_outlier GROUP BY point_id, x, y
 
 def outlier_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outlier's gap to the nearest ordinary point. A small one hints at a false positive."""
-    flagged = outliers.flag_outliers(*scored_typed_points(spark, data_dir))
-    flagged = materialize(flagged.select("point_id", "cluster_id", *XY, "distance", "is_outlier"))
-    found = outliers.select_outliers(flagged).distinct()
-    isolated = with_nearest_gap(found, outliers.drop_outliers(flagged))
+    scored, clusters = scored_typed_points(spark, data_dir)
+    with Scratch() as scratch:
+        scored = scratch.store(scored.select("point_id", "cluster_id", *XY, "distance"))
+        statistics = checkpoint(outliers.cluster_statistics(scored, clusters.keys))
+        flagged = outliers.flag_outliers(scored, clusters, statistics=statistics)
+        found = materialize(outliers.select_outliers(flagged).select(*scored.columns).distinct())
+        isolated = with_nearest_gap(found, outliers.drop_outliers(flagged))
     return isolated.select("point_id", "cluster_id", "distance", "gap")
 
 

@@ -10,6 +10,7 @@ from strayscan.operators.grouping import Grouping
 from strayscan.operators.medoids import cluster_medoids
 from strayscan.plans import geometry
 from strayscan.plans.detection import actual_clusters_job
+from strayscan.plans.inspection import outlier_isolation
 from strayscan.plans.monitoring import emerging_regions
 from strayscan.sources.scratch import Scratch
 from tests.support import plain, tables
@@ -124,6 +125,19 @@ def test_nearest_gaps_of_odd_inputs(spark, probes, targets, gaps):
     assert [row.gap for row in neighbors.with_nearest_gap(*sides).collect()] == gaps
 
 
+def test_isolation_lists_a_repeated_outlier_once_and_skips_unusable_rows(spark, tmp_path):
+    points = [(at, 0.0, 0.0) for at in range(100)] + [(100, 3.0, 4.0)]
+    points += [(200, 30.0, 40.0), (200, 30.0, 40.0), (201, 30.0, 40.0), (None, -50.0, 0.0)]
+    points += [(300, 30.0, None), (301, np.nan, 40.0), (302, np.inf, 40.0)]
+    rows = {
+        "typed_points": [(point_id, None, None, tables.START, x, y) for point_id, x, y in points],
+        "model_bounds": [("current", 0.0, 1.0, 0.0, 1.0)],
+        "model_centers": [("current", 7, 0.0, 0.0)],
+    }
+    result = outlier_isolation(spark, tables.write_folder(tmp_path, rows)).orderBy("point_id")
+    assert result.collect() == [(None, 7, 50, 50), (200, 7, 50, 45), (201, 7, 50, 45)]
+
+
 def _expected_groups(clusters, centers_by_id):
     sizes = clusters.value_counts().sort_index()
     large = sizes.index[sizes >= sizes.mean() / 4].tolist()

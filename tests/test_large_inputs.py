@@ -167,6 +167,15 @@ def test_flagging_shuffles_only_statistics_and_prunes_its_scans(spark, awkward_d
     assert not any(node in plan for node in ("Window", "SortMergeJoin", "NestedLoop", "Cartesian"))
 
 
+def test_isolation_scores_the_points_once_and_keeps_only_the_outliers(
+    spark, awkward_dir, written_plans
+):
+    result = inspection.outlier_isolation(spark, awkward_dir)
+    assert "".join(written_plans).count("ArrowEvalPython") == 1
+    n_outliers = assert_matches_sql(result, awkward_dir, inspection.OUTLIER_ISOLATION_SQL)
+    assert spark.read.parquet(*result.inputFiles()).count() <= 2 * n_outliers
+
+
 def test_lines_are_parsed_once_and_in_the_jvm(spark, awkward_dir, capsys):
     points = parse_points(read_table(spark, awkward_dir, "point_lines"))
     plan = _plan(points.where("x > y"), capsys)
